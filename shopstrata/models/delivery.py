@@ -5,7 +5,6 @@ come from training orders alone.
 """
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,36 +90,38 @@ def checkout_features(layers: Layers, cutoff: str) -> DataFrame:
     )
 
 
+def _scored(orders: DataFrame, label: str, estimator: LinearRegression | LogisticRegression) -> DataFrame:
+    """Fit on the training orders and give the others a ``score``; no rows without training orders."""
+    training = derive(orders.where("for_training"), label=label)
+    scaler = Scaler(training, FEATURES)
+    if not scaler.row_count:
+        return derive(orders.where("false"), score="0D")
+    model = estimator.fit(scaler.with_features(training))
+    return derive(orders.where("NOT for_training"), score=scaler.linear_score(model))
+
+
 def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
     """Predict the delivery days of orders placed from ``cutoff`` on, beside the actual days.
 
     The regression is on the logarithm of the days, so it aims at the median and is not pulled up
     by the few parcels that take months.
     """
-    orders = derive(checkout_features(open_layers(spark, data_dir), cutoff), label="log1p(delivery_days)")
-    scaler = Scaler(orders.where("for_training"), FEATURES)
-    if scaler.row_count:
-        orders = scaler.with_features(orders)
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(orders.where("for_training"))
-        predicted = model.transform(orders.where("NOT for_training"))
-    else:
-        predicted = derive(orders.where("false"), prediction="0D")
+    orders = checkout_features(open_layers(spark, data_dir), cutoff)
     return project(
-        predicted,
+        _scored(orders, "log1p(delivery_days)", LinearRegression(solver="normal", regParam=1e-4)),
         "order_id",
         actual_days="delivery_days",
-        predicted_days="expm1(least(greatest(prediction, 0), 20))",
+        predicted_days="expm1(least(greatest(score, 0), 20))",
     )
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
     """Estimate each order's risk of missing its promised date, for orders placed from ``cutoff`` on."""
     orders = checkout_features(open_layers(spark, data_dir), cutoff).where("delay_days IS NOT NULL")
-    orders = derive(orders, was_late="delay_days > 0", label="double(delay_days > 0)")
-    scaler = Scaler(orders.where("for_training"), FEATURES)
-    if not scaler.row_count:
-        return project(orders.where("false"), "order_id", "was_late", late_risk="0D")
-    orders = scaler.with_features(orders)
     estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4)
-    predicted = estimator.fit(orders.where("for_training")).transform(orders.where("NOT for_training"))
-    return predicted.select("order_id", "was_late", vector_to_array("probability")[1].alias("late_risk"))
+    return project(
+        _scored(orders, "double(delay_days > 0)", estimator),
+        "order_id",
+        was_late="delay_days > 0",
+        late_risk="1 / (1 + exp(-score))",
+    )

@@ -1,6 +1,8 @@
 """Turn numeric columns into the vectors that Spark's estimators take."""
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +29,9 @@ class Scaler:
         """Add the standardised values as the vector ``features``."""
         values = F.expr(f"array({', '.join(self.expressions)})")
         return rows.withColumn("features", array_to_vector(values))
+
+    def linear_score(self, model: LinearRegressionModel | LogisticRegressionModel) -> str:
+        """A fitted model's weighted sum of the features, as an expression that Spark can compile."""
+        weights = model.coefficients.toArray().tolist()
+        terms = (f"({weight!r}D) * {value}" for weight, value in zip(weights, self.expressions))
+        return f"({model.intercept!r}D + {' + '.join(terms)})"

@@ -1,32 +1,52 @@
 """Plain SQL statements of what the queries compute.
 
 The ``sql`` folder of each package holds one DuckDB statement per result, written for clarity and
-not for scale. The tests compare the Spark jobs with them. A file may build on others by naming
-them in a first line of the form ``-- uses: silver_orders, silver_order_items``.
+not for scale, and the tests compare the Spark jobs with them. A statement may select from another
+by its file's name, and may apply the shorthands below to a column.
 """
 
 import re
 from pathlib import Path
 
-_USES = re.compile(r"\A-- uses: (.*)\n")
+_TIME_TEXT = (
+    r"^\s*(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T](\d\d?)(?::(\d\d?)(?::(\d\d?)(?:\.(\d*))?)?)?"
+    r"\s*(?:Z|UTC|GMT)?(?:[+-]\d\d?(?::?\d\d)?)?)?)?)?\s*$"
+)
+# In each shorthand, # stands for the column.
+SHORTHANDS = {
+    "as_time": f"""[
+        if(t.y > '0000' AND t.h <> '24', TRY_CAST(format('{{}}-{{}}-{{}} {{:0>2}}:{{:0>2}}:{{:0>2}}.{{}}0',
+            t.y, if(t.m = '', '1', t.m), if(t.d = '', '1', t.d), t.h, t.n, t.s, t.f[:6]
+        ) AS TIMESTAMP), NULL)
+        FOR t IN [regexp_extract(#, '{_TIME_TEXT}', ['y', 'm', 'd', 'h', 'n', 's', 'f'])]
+    ][1]""",
+    "as_int": r"TRY_CAST(regexp_extract(#, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS INTEGER)",
+    "as_double": r"""TRY_CAST(regexp_extract(
+        #, '(?i)^\s*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|inf|infinity))\s*$', 1) AS DOUBLE)""",
+    "cents": "CAST(CAST(if(abs(#) < 1e16, #, 0) AS VARCHAR) AS DECIMAL(18, 2))",
+    "normalized": "trim(translate(lower(#), 'áéíóúãõâêîôûç', 'aeiouaoaeiouc'), ' ')",
+}
+
+
+def _expanded(text: str) -> str:
+    call = rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)"
+    return re.sub(call, lambda found: SHORTHANDS[found[1]].replace("#", found[2]), text)
 
 
 def load_statements(*more_folders: Path) -> dict[str, str]:
-    """Each statement by its file's name, made self-contained with those it uses in a WITH clause."""
-    folders = (Path(__file__).parent, *more_folders)
+    """Each statement by name, made self-contained with those it selects from in a WITH clause."""
     texts = {
-        path.stem: path.read_text(encoding="utf-8")
-        for folder in folders
+        path.stem: _expanded(path.read_text(encoding="utf-8"))
+        for folder in (Path(__file__).parent, *more_folders)
         for path in sorted(folder.rglob("*.sql"))
     }
 
-    def needs(name: str) -> list[str]:
-        declared = _USES.match(texts[name])
-        direct = declared.group(1).split(", ") if declared else []
-        return list(dict.fromkeys(part for used in direct for part in (*needs(used), used)))
+    def parts(name: str) -> list[str]:
+        used = [other for other in re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]) if other in texts]
+        return [*dict.fromkeys(part for other in used for part in parts(other)), name]
 
     def whole(name: str) -> str:
-        parts = (f"{part} AS (\n{_USES.sub('', texts[part])})" for part in (*needs(name), name))
-        return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+        clauses = ",\n".join(f"{part} AS (\n{texts[part]})" for part in parts(name))
+        return f"WITH {clauses}\nSELECT * FROM {name}"
 
     return {name: whole(name) for name in texts}
