@@ -18,6 +18,17 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def number(value: float) -> str:
+    """A double as a literal, without loss of precision, and also if it is not finite."""
+    return f"double('{float(value)!r}')"
+
+
+def is_among(value: str, choices: Iterable[str]) -> str:
+    """True where the value is one of the choices, of which there may be none."""
+    listed = ", ".join(choices)
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def all_present(*names: str) -> str:
     """True where none of the named columns is null."""
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)

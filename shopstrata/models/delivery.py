@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.dates import elapsed_days
+from shopstrata.functions.sql import number
 from shopstrata.models.features import Scaler
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
@@ -61,7 +62,7 @@ def _with_record(rows: DataFrame, column: str, name: str, typical: float) -> Dat
 
     A training row is left out of its own record, or the model would learn to trust it too much.
     """
-    own = f"IF(for_training, log1p(delivery_days) - {typical!r}D, 0)"
+    own = f"IF(for_training, log1p(delivery_days) - {number(typical)}, 0)"
     records = summarize(rows.where("for_training"), [column], excess=f"sum({own})", seen="count(*)")
     record = f"coalesce((excess - {own}) / (seen - int(for_training) + {PRIOR_ORDERS}), 0)"
     return derive(lookup(rows, records, column), **{name: record}).drop("excess", "seen")

@@ -1,7 +1,5 @@
 """Forecast weekly units per category by exponential smoothing."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.sql import all_present
@@ -27,7 +25,7 @@ def _level(origin: str) -> str:
     return f"{total} / ({weights})"
 
 
-def forecast_weeks(sales: DataFrame, start: date, weeks: int) -> DataFrame:
+def forecast_weeks(sales: DataFrame, start: str, weeks: int) -> DataFrame:
     """Forecast ``weeks`` weeks from ``start``, given one row per unit with category and date.
 
     Each decay is tried on forecasts from within the training period, and the one with the least
@@ -61,7 +59,7 @@ def forecast_weeks(sales: DataFrame, start: date, weeks: int) -> DataFrame:
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2023, 12, 4), weeks: int = 4
+    spark: SparkSession, data_dir: str, start: str = "2023-12-04", weeks: int = 4
 ) -> DataFrame:
     """Forecast each category's weekly units from earlier sales, next to what was really sold."""
     sales = sales_with(open_layers(spark, data_dir), "category")

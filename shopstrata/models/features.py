@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.functions.sql import number
 from shopstrata.operators.frames import summarize
 
 
@@ -21,7 +22,9 @@ class Scaler:
         found = summarize(training, [], row_count="count(*)", moments=f"array({moments})").first()
         self.row_count: int = found.row_count
         self.expressions = [
-            f"coalesce((({feature}) - ({mean!r}D)) / {spread!r}D, 0)" if (spread or 0) > 1e-12 else "0D"
+            f"coalesce(({feature} - {number(mean)}) / {number(spread)}, 0)"
+            if spread and spread > 1e-12
+            else "0D"
             for feature, (mean, spread) in zip(features, found.moments, strict=True)
         ]
 
@@ -32,6 +35,5 @@ class Scaler:
 
     def linear_score(self, model: LinearRegressionModel | LogisticRegressionModel) -> str:
         """A fitted model's weighted sum of the features, as an expression that Spark can compile."""
-        weights = model.coefficients.toArray().tolist()
-        terms = (f"({weight!r}D) * {value}" for weight, value in zip(weights, self.expressions))
-        return f"({model.intercept!r}D + {' + '.join(terms)})"
+        weighted = zip(map(number, model.coefficients.toArray()), self.expressions, strict=True)
+        return " + ".join([number(model.intercept), *map(" * ".join, weighted)])

@@ -72,7 +72,7 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     ``purchases`` has non-null ``buyer``, ``product`` and ``bought_at``, and may repeat.
     """
     pairs = materialize(summarize(purchases, ["buyer", "product"], bought_at="min(bought_at)"))
-    history = lookup(pairs, summarize(pairs, ["buyer"], owned="count(*)"), "buyer", "inner")
+    history = materialize(lookup(pairs, summarize(pairs, ["buyer"], owned="count(*)"), "buyer"))
     ranked = running_totals(
         summarize(pairs, ["product"], buyers="count(*)"),
         [],

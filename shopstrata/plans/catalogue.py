@@ -17,40 +17,33 @@ from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import CATEGORY_NAMES, PRODUCTS
 from shopstrata.sources.tables import Table
 
-AUDIT_MOMENTS = (
-    datetime(2021, 12, 31),
-    datetime(2022, 7, 1),
-    datetime(2023, 3, 15),
-    datetime(2030, 1, 1),
-)
-
-
-def _moment(time: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{time.isoformat()}'"
+AUDIT_MOMENTS = ("2021-12-31", "2022-07-01", "2023-03-15", "2030-01-01")
 
 
 def store_loads(table: Table, loads: DataFrame) -> None:
     """Replace the table with each load in turn, oldest first, as a version dated by the load.
 
-    Loads that the table has already been through are skipped, so a rerun adds only new ones.
+    Only loads later than the table's current version are taken, so a rerun adds just the new ones
+    and history is never rewritten.
     """
     table.create(loads.schema)
     pending = loads.where(f"loaded_at > TIMESTAMP_NTZ '{table.version().valid_from}'")
     for (loaded_at,) in sorted(pending.select("loaded_at").distinct().collect()):
-        table.overwrite(loads.where(f"loaded_at = {_moment(loaded_at)}"), valid_from=loaded_at)
+        table.overwrite(loads.where(f"loaded_at = TIMESTAMP_NTZ '{loaded_at}'"), valid_from=loaded_at)
 
 
 def snapshot_as_of(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    moments: Sequence[datetime] = AUDIT_MOMENTS,
+    moments: Sequence[str] = AUDIT_MOMENTS,
 ) -> DataFrame:
-    """Read the catalogue as it stood at each moment; one before the first load gives no rows."""
+    """Read the catalogue as it stood at each ISO time; one before the first load gives no rows."""
     table = Lakehouse(spark, out_dir).table("bronze", "product_catalogue")
     store_loads(table, Extract(spark, data_dir).feed("product_loads"))
     return union_all(
-        table.read(as_of=moment).selectExpr(f"{_moment(moment)} AS as_of", "*") for moment in moments
+        table.read(as_of=moment).selectExpr(f"TIMESTAMP_NTZ '{moment}' AS as_of", "*")
+        for moment in map(datetime.fromisoformat, moments)
     )
 
 

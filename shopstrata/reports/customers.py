@@ -3,6 +3,8 @@
 A buyer is a ``customer_unique_id``; a ``customer_id`` is issued anew for each order.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.dates import month_number, month_start
@@ -44,26 +46,30 @@ def buyer_measures(layers: Layers) -> DataFrame:
     return buyers.selectExpr(BUYER, f"{today} - last_day AS recency_days", "frequency", "monetary")
 
 
+def _fifths(buyers: DataFrame, merits: dict[str, str]) -> dict[str, list[Decimal]]:
+    """For each merit, the values by which the lowest one to four fifths of the buyers are reached."""
+    pairs = ", ".join(f"'{name}', CAST({merit} AS DECIMAL(38, 2))" for name, merit in merits.items())
+    values = buyers.selectExpr(f"stack({len(merits)}, {pairs}) AS (name, merit)")
+    counted = summarize(values, ["name", "merit"], buyers="count(*)")
+    ranked = running_totals(counted, ["name"], ["merit"], reached="buyers")
+    bounds = ", ".join(f"min(IF(5 * reached >= {k} * reached_total, merit, NULL))" for k in range(1, 5))
+    return dict(summarize(ranked, ["name"], bounds=f"array({bounds})").collect())
+
+
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend.
 
     A score is the fifth into which the share of strictly worse buyers falls, so equal values get
-    equal scores. Only the distinct values of each measure are ranked.
+    equal scores. Four exact bounds per measure are all that it takes to tell.
     """
     buyers = buyer_measures(open_layers(spark, data_dir))
     merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
-    merits = {score: f"CAST({merit} AS DECIMAL(38, 2))" for score, merit in merits.items()}
-
-    pairs = ", ".join(f"'{score}', {merit}" for score, merit in merits.items())
-    values = buyers.selectExpr(f"stack({len(merits)}, {pairs}) AS (score, merit)")
-    counted = summarize(values, ["score", "merit"], buyers="count(*)")
-    ranked = running_totals(counted, ["score"], ["merit"], reached="buyers")
-
-    fifth = "int(1 + 5 * (reached - buyers) DIV reached_total)"
-    for score, merit in merits.items():
-        scale = project(ranked.where(f"score = '{score}'"), "merit", **{score: fifth})
-        buyers = lookup(derive(buyers, merit=merit), scale, "merit").drop("merit")
-    return derive(buyers, monetary="double(monetary)")
+    bounds = _fifths(buyers, merits)
+    scores = {
+        name: " + ".join(["1", *(f"int({merit} > {bound})" for bound in bounds.get(name, ()))])
+        for name, merit in merits.items()
+    }
+    return derive(buyers, **scores, monetary="double(monetary)")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

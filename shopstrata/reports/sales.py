@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.money import exact_sum, money_total
+from shopstrata.functions.money import exact_sum, money_total, to_cents
 from shopstrata.functions.sql import ratio
 from shopstrata.operators.calendar import every_day
 from shopstrata.operators.frames import derive, named, project, summarize
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import sales_with
+from shopstrata.runtime import materialize
 
 
 def _sales_totals(sales: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -54,30 +55,51 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     axes = ["year", "category", "customer_state"]
     sales = sales_with(open_layers(spark, data_dir), *axes, "customer_unique_id")
-    # The cube multiplies its input, so an order's lines are folded together first.
-    orders = summarize(
-        sales, [*axes, "order_id", "customer_unique_id"], items="count(*)", amount=exact_sum("price")
+    members = summarize(
+        sales.selectExpr(*axes, "price", "posexplode(array(order_id, customer_unique_id)) AS (kind, id)"),
+        ["kind", "id", *axes],
+        items="count_if(kind = 0)",
+        amount=exact_sum("IF(kind = 0, price, NULL)"),
     )
-    measures = {
-        "item_count": "sum(items)",
-        "order_count": "count(DISTINCT order_id)",
-        "buyer_count": "count(DISTINCT customer_unique_id)",
-        "revenue": "double(sum(amount))",
-    }
-    cube = orders.cube(*axes).agg(*named(rolled_up="int(grouping_id())", **measures))
-    return project(cube, "rolled_up", *axes, *measures)
+    # Spark's own cube would copy each row 24 times before its shuffle. Here an order or a buyer,
+    # by now a single row per cell, is shuffled once and only then copied to the eight subtotals.
+    subtotals = derive(
+        members.repartition("id").selectExpr("*", "explode(sequence(0, 7)) AS rolled_up"),
+        **{axis: f"IF(rolled_up & {bit} = 0, {axis}, NULL)" for axis, bit in zip(axes, (4, 2, 1))},
+    )
+    cell = ["rolled_up", *axes]
+    return summarize(
+        summarize(subtotals, ["kind", "id", *cell], items="sum(items)", amount="sum(amount)"),
+        cell,
+        item_count="sum(items)",
+        order_count="count_if(kind = 0)",
+        buyer_count="count_if(kind = 1 AND id IS NOT NULL)",
+        revenue="double(sum(amount))",
+    )
+
 
+def _seller_days(sales: DataFrame) -> DataFrame:
+    """One row per day and seller, from a single pass. The null seller's has the day's totals."""
+    sets = [["order_date", "order_id"], ["order_date", "seller_id"]]
+    members = sales.groupingSets(sets, "order_date", "order_id", "seller_id")
+    return summarize(
+        members.agg(*named(amount="sum(amount)")),
+        ["order_date", "seller_id"],
+        orders="count(order_id)",
+        amount="sum(nvl2(order_id, amount, 0))",
+    )
 
-def _active_sellers(sales: DataFrame, days: int) -> DataFrame:
+
+def _active_sellers(seller_days: DataFrame, days: int) -> DataFrame:
     """Per day, the exact number of sellers with a sale in the ``days`` days that end on it.
 
     A selling day keeps its seller active until the next one, or for ``days`` days at most. These
     spells never overlap, so they can be counted without any set of sellers.
     """
-    selling_days = sales.where("seller_id IS NOT NULL").select("seller_id", "order_date").distinct()
     next_day = "lead(order_date) OVER (PARTITION BY seller_id ORDER BY order_date)"
+    length = f"least(datediff({next_day}, order_date), {days})"
     spells = summarize(
-        derive(selling_days, length=f"least(datediff({next_day}, order_date), {days})"),
+        derive(seller_days.where("seller_id IS NOT NULL"), length=length),
         ["order_date", "length"],
         sellers="count(*)",
     )
@@ -89,13 +111,12 @@ def _active_sellers(sales: DataFrame, days: int) -> DataFrame:
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give a gapless daily series with 7-day and year-to-date revenue and 28-day active sellers."""
     sales = open_layers(spark, data_dir).gold("fact_sales").where("order_date IS NOT NULL")
-    sold = summarize(
-        sales, ["order_date"], orders="count(DISTINCT order_id)", amount=exact_sum("price")
-    )
+    seller_days = materialize(_seller_days(derive(sales, amount=to_cents("price"))))
+    sold = summarize(seller_days, ["order_date"], orders="sum(orders)", amount="sum(amount)")
     days = (
-        every_day(sales, "order_date")
+        every_day(seller_days, "order_date")
         .join(sold, "order_date", "left")
-        .join(_active_sellers(sales, 28), "order_date", "left")
+        .join(_active_sellers(seller_days, 28), "order_date", "left")
     )
     # These windows hold one row per calendar day.
     trailing = "double(sum(coalesce(amount, 0)) OVER ({}))".format

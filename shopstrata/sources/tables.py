@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shopstrata.files import Folder
+from shopstrata.functions.sql import is_among
 from shopstrata.operators.frames import derive, measured, project
 
 UNDATED = 0
@@ -160,17 +161,17 @@ class Table:
 class MonthlyTable(Table):
     """A table in folders by the year and month of one column, which can be replaced by the month."""
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str):
+    def __init__(self, spark: SparkSession, path: str, dated_by: str, max_folders: int = 16):
         super().__init__(spark, path)
         self.dated_by = dated_by
+        self.max_folders = max_folders
         self.month_key = f"coalesce(year({dated_by}) * 100 + month({dated_by}), {UNDATED})"
 
     def read_months(self, months: Collection[int]) -> DataFrame:
         """The rows of some months, given as yyyymm or ``UNDATED``."""
         version = self._current()
         if None in version.folders.values():
-            listed = ", ".join(map(str, months)) or "NULL"
-            return self.read().where(f"{self.month_key} IN ({listed})")
+            return self.read().where(is_among(self.month_key, map(str, months)))
         return self._scan(version, [f for f, month in version.folders.items() if month in months])
 
     def replace_months(self, months: Collection[int], rows: DataFrame) -> int:
@@ -181,10 +182,10 @@ class MonthlyTable(Table):
         kept = {folder: month for folder, month in self._folders().items() if month not in months}
         return self._commit(rows, kept)
 
-    def fragmented_months(self, max_folders: int = 16) -> set[int]:
+    def fragmented_months(self) -> set[int]:
         """The months that so many appends have added to that they are worth rewriting."""
         spread = Counter(month for month in self._folders().values() if month is not None)
-        return {month for month, folders in spread.items() if folders >= max_folders}
+        return {month for month, folders in spread.items() if folders >= self.max_folders}
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, int | None]]:
         dated = derive(rows, year=f"year({self.dated_by})", month=f"month({self.dated_by})")

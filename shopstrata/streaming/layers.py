@@ -31,15 +31,16 @@ def ingest_files(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", pace.max_files)
         .load(inbox)
+        .selectExpr("substring_index(path, '/', -1) AS name")
     )
 
     def take_in(arrived: DataFrame, batch: str) -> None:
-        paths = [row.path for row in arrived.collect()]
+        names = [row.name for row in arrived.collect()]
         with Scratch(spark) as scratch:
-            append_once(table, read_drops(spark, paths, source, scratch), batch)
+            append_once(table, read_drops(spark, inbox, source, scratch, only=names), batch)
 
     table.create(f"file_id bigint, arrived_at timestamp_ntz, {source.raw_schema}")
-    return follow(files.select("path"), lake, f"ingest_{source_name}", take_in, pace)
+    return follow(files, lake, f"ingest_{source_name}", take_in, pace)
 
 
 def _merge_raw_rows(lake: Lakehouse, name: str, raw: DataFrame) -> None:
