@@ -131,12 +131,14 @@ class _Maker:
         writer.writerow(header)
         for _ in range(self.pick([0, 5, 25])):
             values = dict(zip(source.columns, record()))
+            if not source.free_text:
+                values = {name: value and value.replace("\n", "") for name, value in values.items()}
             fields = [*(values.get(name, "web") for name in header), "surplus"]
             writer.writerow(fields[: self.pick([3, len(header), len(header), len(header), 99])])
             text.write(line_end if self.random.random() < 0.1 else "")
         body = text.getvalue().removesuffix(self.pick(["", line_end]))
         arrived_at = datetime(2024, 1, 1, 2, 0, 0, self.pick([0, 250000])) + timedelta(self.pick([0, 1]))
-        return file_id, source.name, arrived_at, self.pick(["", "", "﻿"]) + body
+        return file_id, source.name, arrived_at, self.pick(["", "", "\ufeff"]) + body
 
     def with_repeats(self, rows):
         rows = list(rows)

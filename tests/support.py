@@ -1,8 +1,10 @@
 """Helpers to build small extracts, run SQL over them and compare results."""
 
 import csv
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,7 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.sources.manifest import FEED_SCHEMAS, SOURCES
+from shopstrata.sources.csv_files import drop_file_name
+from shopstrata.sources.manifest import FEED_SCHEMAS, SOURCES, Source
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 SCHEMAS = {f"raw_{name}": source.raw_schema for name, source in SOURCES.items()} | FEED_SCHEMAS
@@ -37,6 +40,12 @@ def read_extract(data_dir: str) -> dict[str, list[tuple]]:
     return {name: as_rows(pq.read_table(f"{data_dir}/{name}.parquet")) for name in SCHEMAS}
 
 
+def without_empty_text(tables: Mapping[str, Iterable[Sequence]]) -> dict[str, list[tuple]]:
+    """The nine sources as they come out of CSV, which cannot tell empty text from null."""
+    names = [f"raw_{name}" for name in SOURCES]
+    return {name: [tuple(value or None for value in row) for row in tables[name]] for name in names}
+
+
 def write_csv_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]], **dialect) -> str:
     """Write the nine sources as CSV files; one that is not given has only its header."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -46,6 +55,25 @@ def write_csv_sources(folder: Path, tables: Mapping[str, Iterable[Sequence]], **
     return str(folder)
 
 
+def write_drops(inbox: Path, drops: Iterable[Sequence], source_name: str) -> str:
+    """Put one source's rows of ``csv_drops`` into an inbox as files."""
+    inbox.mkdir(parents=True, exist_ok=True)
+    for file_id, name, arrived_at, text in drops:
+        if name == source_name:
+            (inbox / drop_file_name(file_id, arrived_at)).write_bytes(text.encode())
+    return str(inbox)
+
+
+def drop_records(drops: Iterable[Sequence], source: Source) -> list[tuple]:
+    """The records of one source's files, as Python's own CSV reader sees them."""
+    return [
+        (file_id, arrived_at, *(record.get(column) or None for column in source.columns))
+        for file_id, name, arrived_at, text in drops
+        if name == source.name
+        for record in csv.DictReader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    ]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with the extract's tables as views."""
     with duckdb.connect() as database:
@@ -99,3 +127,27 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def computed_ahead(request, compute: Callable):
+    """Start ``compute(**parameters)`` for every selected test that uses the requesting fixture.
+
+    On small data a query leaves most cores idle, so a few run at once. Yields a function that
+    waits for the result of the given parameters.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    futures = {
+        frozenset(test.callspec.params.items()): pool.submit(compute, **test.callspec.params)
+        for test in tests
+    }
+    try:
+        yield lambda **parameters: futures[frozenset(parameters.items())].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after an action, as it was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
