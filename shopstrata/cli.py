@@ -49,6 +49,12 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     stored_row_counts(spark, args.lakehouse).show(100, truncate=False)
 
 
+def _locations(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = Lakehouse(spark, args.lakehouse).table(args.layer, args.table)
+    for folder in table.locations() if args.expired is None else table.expired_locations(args.expired):
+        print(folder)
+
+
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lakehouse(spark, args.lakehouse)
     updates = spark.read.schema(FEED_SCHEMAS["order_updates"]).parquet(args.order_updates)
@@ -85,6 +91,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command("status", _status, "count the rows of the stored tables").add_argument("lakehouse")
 
+    add = command("locations", _locations, "print the Parquet folders of a table").add_argument
+    add("lakehouse")
+    add("layer")
+    add("table")
+    add("--expired", type=int, metavar="N", help="those that the last N versions no longer use")
+
     add = command("update", _update, "merge changes into silver and the sales fact").add_argument
     add("lakehouse")
     add("order_updates", help="Parquet rows of the order change feed")

@@ -1,4 +1,7 @@
-"""Lenient parsing of source text: a value that cannot be read becomes null and never an error."""
+"""Lenient parsing of source text: a value that cannot be read becomes null and never an error.
+
+Text of the usual shape goes straight to Spark's cast. Only the rest pays for a regular expression.
+"""
 
 _INTEGER = r"\A\s*([+-]?\d+)(?:\.\d*)?\s*\z"
 _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinity)\s*\z"
@@ -8,27 +11,28 @@ _ZONE = r"\s*+(?:Z|UTC|GMT)?(?:[+-]\d\d?(?::?\d\d)?)?"
 _TIMESTAMP = rf"(?s)\A(?:\s*+({_DATE})(?:({_CLOCK}){_ZONE})?\s*+|.*)\z"
 
 
+def _ends_in_digit(text: str) -> str:
+    return f"contains('0123456789', substring({text}, -1))"
+
+
 def parse_int(text: str) -> str:
     """A 32-bit integer. A fraction is cut off, so '40.0' is 40 and '-3.7' is -3."""
-    return f"try_cast(nullif(regexp_extract({text}, r'{_INTEGER}', 1), '') AS INT)"
+    usual = f"{_ends_in_digit(text)} AND NOT contains({text}, '.')"
+    whole_part = f"nullif(regexp_extract({text}, r'{_INTEGER}', 1), '')"
+    return f"try_cast(IF({usual}, {text}, {whole_part}) AS INT)"
 
 
 def parse_double(text: str) -> str:
-    """A double, including exponents, NaN and Infinity.
-
-    Spark's cast also takes Java's type suffixes, as in '15d'. The pattern keeps those out, and is
-    skipped for the ordinary value that ends in a digit.
-    """
-    ordinary = f"contains('0123456789', substring({text}, -1))"
-    return f"try_cast(IF({ordinary} OR {text} RLIKE r'{_NUMBER}', {text}, NULL) AS DOUBLE)"
+    """A double, including exponents, NaN and Infinity, but not Java's suffixes as in '15d'."""
+    readable = f"{_ends_in_digit(text)} OR {text} RLIKE r'{_NUMBER}'"
+    return f"try_cast(IF({readable}, {text}, NULL) AS DOUBLE)"
 
 
 def parse_timestamp(text: str) -> str:
     """A zoneless timestamp from ``yyyy-MM-dd HH:mm:ss``.
 
     A 'T' may separate date and time, fields may be unpadded, trailing fields may be left out, and
-    a zone offset is ignored. Text of the full, usual shape goes straight to the cast, which
-    halves the cost of reading a table of orders.
+    a zone offset is ignored.
     """
     usual = f"octet_length({text}) = 19 AND instr({text}, '-') = 5 AND {text} >= '1'"
     tidied = f"nullif(regexp_replace({text}, r'{_TIMESTAMP}', '$1$2'), '')"

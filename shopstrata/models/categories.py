@@ -36,7 +36,8 @@ def category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     features = [f"IF({measure} > 0, ln({measure}), NULL)" for measure in PRODUCT_MEASURES]
     products = Scaler(products.where("for_training"), features).with_features(products)
-    training = derive(products.where("for_training"), label=f"array_position({categories}, category) - 1")
+    label = f"array_position({categories}, category) - 1"
+    training = derive(products.where("for_training"), label=label)
     model = NaiveBayes(modelType="gaussian", probabilityCol="").fit(training)
     return project(
         model.transform(products.where("NOT for_training")),

@@ -1,60 +1,61 @@
-"""Forecast weekly units per category by exponential smoothing."""
+"""Forecast weekly units per category by exponential smoothing.
+
+Weeks are numbered from 0 at the start of the forecast. After the first aggregate there is one row
+per category and week, however many sales there are.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.sql import all_present
+from shopstrata.functions.sql import all_present, number
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import sales_with
+from shopstrata.runtime import materialize
 
 # The factors by which a week's weight may fall with each week of age.
 DECAYS = (0.3, 0.5, 0.7, 0.8, 0.9, 0.95)
-# The number of recent starting points from which each factor is tried out.
+# The number of recent weeks from which each factor is tried out.
 TRIALS = 8
 
 
-def _units(week: str) -> str:
-    return f"coalesce(try_element_at(units, {week}), 0)"
+def _forecasts(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Per category, ``decay`` and ``origin``: the smoothed ``level``, and the ``actuals`` that followed.
 
+    The level is the weighted mean of the weeks from the category's first sale up to the origin.
+    A week without sales has no row, but counts in the sum of the weights.
+    """
+    weighted = "sum(IF(week < origin, units * pow(decay, origin - 1 - week), 0))"
+    weights = "(1 - pow(decay, greatest(origin - min(week), 1))) / (1 - decay)"
+    actuals = ", ".join(f"sum(IF(week = origin + {ahead}, units, 0))" for ahead in range(weeks))
+    return summarize(
+        weekly,
+        ["category", "decay", "origin"],
+        first_week="min(week)",
+        level=f"{weighted} / ({weights})",
+        actuals=f"array({actuals})",
+    ).where("first_week < origin")
 
-def _level(origin: str) -> str:
-    """The weighted mean of a category's weeks before ``origin``, back to its first sale."""
-    weighted = f"IF(sold.key < {origin}, sold.value * pow(decay, {origin} - 1 - sold.key), 0)"
-    total = f"aggregate(sort_array(map_entries(units)), 0D, (sum, sold) -> sum + {weighted})"
-    weights = f"(1 - pow(decay, greatest({origin} - first_week, 1))) / (1 - decay)"
-    return f"{total} / ({weights})"
 
+def _best_decay(weekly: DataFrame, weeks: int) -> float:
+    """The decay with the least absolute error in forecasts that end before week 0."""
+    trials = weekly.selectExpr("*", f"explode(array({', '.join(map(number, DECAYS))})) AS decay")
+    trials = trials.selectExpr("*", f"explode(sequence({1 - weeks - TRIALS}, {-weeks})) AS origin")
+    outcomes = project(_forecasts(trials, weeks), "decay", "level", actual="explode(actuals)")
+    errors = dict(summarize(outcomes, ["decay"], error="round(sum(abs(level - actual)), 6)").collect())
+    return min(DECAYS, key=lambda decay: errors.get(decay, 0))
 
-def forecast_weeks(sales: DataFrame, start: str, weeks: int) -> DataFrame:
-    """Forecast ``weeks`` weeks from ``start``, given one row per unit with category and date.
 
-    Each decay is tried on forecasts from within the training period, and the one with the least
-    absolute error over all categories is used. Weeks are numbered from 0 at ``start``, and after
-    the first aggregate a category is a single row with one number per week.
-    """
+def forecast_weeks(sales: DataFrame, start: str, weeks: int) -> DataFrame:
+    """Forecast ``weeks`` weeks from the date ``start``, given one row per unit sold."""
     week = f"int(floor(datediff(order_date, DATE '{start}') / 7))"
-    series = summarize(
-        summarize(derive(sales, week=week), ["category", "week"], sold="count(*)"),
-        ["category"],
-        first_week="min(week)",
-        units="map_from_entries(collect_list(struct(week, sold)))",
-    ).where("first_week < 0")
-
-    trials = series.selectExpr("*", f"explode(CAST(array{DECAYS} AS ARRAY<DOUBLE>)) AS decay")
-    miss = f"abs({_level('origin')} - {_units('origin + ahead')})"
-    from_origin = f"aggregate(sequence(0, {weeks - 1}), 0D, (error, ahead) -> error + {miss})"
-    origins = f"sequence({1 - weeks - TRIALS}, {-weeks})"
-    trials = derive(trials, error=f"aggregate({origins}, 0D, (all, origin) -> all + {from_origin})")
-    trials = derive(trials, error="sum(CAST(error AS DECIMAL(28, 6))) OVER (PARTITION BY decay)")
-    best = derive(trials, best="min_by(decay, struct(error, -decay)) OVER (PARTITION BY category)")
-
-    horizon = best.where("decay = best").selectExpr("*", f"explode(sequence(0, {weeks - 1})) AS week")
+    weekly = materialize(summarize(derive(sales, week=week), ["category", "week"], units="count(*)"))
+    chosen = derive(weekly, decay=number(_best_decay(weekly, weeks)), origin="0")
     return project(
-        horizon,
+        _forecasts(chosen, weeks).selectExpr("*", "posexplode(actuals) AS (ahead, actual)"),
         "category",
-        week_start=f"date_add(DATE '{start}', 7 * week)",
-        actual_units=_units("week"),
-        forecast_units=_level("0"),
+        week_start=f"date_add(DATE '{start}', 7 * ahead)",
+        actual_units="actual",
+        forecast_units="level",
     )
 
 

@@ -18,7 +18,7 @@ from shopstrata.runtime import materialize
 
 # How many purchases apart two products may be, and still be linked.
 CONTEXT = 5
-LINKS_PER_PRODUCT = 20
+LINKS_PER_PRODUCT = 10
 # Added to a product's number of buyers, so that a link seen once does not look certain.
 SHRINKAGE = 20
 POPULARITY_WEIGHT = 3

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from shopstrata.functions.sql import number
 from shopstrata.operators.frames import derive, summarize
 
 Centre = tuple[float, ...]
@@ -27,13 +28,13 @@ def assign(points: DataFrame, axes: Sequence[str], centres: Sequence[Centre]) ->
     A tie goes to the lowest number. The centres travel in one array, so that moving them does not
     change the generated code.
     """
-    values = ", ".join(f"{float(value)!r}D" for centre in centres for value in centre)
+    values = ", ".join(number(value) for centre in centres for value in centre)
     gaps = ", ".join(
         " + ".join(
-            f"pow({axis} - _centres[{number * len(axes) + offset}], 2)"
+            f"pow({axis} - _centres[{index * len(axes) + offset}], 2)"
             for offset, axis in enumerate(axes)
         )
-        for number in range(len(centres))
+        for index in range(len(centres))
     )
     with_centres = points.selectExpr("*", f"explode(array(array({values}))) AS _centres")
     with_gaps = derive(with_centres, _gaps=f"array({gaps})")
@@ -47,7 +48,11 @@ def move_centres(
     points: DataFrame, axes: Sequence[str], weight: str, centres: Sequence[Centre]
 ) -> list[Cluster]:
     """One step of Lloyd's algorithm. A centre without points stays where it is."""
-    means = ", ".join(f"sum({axis} * {weight}) / sum({weight})" for axis in axes)
+    # The mean of equal values is taken as that value, so that rounding cannot break a tie.
+    means = ", ".join(
+        f"IF(min({axis}) = max({axis}), min({axis}), sum({axis} * {weight}) / sum({weight}))"
+        for axis in axes
+    )
     moved = summarize(
         assign(points, axes, centres),
         ["cluster"],
@@ -56,7 +61,7 @@ def move_centres(
         weight=f"sum({weight})",
     )
     found = {row.cluster: Cluster(tuple(row.centre), row.points, row.weight) for row in moved.collect()}
-    return [found.get(number, Cluster(centre, 0, 0)) for number, centre in enumerate(centres, 1)]
+    return [found.get(cluster, Cluster(centre, 0, 0)) for cluster, centre in enumerate(centres, 1)]
 
 
 def fill_clusters(
@@ -69,7 +74,7 @@ def fill_clusters(
     while True:
         farthest = f"max(struct(gap, array({', '.join(axes)}) AS place))"
         used = summarize(assign(points, axes, centres), ["cluster"], farthest=farthest).collect()
-        centres = [centres[number - 1] for number in sorted(row.cluster for row in used)]
+        centres = [centres[cluster - 1] for cluster in sorted(row.cluster for row in used)]
         gap, place = max(row.farthest for row in used)
         if len(centres) >= count or gap == 0:
             return centres

@@ -26,6 +26,7 @@ from shopstrata.sources.manifest import (
     ORDERS,
     PRODUCT_MEASURES,
 )
+from shopstrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -99,10 +100,17 @@ def payment_fact(payments: DataFrame) -> DataFrame:
 
 
 class Model(NamedTuple):
-    """A gold table: the function that derives it, and the silver tables that it is given."""
+    """A gold table.
+
+    Attributes:
+        derive: The function that computes it.
+        inputs: The silver tables that the function is given.
+        dated_by: The column by whose month it is stored, so that readers and merges can skip months.
+    """
 
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    dated_by: str | None = None
 
     def rows(self, silver: Callable[[str], DataFrame]) -> DataFrame:
         """The table's rows, from silver tables looked up by name."""
@@ -113,18 +121,24 @@ MODELS = {
     "dim_products": Model(product_dimension, ("products",)),
     "dim_customers": Model(customer_dimension, ("customers", "geolocation")),
     "dim_sellers": Model(seller_dimension, ("sellers", "geolocation")),
-    "fact_sales": Model(sales_fact, ("order_items", "orders")),
+    "fact_sales": Model(sales_fact, ("order_items", "orders"), dated_by="order_date"),
     "fact_reviews": Model(review_fact, ("order_reviews",)),
     "fact_payments": Model(payment_fact, ("order_payments",)),
 }
 
 
+def gold_table(lake: Lakehouse, name: str) -> Table:
+    """A gold table, to be written in the layout of its model."""
+    dated_by = MODELS[name].dated_by
+    return lake.monthly("gold", name, dated_by) if dated_by else lake.table("gold", name)
+
+
 def build_gold(lake: Lakehouse, names: Iterable[str] = MODELS) -> dict[str, int]:
     """Replace the gold tables from the stored silver tables, and return their row counts."""
 
     def store(name: str) -> int:
         rows = MODELS[name].rows(lambda table: lake.read("silver", table))
-        row_count = lake.table("gold", name).overwrite(rows)
+        row_count = gold_table(lake, name).overwrite(rows)
         log.info("gold %s: %d rows", name, row_count)
         return row_count
 

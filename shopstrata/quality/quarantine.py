@@ -26,7 +26,7 @@ def row_outcomes(bronze: Bronze, name: str) -> DataFrame:
     key = source.key or raw.columns
     rows = derive(
         raw,
-        _place="struct(_metadata.file_path, _metadata.row_index)",
+        _place="struct(xxhash64(_metadata.file_path), _metadata.row_index)",
         _original=f"struct({column_list(raw.columns)})",
     )
     rejection = f"""CASE WHEN NOT coalesce({source.check}, false) THEN 'invalid'

@@ -55,11 +55,12 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     axes = ["year", "category", "customer_state"]
     sales = sales_with(open_layers(spark, data_dir), *axes, "customer_unique_id")
+    both_ids = "stack(2, true, order_id, false, customer_unique_id) AS (is_order, id)"
     members = summarize(
-        sales.selectExpr(*axes, "price", "posexplode(array(order_id, customer_unique_id)) AS (kind, id)"),
-        ["kind", "id", *axes],
-        items="count_if(kind = 0)",
-        amount=exact_sum("IF(kind = 0, price, NULL)"),
+        sales.selectExpr(*axes, "price", both_ids).where("id IS NOT NULL"),
+        ["is_order", "id", *axes],
+        items="count_if(is_order)",
+        amount=f"{exact_sum('price')} FILTER (WHERE is_order)",
     )
     # Spark's own cube would copy each row 24 times before its shuffle. Here an order or a buyer,
     # by now a single row per cell, is shuffled once and only then copied to the eight subtotals.
@@ -69,11 +70,11 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cell = ["rolled_up", *axes]
     return summarize(
-        summarize(subtotals, ["kind", "id", *cell], items="sum(items)", amount="sum(amount)"),
+        summarize(subtotals, ["is_order", "id", *cell], items="sum(items)", amount="sum(amount)"),
         cell,
         item_count="sum(items)",
-        order_count="count_if(kind = 0)",
-        buyer_count="count_if(kind = 1 AND id IS NOT NULL)",
+        order_count="count_if(is_order)",
+        buyer_count="count_if(NOT is_order)",
         revenue="double(sum(amount))",
     )
 

@@ -46,15 +46,22 @@ def merge(
     key: Sequence[str],
     survivor: Survivor = smallest_row,
     before_commit: Callable[[DataFrame], None] | None = None,
+    keys_move: bool = True,
 ) -> None:
-    """Keep, for each key, the survivor among the stored row and the incoming ones."""
-    if table.exists():
-        changes = upsert_changes(table.read(), incoming, key, survivor)
-        apply_changes(table, changes, key, before_commit)
-    elif before_commit:
-        apply_changes(table, derive(keep_one(incoming, key, survivor), _sign="1"), key, before_commit)
-    else:
-        table.overwrite(keep_one(incoming, key, survivor))
+    """Keep, for each key, the survivor among the stored row and the incoming ones.
+
+    A corrected date moves a key to another month, so all months are searched for the stored row.
+    Where that cannot happen, ``keys_move=False`` searches only the months of the incoming rows.
+    """
+    if not table.exists():
+        rows = keep_one(incoming, key, survivor)
+        if before_commit:
+            apply_changes(table, derive(rows, _sign="1"), key, before_commit)
+        else:
+            table.overwrite(rows)
+        return
+    stored = table.read() if keys_move else table.read_months(table.months_of(incoming))
+    apply_changes(table, upsert_changes(stored, incoming, key, survivor), key, before_commit)
 
 
 def append_once(table: Table, rows: DataFrame, batch: str) -> None:
@@ -63,9 +70,7 @@ def append_once(table: Table, rows: DataFrame, batch: str) -> None:
         table.append(rows, batch)
 
 
-def add_to_totals(
-    table: Table, amounts: DataFrame, group_by: Sequence[str], batch: str
-) -> None:
+def add_to_totals(table: Table, amounts: DataFrame, group_by: Sequence[str], batch: str) -> None:
     """Add a streaming batch's signed amounts to stored totals, exactly once.
 
     Every column outside ``group_by`` is summed, and a group whose totals all reach 0 is removed.

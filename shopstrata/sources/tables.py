@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from shopstrata.files import Folder
 from shopstrata.functions.sql import is_among
-from shopstrata.operators.frames import derive, measured, project
+from shopstrata.operators.frames import derive, measured, project, union_all
 
 UNDATED = 0
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -99,6 +99,14 @@ class Table:
         """The Parquet folders of the current version, for tools that read them directly."""
         return [f"{self.path}/data/{folder}" for folder in self._current().folders]
 
+    def expired_locations(self, keep_versions: int = 2) -> list[str]:
+        """The folders that only versions before the last few use, for a retention job to remove."""
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        history = [self._load(number).folders for number in range(1, self._current().number + 1)]
+        expired = set().union(*history[:-keep_versions]).difference(*history[-keep_versions:])
+        return [f"{self.path}/data/{folder}" for folder in sorted(expired)]
+
     def holds_batch(self, batch: str) -> bool:
         """Whether the last write came from this streaming batch."""
         version = self.version()
@@ -133,6 +141,10 @@ class Table:
         """Add rows, and return their number."""
         return self._commit(rows, self._folders(), None, batch)
 
+    def compact(self) -> None:
+        """Gather what many small appends have written. Stop the table's writer first."""
+        self.overwrite(self.read(), batch=self._current().batch)
+
     def _commit(
         self,
         rows: DataFrame,
@@ -159,7 +171,10 @@ class Table:
 
 
 class MonthlyTable(Table):
-    """A table in folders by the year and month of one column, which can be replaced by the month."""
+    """A table in folders by the year and month of one column, which can be replaced by the month.
+
+    Columns named ``year`` and ``month``, if the rows have them, are read from the folder names.
+    """
 
     def __init__(self, spark: SparkSession, path: str, dated_by: str, max_folders: int = 16):
         super().__init__(spark, path)
@@ -167,6 +182,10 @@ class MonthlyTable(Table):
         self.max_folders = max_folders
         self.month_key = f"coalesce(year({dated_by}) * 100 + month({dated_by}), {UNDATED})"
 
+    def months_of(self, rows: DataFrame) -> set[int]:
+        """The months in which these rows would be stored."""
+        return {month for (month,) in rows.selectExpr(self.month_key).distinct().collect()}
+
     def read_months(self, months: Collection[int]) -> DataFrame:
         """The rows of some months, given as yyyymm or ``UNDATED``."""
         version = self._current()
@@ -175,12 +194,16 @@ class MonthlyTable(Table):
         return self._scan(version, [f for f, month in version.folders.items() if month in months])
 
     def replace_months(self, months: Collection[int], rows: DataFrame) -> int:
-        """Drop the stored rows of these months and add ``rows``. No other file is touched."""
-        if None in self._folders().values():
-            # A full refresh stores the table in one piece; it is split up on the first change.
-            self.overwrite(self.read())
-        kept = {folder: month for folder, month in self._folders().items() if month not in months}
-        return self._commit(rows, kept)
+        """Drop the stored rows of these months and add ``rows``.
+
+        Other months keep their files. Only a table that was last stored in one piece is rewritten
+        whole, which lays it out by month.
+        """
+        folders = self._folders()
+        if None in folders.values():
+            others = self.read().where(f"NOT {is_among(self.month_key, map(str, months))}")
+            return self.overwrite(union_all([rows, others]))
+        return self._commit(rows, {f: month for f, month in folders.items() if month not in months})
 
     def fragmented_months(self) -> set[int]:
         """The months that so many appends have added to that they are worth rewriting."""

@@ -4,7 +4,7 @@ Every job starts a query and returns it. By default the query works through what
 stops; ``Pace`` keeps it running instead. Started again, it resumes from its checkpoint without
 losing or doubling input.
 
-No row is ever too late to count, so there are no watermarks. Jobs that must remember whole rows
-keep them in stored tables. Those that need only a few bytes per key use Spark's state store, which
-should be RocksDB on a cluster, as in ``runtime.session_builder``.
+No row is ever too late to count, so no watermark could bound Spark's state. Jobs that must remember
+whole rows therefore keep them in stored tables. The overdue alerts need only three times per order
+and use the state store, which should be RocksDB on a cluster, as in ``runtime.session_builder``.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.money import to_cents
-from shopstrata.operators.frames import project, summarize
+from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
 from shopstrata.plans.layers import StoredLayers
 from shopstrata.plans.marts import LOW_SCORE, VALID_SCORE, with_attributes
@@ -66,7 +66,7 @@ def _weekly_amounts(changes: DataFrame) -> DataFrame:
         "low_count": f"sum(IF({LOW_SCORE}, _sign, 0))",
         "points": "sum(_sign * review_score)",
     }
-    days = summarize(answered.selectExpr("*", "date(review_answer_timestamp) AS day"), ["day"], **measures)
+    days = summarize(derive(answered, day="date(review_answer_timestamp)"), ["day"], **measures)
     weeks = days.selectExpr("*", "explode(sequence(0, 6)) AS days_back")
     return project(weeks, *measures, week_start="date_sub(day, days_back)")
 

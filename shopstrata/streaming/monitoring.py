@@ -8,7 +8,7 @@ from shopstrata.operators.frames import derive, project, summarize, union_all
 from shopstrata.runtime import Scratch
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import FEED_SCHEMAS
-from shopstrata.sources.merging import add_to_totals, append_once
+from shopstrata.sources.merging import add_to_totals, append_once, merge
 from shopstrata.streaming.feeds import CATCH_UP, Pace, follow, read_feed
 
 RESOLVED_STATUSES = ("shipped", "delivered", "canceled", "out_of_stock")
@@ -20,17 +20,18 @@ def maintain_status_counts(
     """Count status changes per hour in which they happened, each update once.
 
     The counts are kept in ``live/status_counts``. An update that was received too long after its
-    change is counted apart, and is also appended to ``live/late_updates``.
+    change is counted apart, and is also appended to ``live/late_updates``. A redelivered update is
+    an exact copy, so it is looked for only among those counted in the month of its change.
     """
+    counted = lake.monthly("live", "counted_updates", "changed_at")
     counts, late_updates = lake.table("live", "status_counts"), lake.table("live", "late_updates")
     is_late = f"received_at > changed_at + INTERVAL {late_after_hours} HOURS"
 
-    def take_in(first_seen: DataFrame, batch: str) -> None:
-        with Scratch(lake.spark) as scratch:
-            updates = scratch.keep(first_seen)
-            append_once(late_updates, updates.where(is_late), batch)
+    def take_in(updates: DataFrame, batch: str) -> None:
+        def count(first_seen: DataFrame) -> None:
+            append_once(late_updates, first_seen.where(is_late).drop("_sign"), batch)
             amounts = project(
-                updates,
+                first_seen,
                 hour_start=hour_start("changed_at"),
                 order_status="order_status",
                 timely_count=f"int(NOT {is_late})",
@@ -38,8 +39,10 @@ def maintain_status_counts(
             )
             add_to_totals(counts, amounts, ["hour_start", "order_status"], batch)
 
+        merge(counted, updates, ["update_id"], before_commit=count, keys_move=False)
+
     feed = read_feed(lake.spark, inbox, FEED_SCHEMAS["order_updates"], pace)
-    return follow(feed.dropDuplicates(["update_id"]), lake, "status_counts", take_in, pace)
+    return follow(feed, lake, "status_counts", take_in, pace)
 
 
 def maintain_overdue_alerts(

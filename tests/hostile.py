@@ -25,7 +25,7 @@ ODD_INTEGERS = [
     "2147483648", "1e2", ".5", "7 un", "٣", "",
 ]
 CITIES = [
-    "São Tomé", " SAO TOME ", "sao tome\t", "sao tomme", "São Tome", "Birigüi", "birigui",
+    "São Tomé", " SAO TOME ", "sao tome\t", "sao tomme", "Sa\u0303o Tome", "Birigüi", "birigui",
     "AÇAÍ", "à beira", "  ", "", "vila 😀", 'dois "rios", sul',
 ]
 ZIPS = ["01001", "1001", "01002", "01003", "20000", "20001", "70000", "70000-1", "99999", "٠١٠٠١"]

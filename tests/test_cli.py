@@ -15,7 +15,8 @@ def test_refresh_then_update_then_report(spark, lake, tmp_path, capsys):
     assert "fact_sales" in capsys.readouterr().out
 
     day = datetime(2024, 1, 1)
-    feed = write_extract(tmp_path / "feed", order_updates=[(1, day, day, "o1", "c1", "shipped", "2023-01-05")])
+    updates = [(1, day, day, "o1", "c1", "shipped", "2023-01-05")]
+    feed = write_extract(tmp_path / "feed", order_updates=updates)
     drops = [(1, "order_items", day, "order_id,order_item_id,price\no1,2,0.20\n")]
     inbox = write_drops(tmp_path / "inbox", drops, "order_items")
     main(["update", lake.root, f"{feed}/order_updates.parquet", inbox])
@@ -25,10 +26,12 @@ def test_refresh_then_update_then_report(spark, lake, tmp_path, capsys):
     assert sorted_rows(spark.read.parquet(report)) == [("shipped", 2, 1, 10.3, 1.0)]
 
 
-def test_a_stream_catches_up_and_stops(lake, tmp_path):
+def test_a_stream_catches_up_and_other_tools_can_read_its_table(spark, lake, tmp_path, capsys):
     drops = [(1, "order_items", datetime(2024, 1, 1), "order_id\no1\no2\n")]
-    main(["stream", "files", lake.root, write_drops(tmp_path / "inbox", drops, "order_items"), "order_items"])
-    assert lake.read("bronze", "order_items_drops").count() == 2
+    inbox = write_drops(tmp_path / "inbox", drops, "order_items")
+    main(["stream", "files", lake.root, inbox, "order_items"])
+    main(["locations", lake.root, "bronze", "order_items_drops"])
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 2
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

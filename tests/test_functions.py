@@ -58,7 +58,8 @@ def test_an_unknown_type_is_refused():
 
 
 def test_amounts_round_as_they_are_written(spark):
-    cases = {1.005: "1.01", 2.675: "2.68", -0.005: "-0.01", 0.004: "0", 1e16: "0", float("inf"): "0", None: "0"}
+    cases = {1.005: "1.01", 2.675: "2.68", -0.005: "-0.01", 0.004: "0"}
+    cases |= dict.fromkeys([1e16, float("inf"), None], "0")
     found = evaluate(spark, money.to_cents, cases, "double")
     assert found == {amount: Decimal(cents) for amount, cents in cases.items()}
 
@@ -92,7 +93,7 @@ def test_calendar_arithmetic_ignores_daylight_saving(spark):
 
 
 def test_great_circle_distances(spark):
-    ends = [("-20.1D", "-45.3D", "-20.1D", "-45.3D"), ("0", "179.5", "0", "(-179.5)"), ("0", "0", "NULL", "0")]
+    ends = [("-20.1D", "-45.3D") * 2, ("0", "179.5", "0", "(-179.5)"), ("0", "0", "NULL", "0")]
     found = spark.range(1).selectExpr(*(geo.great_circle_km(*points) for points in ends)).first()
     assert tuple(found) == (0, pytest.approx(111.195, abs=1e-3), None)
 

@@ -44,14 +44,12 @@ def test_delivery_time_beats_the_training_median(spark, large_dir, expected):
 
     assert sorted(result.order_id) == sorted(orders.order_id[~training])
     baseline = (result.actual_days - orders.delivery_days[training].median()).abs().mean()
-    print("METRIC mae", (result.actual_days - result.predicted_days).abs().mean() / baseline)
     assert (result.actual_days - result.predicted_days).abs().mean() <= 0.9 * baseline
 
 
 def test_late_risk_ranks_late_orders_higher(spark, large_dir):
     result = frame(late_delivery_model(spark, large_dir))
     assert result.late_risk.between(0, 1).all()
-    print("METRIC late", area_under_curve(result.was_late, result.late_risk))
     assert area_under_curve(result.was_late, result.late_risk) >= 0.65
 
 
@@ -95,7 +93,6 @@ def test_delivery_models_learn_from_a_single_order(spark, tmp_path):
 
 def test_sentiment_recognises_negative_reviews(spark, large_dir):
     result = frame(review_sentiment_model(spark, large_dir))
-    print("METRIC sentiment", area_under_curve(result.is_negative, result.negative_probability))
     assert area_under_curve(result.is_negative, result.negative_probability) >= 0.8
 
 
@@ -125,8 +122,10 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     reviews += [review(200, 2, "?!")]
     result = frame(review_topics(spark, write_extract(tmp_path, raw_order_reviews=reviews), topics=3))
 
-    found = Counter(" ".join(sorted(theme.split())) for theme in result.theme)
-    assert found == {"atrasou entrega": 20, "quebrado veio": 20, "cobranca errada": 20, "other": 1}
+    sizes = Counter(result.theme)
+    planted = {"entrega atrasou": 20, "veio quebrado": 20, "cobranca errada": 20, "other": 1}
+    assert len(sizes) == len(planted)
+    assert {words: size for words in planted for theme, size in sizes.items() if words in theme} == planted
 
 
 def test_topics_tag_every_complaint_once(spark, hostile_dir, expected):
@@ -138,7 +137,6 @@ def test_topics_tag_every_complaint_once(spark, hostile_dir, expected):
 def test_suggested_categories_beat_the_commonest(spark, large_dir):
     held_out = frame(category_model(spark, large_dir)).dropna(subset="category")
     commonest = held_out.category.value_counts(normalize=True).max()
-    print("METRIC category", (held_out.category == held_out.suggested_category).mean(), commonest)
     assert (held_out.category == held_out.suggested_category).mean() >= commonest + 0.1
 
 
@@ -160,7 +158,9 @@ def test_tariff_is_recovered_exactly(spark):
     assert as_rows(fitted) == [pytest.approx((9, 3, 2, 0.01, 1))]
 
 
-@pytest.mark.parametrize("places", [[(0.1, 5.0), (0.1, 9.0), (0.1, 7.0)], [(0.1, 0.3), (0.7, 2.1), (1.3, 3.9)]])
+@pytest.mark.parametrize(
+    "places", [[(0.1, 5.0), (0.1, 9.0), (0.1, 7.0)], [(0.1, 0.3), (0.7, 2.1), (1.3, 3.9)]]
+)
 def test_tariff_is_null_unless_it_is_unique(spark, places):
     lines = [(float(number), *place) for number, place in enumerate(places)]
     fitted = fit_tariff(spark.createDataFrame(lines, "freight double, kg double, km double"))
@@ -176,7 +176,6 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir, expected):
     ahead = [(day - date(2023, 12, 4)).days // 7 for day in result.week_start]
     assert list(result.actual_units) == [units[key] for key in zip(result.category, ahead)]
     naive = (result.actual_units - [units[category, -1] for category in result.category]).abs().sum()
-    print("METRIC forecast", (result.actual_units - result.forecast_units).abs().sum() / naive)
     assert (result.actual_units - result.forecast_units).abs().sum() <= naive
 
 
@@ -211,7 +210,6 @@ def test_recommendations_beat_the_best_sellers(spark, large_dir, expected):
         best_sellers = [p for p in popular[: len(owned[buyer]) + 10] if p not in owned[buyer]][:10]
         hits += not later[buyer].isdisjoint(offered[buyer])
         baseline += not later[buyer].isdisjoint(best_sellers)
-    print("METRIC recs", hits, baseline)
     assert hits >= 1.1 * baseline
 
 
@@ -238,7 +236,6 @@ def test_segments_are_compact(spark, data_root):
     points = (points - points.mean()) / points.std(ddof=0)
     spread = ((points - points.groupby(result.segment).transform("mean")) ** 2).sum().sum()
     assert set(result.segment) == {1, 2, 3, 4, 5}
-    print("METRIC segments", spread / (points**2).sum().sum())
     assert spread <= 0.45 * (points**2).sum().sum()
 
 

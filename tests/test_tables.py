@@ -115,10 +115,21 @@ def test_many_small_appends_are_folded_together(monthly, dated):
     assert len(monthly.locations()) == 2
 
 
-def test_a_repeated_batch_is_appended_once(spark, table):
+def test_a_repeated_batch_is_appended_once_even_after_compaction(spark, table):
     for batch in ("job/0", "job/1", "job/1"):
         append_once(table, spark.range(2), batch)
+    table.compact()
+    append_once(table, spark.range(2), "job/1")
     assert table.read().count() == 4
+    assert len(table.locations()) == 1
+
+
+def test_only_folders_that_no_recent_version_uses_expire(monthly, dated):
+    monthly.overwrite(dated(("a", 5, JAN), ("b", 5, FEB)))
+    merge(monthly, dated(("b", 1, FEB)), ["key"])
+    assert monthly.expired_locations(keep_versions=2) == []
+    (expired,) = monthly.expired_locations(keep_versions=1)
+    assert expired.endswith("month=2") and expired not in monthly.locations()
 
 
 def test_totals_count_each_batch_once_and_drop_emptied_groups(spark, table):
