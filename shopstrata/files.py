@@ -54,6 +54,10 @@ class TemporaryFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
 
+    def remove_at_exit(self) -> None:
+        """Keep what has been written until the Spark application ends."""
+        self._fs.deleteOnExit(self._at(""))
+
     def __enter__(self):
         return self
 

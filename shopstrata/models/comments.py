@@ -10,9 +10,9 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.sql import is_among, literal, number
+from shopstrata.functions.sql import literal, number
 from shopstrata.functions.text import word_pairs, words
-from shopstrata.operators.frames import derive, measured, project, summarize, union_all
+from shopstrata.operators.frames import derive, measured, project, summarize
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import LOW_SCORE, scored_reviews
 from shopstrata.runtime import materialize

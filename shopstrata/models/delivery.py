@@ -4,8 +4,7 @@ Features use only what is known at purchase. The track records of sellers and de
 come from training orders alone.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.dates import elapsed_days
@@ -91,12 +90,14 @@ def checkout_features(layers: Layers, cutoff: str) -> DataFrame:
     )
 
 
-def _scored(orders: DataFrame, label: str, estimator: LinearRegression | LogisticRegression) -> DataFrame:
+def _scored(orders: DataFrame, label: str, family: str) -> DataFrame:
     """Fit on the training orders and give the others a ``score``; no rows without training orders."""
     training = derive(orders.where("for_training"), label=label)
     scaler = Scaler(training, FEATURES)
     if not scaler.row_count:
         return derive(orders.where("false"), score="0D")
+    # With so few features, Newton steps need far fewer passes over the orders than gradient steps.
+    estimator = GeneralizedLinearRegression(family=family, regParam=1e-4, maxIter=8, tol=1e-2)
     model = estimator.fit(scaler.with_features(training))
     return derive(orders.where("NOT for_training"), score=scaler.linear_score(model))
 
@@ -109,7 +110,7 @@ def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-
     """
     orders = checkout_features(open_layers(spark, data_dir), cutoff)
     return project(
-        _scored(orders, "log1p(delivery_days)", LinearRegression(solver="normal", regParam=1e-4)),
+        _scored(orders, "log1p(delivery_days)", "gaussian"),
         "order_id",
         actual_days="delivery_days",
         predicted_days="expm1(least(greatest(score, 0), 20))",
@@ -119,9 +120,8 @@ def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
     """Estimate each order's risk of missing its promised date, for orders placed from ``cutoff`` on."""
     orders = checkout_features(open_layers(spark, data_dir), cutoff).where("delay_days IS NOT NULL")
-    estimator = LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4)
     return project(
-        _scored(orders, "double(delay_days > 0)", estimator),
+        _scored(orders, "double(delay_days > 0)", "binomial"),
         "order_id",
         was_late="delay_days > 0",
         late_risk="1 / (1 + exp(-score))",

@@ -1,61 +1,83 @@
 """Forecast weekly units per category by exponential smoothing.
 
+A forecast is the smoothed total of all categories times the category's smoothed share. The total
+is precise enough to follow recent weeks closely, while a share needs a longer memory.
+
 Weeks are numbered from 0 at the start of the forecast. After the first aggregate there is one row
 per category and week, however many sales there are.
 """
 
+from collections.abc import Iterable
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.sql import all_present, number
+from shopstrata.functions.sql import all_present, number, ratio
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import sales_with
 from shopstrata.runtime import materialize
 
 # The factors by which a week's weight may fall with each week of age.
-DECAYS = (0.3, 0.5, 0.7, 0.8, 0.9, 0.95)
-# The number of recent weeks from which each factor is tried out.
-TRIALS = 8
+TOTAL_DECAYS = (0.0, 0.3, 0.6, 0.8)
+SHARE_DECAYS = (0.7, 0.9, 0.97)
+# They are tried out from every second week of this many before the forecast.
+TRIAL_WEEKS = 52
 
+Decays = tuple[float, float]
 
-def _forecasts(weekly: DataFrame, weeks: int) -> DataFrame:
-    """Per category, ``decay`` and ``origin``: the smoothed ``level``, and the ``actuals`` that followed.
 
-    The level is the weighted mean of the weeks from the category's first sale up to the origin.
+def _level(decay: str) -> str:
+    """Aggregate: the weighted mean of the weeks from a category's first sale up to ``origin``.
+
     A week without sales has no row, but counts in the sum of the weights.
     """
-    weighted = "sum(IF(week < origin, units * pow(decay, origin - 1 - week), 0))"
-    weights = "(1 - pow(decay, greatest(origin - min(week), 1))) / (1 - decay)"
+    weighted = f"sum(IF(week < origin, units * pow({decay}, origin - 1 - week), 0))"
+    return f"{weighted} * (1 - {decay}) / (1 - pow({decay}, greatest(origin - min(week), 1)))"
+
+
+def _forecasts(weekly: DataFrame, decays: Iterable[Decays], origins: range, weeks: int) -> DataFrame:
+    """Per category, pair of decays, origin and week ``ahead``: the ``forecast`` and the ``actual``."""
+    pairs = ", ".join(
+        f"struct({number(total)} AS total_decay, {number(share)} AS share_decay)"
+        for total, share in decays
+    )
+    trials = weekly.selectExpr("*", f"inline(array({pairs}))")
+    trials = trials.selectExpr("*", f"explode(array({', '.join(map(str, origins))})) AS origin")
     actuals = ", ".join(f"sum(IF(week = origin + {ahead}, units, 0))" for ahead in range(weeks))
-    return summarize(
-        weekly,
-        ["category", "decay", "origin"],
+    levels = summarize(
+        trials,
+        ["category", "total_decay", "share_decay", "origin"],
         first_week="min(week)",
-        level=f"{weighted} / ({weights})",
+        recent=_level("total_decay"),
+        steady=_level("share_decay"),
         actuals=f"array({actuals})",
     ).where("first_week < origin")
 
+    of_all = "OVER (PARTITION BY total_decay, share_decay, origin)"
+    forecast = f"coalesce(sum(recent) {of_all} * {ratio('steady', f'sum(steady) {of_all}')}, 0)"
+    return derive(levels, forecast=forecast).selectExpr("*", "posexplode(actuals) AS (ahead, actual)")
+
 
-def _best_decay(weekly: DataFrame, weeks: int) -> float:
-    """The decay with the least absolute error in forecasts that end before week 0."""
-    trials = weekly.selectExpr("*", f"explode(array({', '.join(map(number, DECAYS))})) AS decay")
-    trials = trials.selectExpr("*", f"explode(sequence({1 - weeks - TRIALS}, {-weeks})) AS origin")
-    outcomes = project(_forecasts(trials, weeks), "decay", "level", actual="explode(actuals)")
-    errors = dict(summarize(outcomes, ["decay"], error="round(sum(abs(level - actual)), 6)").collect())
-    return min(DECAYS, key=lambda decay: errors.get(decay, 0))
+def _best_decays(weekly: DataFrame, weeks: int) -> Decays:
+    """The pair of decays with the least absolute error in forecasts that end before week 0."""
+    choices = list(product(TOTAL_DECAYS, SHARE_DECAYS))
+    trials = _forecasts(weekly, choices, range(-weeks, -weeks - TRIAL_WEEKS, -2), weeks)
+    scored = summarize(trials, ["total_decay", "share_decay"], error="float(sum(abs(forecast - actual)))")
+    errors = {(total, share): error for total, share, error in scored.collect()}
+    return min(choices, key=lambda decays: errors.get(decays, 0))
 
 
 def forecast_weeks(sales: DataFrame, start: str, weeks: int) -> DataFrame:
     """Forecast ``weeks`` weeks from the date ``start``, given one row per unit sold."""
     week = f"int(floor(datediff(order_date, DATE '{start}') / 7))"
     weekly = materialize(summarize(derive(sales, week=week), ["category", "week"], units="count(*)"))
-    chosen = derive(weekly, decay=number(_best_decay(weekly, weeks)), origin="0")
     return project(
-        _forecasts(chosen, weeks).selectExpr("*", "posexplode(actuals) AS (ahead, actual)"),
+        _forecasts(weekly, [_best_decays(weekly, weeks)], range(1), weeks),
         "category",
         week_start=f"date_add(DATE '{start}', 7 * ahead)",
         actual_units="actual",
-        forecast_units="level",
+        forecast_units="forecast",
     )
 
 

@@ -1,8 +1,7 @@
 """Turn numeric columns into the vectors that Spark's estimators take."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ class Scaler:
         values = F.expr(f"array({', '.join(self.expressions)})")
         return rows.withColumn("features", array_to_vector(values))
 
-    def linear_score(self, model: LinearRegressionModel | LogisticRegressionModel) -> str:
+    def linear_score(self, model: GeneralizedLinearRegressionModel) -> str:
         """A fitted model's weighted sum of the features, as an expression that Spark can compile."""
         weighted = zip(map(number, model.coefficients.toArray()), self.expressions, strict=True)
         return " + ".join([number(model.intercept), *map(" * ".join, weighted)])

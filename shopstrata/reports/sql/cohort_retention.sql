@@ -8,7 +8,7 @@ WITH purchases AS (
 )
 SELECT cohort_month, datediff('month', cohort_month, purchased_at)::INTEGER AS months_since,
        cohort_size, count(DISTINCT customer_unique_id) AS active_buyers,
-       active_buyers / cohort_size AS retention, sum(cents(revenue))::DOUBLE AS revenue
+       active_buyers / cohort_size AS retention, sum(revenue::DECIMAL(38, 2))::DOUBLE AS revenue
 FROM purchases
 JOIN sizes USING (cohort_month)
 GROUP BY cohort_month, months_since, cohort_size

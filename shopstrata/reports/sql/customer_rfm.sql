@@ -1,7 +1,7 @@
 WITH buyers AS (
     SELECT customer_unique_id,
            (max(max(purchased_at::DATE)) OVER () - max(purchased_at::DATE))::INTEGER AS recency_days,
-           count(*) AS frequency, sum(cents(revenue))::DOUBLE AS monetary
+           count(*) AS frequency, sum(revenue::DECIMAL(38, 2))::DOUBLE AS monetary
     FROM order_summary
     WHERE customer_unique_id IS NOT NULL AND purchased_at IS NOT NULL
     GROUP BY customer_unique_id

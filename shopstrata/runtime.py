@@ -78,8 +78,11 @@ class Scratch(TemporaryFolder):
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store rows that a returned DataFrame still needs; they stay in the shared folder."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Store rows that a returned DataFrame may still need, until the application ends."""
+    scratch = Scratch(rows.sparkSession)
+    stored = scratch.keep(rows)
+    scratch.remove_at_exit()
+    return stored
 
 
 def for_each_table(

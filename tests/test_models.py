@@ -179,6 +179,19 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir, expected):
     assert (result.actual_units - result.forecast_units).abs().sum() <= naive
 
 
+def test_forecast_keeps_up_with_a_season_when_noise_is_small(spark):
+    draw, weeks = np.random.default_rng(1), np.arange(-100, 4)
+    season = (1 + 0.005 * weeks) * (1 + 0.1 * np.sin(weeks * np.pi / 13)) * np.where(weeks == -12, 1.7, 1)
+    units = {f"category {rank}": draw.poisson(8000 / rank * season) for rank in range(1, 11)}
+    rows = [(name, int(week), int(n)) for name, sold in units.items() for week, n in zip(weeks, sold)]
+    sales = spark.createDataFrame(rows, "category string, offset int, sold int").selectExpr(
+        "category", "date_add(DATE '2023-12-04', 7 * offset) AS order_date", "explode(sequence(1, sold))"
+    )
+    result = frame(forecast_weeks(sales, "2023-12-04", 4))
+    naive = sum(np.abs(sold[-4:] - sold[-5]).sum() for sold in units.values())
+    assert (result.actual_units - result.forecast_units).abs().sum() <= 1.1 * naive
+
+
 def test_forecast_ignores_later_sales(spark):
     steady = [("lamps", date(2023, 11, day)) for day in (6, 13, 20, 27) for _ in range(3)]
     later = [("lamps", date(2023, 12, 10))] * 50 + [("new", date(2023, 12, 4))]
