@@ -62,8 +62,12 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = STREAMS[args.job]
+    _, *needed = (p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty)
+    if len(args.inputs) != len(needed):
+        raise SystemExit(f"stream {args.job} takes: lakehouse {' '.join(needed)}")
     pace = Pace(args.every, args.max_files)
-    STREAMS[args.job](Lakehouse(spark, args.lakehouse), *args.inputs, pace=pace).awaitTermination()
+    job(Lakehouse(spark, args.lakehouse), *args.inputs, pace=pace).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,0 +1,27 @@
+"""Narrow a huge table to the rows that may match some keys, without shuffling it."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shopstrata.functions.sql import column_list
+from shopstrata.operators.frames import project, summarize
+
+# The filter has at most 2^20 words of 64 bits. Five million keys let 1 in 100 other rows through.
+ADDRESS_BITS = 20
+BITS_PER_KEY = 3
+
+
+def likely_matches(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs in ``wanted``, and all rows of a few other keys.
+
+    An exact semi-join would shuffle the whole of ``rows`` once the keys are too many to broadcast.
+    A blocked Bloom filter has a fixed maximum size, so it can always be broadcast; more keys only
+    make it less selective. Use it where the extra rows cost time but cannot change the result.
+    """
+    digest = f"xxhash64({column_list(key)})"
+    word = f"shiftrightunsigned({digest}, {64 - ADDRESS_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {6 * n}) & 63))" for n in range(BITS_PER_KEY))
+    words = summarize(project(wanted, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "left_semi")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shopstrata.operators.bloom import likely_matches
 from shopstrata.operators.dedup import Survivor, smallest_row, unpack
 from shopstrata.operators.frames import derive, project, summarize, union_all
 
@@ -19,9 +20,10 @@ def upsert_changes(
     """What changes if each key keeps the survivor among its stored and incoming rows.
 
     Incoming rows may repeat. One that loses or is already stored changes nothing, so taking in
-    the same rows twice, or in another order, has the same result.
+    the same rows twice, or in another order, has the same result. The stored table is scanned, but
+    hardly more than its contested rows are shuffled.
     """
-    contested = stored.join(project(incoming, *key).distinct(), list(key), "left_semi")
+    contested = likely_matches(stored, incoming, key)
     entrants = union_all([derive(contested, _stored="true"), incoming])
     columns = [column for column in entrants.columns if column != "_stored"]
     winner = survivor([column for column in columns if column not in key])

@@ -37,7 +37,7 @@ def star_sample(
     sales = lake.publish("sample", "fact_sales", layers.gold("fact_sales").where(drawn))
 
     def store_linked(name: str) -> None:
-        table = layers.gold(name)
+        table = layers.gold(name).where(drawn if LINKS[name] == "order_id" else "true")
         linked = lookup(table, sales.select(LINKS[name]).distinct(), LINKS[name], "left_semi")
         lake.table("sample", name).overwrite(project(linked, *table.columns))
 

@@ -56,7 +56,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     """``out_dir`` if it is given, and otherwise an unused path in the shared folder."""
-    return str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 class Scratch(TemporaryFolder):

@@ -4,6 +4,7 @@ Only months that lose a row are rewritten, and rows with new keys are appended.
 visible as one new version, so a failure leaves the table as it was.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,8 @@ from shopstrata.operators.frames import derive, measured, summarize, union_all
 from shopstrata.runtime import Scratch
 from shopstrata.sources.tables import MonthlyTable, Table
 
+log = logging.getLogger(__name__)
+
 
 def apply_changes(
     table: MonthlyTable,
@@ -26,18 +29,23 @@ def apply_changes(
     ``before_commit`` is given the change set first. If the job dies in between, the table is
     still unchanged, so the next attempt arrives at the same changes.
     """
-    changes, found = measured(
-        changes, row_count="count(*)", months=f"collect_set(IF(_sign < 0, {table.month_key}, NULL))"
+    changes, observed = measured(
+        changes,
+        added="count_if(_sign > 0)",
+        removed="count_if(_sign < 0)",
+        months=f"collect_set(IF(_sign < 0, {table.month_key}, NULL))",
     )
     with Scratch(table.spark) as scratch:
         changes = scratch.keep(changes)
+        found = observed.get
         if before_commit:
             before_commit(changes)
         if not table.exists():
             table.overwrite(changes.drop("_sign"))
-        elif found.get["row_count"] or changes.drop("_sign").columns != table.columns():
-            months = set(found.get["months"]) | table.fragmented_months()
+        elif found["added"] or found["removed"] or changes.drop("_sign").columns != table.columns():
+            months = set(found["months"]) | table.fragmented_months()
             table.replace_months(months, with_changes(table.read_months(months), changes, key))
+    log.info("%s: %d rows added, %d removed", table.path, found["added"], found["removed"])
 
 
 def merge(

@@ -138,7 +138,7 @@ class Table:
         return self._commit(rows, {}, valid_from, batch)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add rows, and return their number."""
+        """Add rows, and return their number. They may bring new columns, but not drop or retype any."""
         return self._commit(rows, self._folders(), None, batch)
 
     def compact(self) -> None:
@@ -153,6 +153,8 @@ class Table:
         batch: str | None = None,
     ) -> int:
         previous = self.version()
+        if kept and (lost := _typed_columns(previous.schema) - _typed_columns(rows.schema.jsonValue())):
+            raise ValueError(f"rows added to {self.path} lack its columns {', '.join(sorted(lost))}")
         stamp = _stamp(valid_from or datetime.now(UTC))
         if previous and stamp < previous.valid_from:
             if valid_from:
@@ -223,6 +225,10 @@ class MonthlyTable(Table):
         return result["row_count"], {f"{folder}/{_month_folder(m)}": m for m in result["months"]}
 
 
+def _typed_columns(schema: dict) -> set[str]:
+    return {field.simpleString() for field in StructType.fromJson(schema)}
+
+
 def _stamp(moment: datetime) -> str:
     """A time as text that sorts in order. A time without a zone is taken as UTC."""
     if moment.tzinfo:

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
+from shopstrata.operators.bloom import likely_matches
 from shopstrata.operators.changes import difference, upsert_changes, with_changes
 from shopstrata.operators.clustering import Cluster, move_centres
 from shopstrata.operators.components import connected_components
@@ -77,6 +78,20 @@ def test_difference_leaves_out_equal_rows(spark):
     assert sorted_rows(difference(before, after)) == [("moved", "a", 1, -1), ("moved", "a", 2, 1)]
 
 
+def test_the_filter_keeps_every_match_and_few_other_rows(spark):
+    kept = likely_matches(spark.range(10_000_000), spark.range(5_000_000), ["id"])
+    matches, others = kept.selectExpr("count_if(id < 5000000)", "count_if(id >= 5000000)").first()
+    assert matches == 5_000_000
+    assert others < 0.015 * 5_000_000
+
+
+def test_rows_that_slip_through_the_filter_are_no_change(spark, monkeypatch):
+    monkeypatch.setattr("shopstrata.operators.bloom.ADDRESS_BITS", 1)
+    stored = spark.range(5000).selectExpr("id", "5 AS value")
+    changes = upsert_changes(stored, spark.range(200).selectExpr("id", "1 AS value"), ["id"])
+    assert sorted_rows(changes) == sorted((n, *change) for n in range(200) for change in [(1, 1), (5, -1)])
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates(spark):
     facts = spark.range(120_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
     dimension = keep_one(spark.range(2000).selectExpr("id % 1000 AS key", "id AS value"), ["key"])

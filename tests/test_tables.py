@@ -58,6 +58,14 @@ def test_a_second_writer_is_refused(spark, table, monkeypatch):
     assert as_rows(table.read()) == [(0,)]
 
 
+def test_an_append_may_add_a_column_but_not_retype_one(spark, table):
+    table.overwrite(spark.range(1))
+    with pytest.raises(ValueError, match="id:bigint"):
+        table.append(spark.range(1).selectExpr("'text' AS id"))
+    table.append(spark.range(1, 2).selectExpr("id", "'new' AS note"))
+    assert sorted_rows(table.read()) == [(0, None), (1, "new")]
+
+
 def test_versions_are_read_by_their_time(spark, table):
     for year in range(2018, 2023):
         table.overwrite(spark.range(year, year + 1), valid_from=datetime(year, 1, 1))
