@@ -14,7 +14,11 @@ from shopstrata.runtime import Scratch
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Group buyers by k-means on the standardised logarithms of recency, frequency and spend."""
+    """Group buyers by k-means on the standardised logarithms of recency, frequency and spend.
+
+    There is one row per buyer, with the three measures as in ``customer_rfm``. Segment numbers
+    start at 1 and imply no ranking.
+    """
     buyers = derive(buyer_measures(open_layers(spark, data_dir)), monetary="double(monetary)")
     scaler = Scaler(buyers, ["log1p(recency_days)", "log1p(frequency)", "log1p(monetary)"])
     if not scaler.row_count:

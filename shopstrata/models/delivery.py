@@ -118,7 +118,10 @@ def delivery_time_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
-    """Estimate each order's risk of missing its promised date, for orders placed from ``cutoff`` on."""
+    """Estimate each order's risk of missing its promised date, for orders placed from ``cutoff`` on.
+
+    ``late_risk`` is the probability from a logistic regression, and ``was_late`` is what happened.
+    """
     orders = checkout_features(open_layers(spark, data_dir), cutoff).where("delay_days IS NOT NULL")
     return project(
         _scored(orders, "double(delay_days > 0)", "binomial"),

@@ -56,12 +56,20 @@ def _cleaned_loads(extract: Extract) -> tuple[DataFrame, DataFrame]:
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products that each load added, removed or changed, compared after cleaning."""
+    """List the products that each load added, removed or changed, compared after cleaning.
+
+    Each load is compared with the one just before it. For a change, ``changed_columns`` names the
+    columns.
+    """
     return load_differences(*_cleaned_loads(Extract(spark, data_dir)), "product_id")
 
 
 def product_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a product dimension with validity periods, which keeps what overwriting loses."""
+    """Publish a product dimension with validity periods, which keeps what overwriting loses.
+
+    A period lasts while consecutive loads hold the product unchanged. ``valid_to`` is exclusive,
+    and null for the products of the latest load.
+    """
     periods = validity_periods(*_cleaned_loads(Extract(spark, data_dir)), "product_id")
     return Lakehouse(spark, out_dir).publish("gold", "product_history", periods)
 

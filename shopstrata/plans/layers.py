@@ -1,51 +1,73 @@
 """Read access to bronze, silver and gold for reports, checks and models.
 
 Each of those takes a ``data_dir``. If it is the root of a lakehouse, the stored tables are read.
-If it is a raw Parquet extract, the same rows are derived on the fly and nothing is stored.
+If it is a raw Parquet extract, the same rows are derived on the fly.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.files import Folder
 from shopstrata.operators.dedup import keep_one
 from shopstrata.operators.frames import project
-from shopstrata.plans import silver
 from shopstrata.plans.gold import MODELS
-from shopstrata.runtime import for_each_table, materialize
+from shopstrata.plans.silver import candidates, clean
+from shopstrata.runtime import materialize
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import SOURCES
 
 
-class StoredLayers:
+class Layers(ABC):
+    """The tables of all three layers, by name."""
+
+    @abstractmethod
+    def bronze(self, name: str) -> DataFrame:
+        """The declared columns of a source, as text."""
+
+    @abstractmethod
+    def silver(self, name: str) -> DataFrame:
+        """A cleaned table."""
+
+    @abstractmethod
+    def silver_by(self, name: str, column: str) -> DataFrame:
+        """The smallest row of a cleaned table for each value of the first column of its key."""
+
+    @abstractmethod
+    def gold(self, name: str) -> DataFrame:
+        """A dimension or a fact."""
+
+    @abstractmethod
+    def gold_to_reread(self, name: str, columns: Iterable[str]) -> DataFrame:
+        """Some columns of a gold table, in a form that is cheap to read several times."""
+
+
+class StoredLayers(Layers):
     """The layers as a refresh left them."""
 
     def __init__(self, lake: Lakehouse):
         self._lake = lake
 
     def bronze(self, name: str) -> DataFrame:
-        """The declared columns of a source, as text."""
         return project(self._lake.read("bronze", name), *SOURCES[name].columns)
 
     def silver(self, name: str) -> DataFrame:
-        """A cleaned table."""
         return self._lake.read("silver", name)
 
     def silver_by(self, name: str, column: str) -> DataFrame:
-        """The smallest row of a cleaned table for each value of the first column of its key."""
         return keep_one(project(self.silver(name), *SOURCES[name].columns), [column])
 
     def gold(self, name: str) -> DataFrame:
-        """A dimension or a fact."""
         return self._lake.read("gold", name)
 
-    def star(self) -> dict[str, DataFrame]:
-        """All gold tables, for a job that reads each of them several times."""
-        return {name: self.gold(name) for name in MODELS}
+    def gold_to_reread(self, name: str, columns: Iterable[str]) -> DataFrame:
+        return project(self.gold(name), *columns)
 
 
-class DerivedLayers:
-    """The same tables as ``StoredLayers``, computed from a raw extract."""
+class DerivedLayers(Layers):
+    """The layers computed from a raw extract."""
 
     def __init__(self, extract: Extract):
         self._extract = extract
@@ -54,21 +76,17 @@ class DerivedLayers:
         return self._extract.declared(name)
 
     def silver(self, name: str) -> DataFrame:
-        return silver.clean(self.bronze, name)
+        return clean(self.bronze, name)
 
     def silver_by(self, name: str, column: str) -> DataFrame:
         # The smallest candidate survives cleaning in any case, which saves a shuffle.
-        return keep_one(silver.candidates(self.bronze, name), [column])
+        return keep_one(candidates(self.bronze, name), [column])
 
     def gold(self, name: str) -> DataFrame:
         return MODELS[name].rows(self.silver)
 
-    def star(self) -> dict[str, DataFrame]:
-        spark = self._extract.spark
-        return for_each_table(spark, "gold", MODELS, lambda name: materialize(self.gold(name)))
-
-
-Layers = StoredLayers | DerivedLayers
+    def gold_to_reread(self, name: str, columns: Iterable[str]) -> DataFrame:
+        return materialize(project(self.gold(name), *columns))
 
 
 def open_layers(spark: SparkSession, data_dir: str) -> Layers:

@@ -144,7 +144,11 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export every sale with its product, customer and seller attributes, by year and month."""
+    """Export every sale with its product, customer and seller attributes, by year and month.
+
+    The export has exactly the rows of the sales fact and goes to ``exports/sales_wide``. Undated
+    sales get a folder of their own.
+    """
     attributes = ("category", *CUSTOMER_ATTRIBUTES, *SELLER_ATTRIBUTES)
     flat = project(
         sales_with(open_layers(spark, data_dir), *attributes),

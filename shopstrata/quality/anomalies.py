@@ -11,7 +11,11 @@ from shopstrata.plans.marts import FINITE_PRICE, ORDER_STAGES, order_lines, orde
 
 
 def order_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find order stages that are timed earlier than the last stage reached before them."""
+    """Find order stages that are timed earlier than the last stage reached before them.
+
+    Stages without a time are skipped, and equal times are fine. An order can appear once for each
+    stage.
+    """
     reached = [
         f"IF({time} IS NULL, NULL, struct('{stage}' AS stage, {time} AS time))"
         for stage, time in ORDER_STAGES.items()
@@ -34,7 +38,10 @@ def order_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare what each order charged with what was paid, including orders seen on one side only."""
+    """Compare what each order charged with what was paid, including orders seen on one side only.
+
+    The charge is prices plus freight. ``difference`` is paid minus charged, exact to the cent.
+    """
     layers = open_layers(spark, data_dir)
     charges = project(order_lines(layers), "order_id", charged="revenue + freight")
     return project(
@@ -52,7 +59,12 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(
     spark: SparkSession, data_dir: str, factor: float = 5, min_lines: int = 5
 ) -> DataFrame:
-    """Flag lines priced far above or below their product's median, as after a lost decimal point."""
+    """Flag lines priced far above or below their product's median, as after a lost decimal point.
+
+    A line is flagged if its price is more than ``factor`` times the exact median, or less than that
+    part of it. Products with fewer than ``min_lines`` lines have no reliable median and are not
+    judged.
+    """
     lines = open_layers(spark, data_dir).silver("order_items")
     lines = lines.where(f"product_id IS NOT NULL AND {FINITE_PRICE}")
     usual = exact_quantiles(lines, ["product_id"], "price", median_price=0.5)
@@ -69,7 +81,11 @@ def price_outliers(
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Replace a blank or slightly misspelt customer city by the usual city of its zip prefix."""
+    """Replace a blank or slightly misspelt customer city by the usual city of its zip prefix.
+
+    The usual city is the prefix's most frequent one in geolocation. A city more than ``max_edits``
+    edits away from it is taken to be another place, and stays.
+    """
     layers = open_layers(spark, data_dir)
     named_points = project(
         layers.silver("geolocation"), zip_code="geolocation_zip_code_prefix", city="geolocation_city"

@@ -48,7 +48,11 @@ def _conflicts(raw: DataFrame, source: Source) -> DataFrame:
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys whose raw rows disagree, which is where deduplication loses information."""
+    """Find the keys whose raw rows disagree, which is where deduplication loses information.
+
+    Rows are compared as raw text. ``version_count`` is the number of distinct rows of a key, and
+    ``differing_columns`` names the columns on which they disagree.
+    """
     layers = open_layers(spark, data_dir)
     keyed = (source for source in SOURCES.values() if source.key)
     return union_all(_conflicts(layers.bronze(source.name), source) for source in keyed)

@@ -44,7 +44,11 @@ def row_outcomes(bronze: Bronze, name: str) -> DataFrame:
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the discarded rows of all nine sources, and count each source's rows by outcome."""
+    """Store the discarded rows of all nine sources, and count each source's rows by outcome.
+
+    A row takes the first outcome that applies: it fails the source's check, has a null in its key,
+    loses to another row of its key, or is kept. The four counts add up to the source's size.
+    """
     layers, lake = open_layers(spark, data_dir), Lakehouse(spark, out_dir)
 
     def set_aside(name: str) -> tuple:

@@ -3,7 +3,8 @@
 Null offends only the not-null rule. All row-level rules of a table share one scan.
 """
 
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.functions.sql import all_present, literal
 from shopstrata.operators.frames import project, summarize, union_all
 from shopstrata.plans.layers import open_layers
+from shopstrata.runtime import for_each_table
 from shopstrata.sources.lakehouse import Lakehouse
 
 
@@ -119,9 +121,19 @@ def check(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
     return totals.selectExpr("label.*", "checked_rows", "violations").drop("number")
 
 
+def _columns_used(rules: Iterable[Rule]) -> dict[str, list[str]]:
+    used = defaultdict(set)
+    for rule in rules:
+        used[rule.table] |= {rule.column, *rule.unique_within}
+        if rule.refers_to:
+            used[rule.refers_to].add(rule.column)
+    return {table: sorted(columns) for table, columns in used.items()}
+
+
 def quality_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Iterable[Rule] = STAR_RULES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Sequence[Rule] = STAR_RULES
 ) -> DataFrame:
     """Test the star schema against not-null, unique, range, pattern and foreign key rules."""
-    report = check(open_layers(spark, data_dir).star(), rules)
-    return Lakehouse(spark, out_dir).publish("quality", "report", report)
+    layers, used = open_layers(spark, data_dir), _columns_used(rules)
+    tables = for_each_table(spark, "quality", used, lambda name: layers.gold_to_reread(name, used[name]))
+    return Lakehouse(spark, out_dir).publish("quality", "report", check(tables, rules))

@@ -29,7 +29,11 @@ def conform(raw: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
 
 
 def enforce_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the accepted and rejected rows of each source with typed columns; list the rejected."""
+    """Store the accepted and rejected rows of each source with typed columns; list the rejected.
+
+    The tables go to ``accepted/<source>`` and ``rejected/<source>``, and together hold the whole
+    input.
+    """
     extract, lake = Extract(spark, data_dir), Lakehouse(spark, out_dir)
 
     def split(name: str) -> DataFrame:

@@ -73,7 +73,11 @@ def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's new buyers through the later months in which they buy again."""
+    """Follow each month's new buyers through the later months in which they buy again.
+
+    There is one row per month of first purchase and later month with an order. ``retention`` is the
+    part of the cohort that ordered in that month.
+    """
     orders = derive(_buyer_orders(open_layers(spark, data_dir)), month=month_start("purchased_at"))
     # One row per buyer and month, so the window stays small even for the busiest buyer.
     active = derive(
@@ -99,7 +103,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve buyers that are linked through shared customer ids, by any chain, into one identity."""
+    """Resolve buyers that are linked through shared customer ids, by any chain, into one identity.
+
+    There is one row per buyer. ``identity_id`` is the smallest buyer id of the identity, so a buyer
+    without links keeps their own.
+    """
     accounts = drop_incomplete(
         project(open_layers(spark, data_dir).bronze("customers"), "customer_id", BUYER)
     )

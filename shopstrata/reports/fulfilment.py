@@ -14,7 +14,11 @@ from shopstrata.plans.marts import ORDER_STAGES, order_headers, with_attributes
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure delivery times and broken delivery promises by customer state and month."""
+    """Measure delivery times and broken delivery promises by customer state and month.
+
+    Only orders with a known, non-negative delivery time count. The median and the 90th percentile
+    are exact. ``late_share`` is the part delivered after the promised day.
+    """
     layers = open_layers(spark, data_dir)
     delivered = order_headers(layers).where("delivery_days IS NOT NULL")
     orders = derive(
@@ -31,7 +35,11 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of each month's orders reach each stage, and how long each step takes."""
+    """Show how many of each month's orders reach each stage, and how long each step takes.
+
+    A stage is reached if its time is set, whatever the status. The mean hours of a step leave out
+    orders whose times run backwards.
+    """
     purchased_at = ORDER_STAGES["purchased"]
     dated = open_layers(spark, data_dir).silver("orders").where(f"{purchased_at} IS NOT NULL")
     orders = keep_one(project(dated, "order_id", "customer_id", *ORDER_STAGES.values()), ["order_id"])

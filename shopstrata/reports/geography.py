@@ -9,10 +9,15 @@ from shopstrata.operators.proximity import nearest_and_within
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import ORDER_STAGES, sales_with
 from shopstrata.plans.places import median_points, with_distance
+from shopstrata.runtime import materialize
 
 
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare distance, freight and transit time on each lane from seller to customer state."""
+    """Compare distance, freight and transit time on each lane from seller to customer state.
+
+    Distance runs between the centres of the two zip prefixes, and ``located_count`` says for how
+    many sales both are known. Transit is the time from the carrier to the customer.
+    """
     layers, lane = open_layers(spark, data_dir), ["seller_state", "customer_state"]
     return summarize(
         with_distance(sales_with(layers, *lane, "seller_zip", "customer_zip"), layers),
@@ -26,9 +31,13 @@ def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_coverage(spark: SparkSession, data_dir: str, radius_km: int = 50) -> DataFrame:
-    """Find under-served areas: the nearest seller and the sellers nearby for each customer zip."""
+    """Find under-served areas: the nearest seller and the sellers nearby for each customer zip.
+
+    Customers and sellers stand at the centre of their prefix, and are left out if it has none. The
+    nearest seller is found however far away it is.
+    """
     layers = open_layers(spark, data_dir)
-    centres = median_points(layers)
+    centres = materialize(median_points(layers))
     demand = summarize(
         derive(layers.silver("customers"), zip_code="customer_zip_code_prefix"),
         ["zip_code"],

@@ -21,7 +21,11 @@ def _dated_payments(layers: Layers) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each month's split of payments by type, with the mean number of instalments."""
+    """Show each month's split of payments by type, with the mean number of instalments.
+
+    A payment counts in the month in which its order was placed, or under a null month if that is
+    unknown. ``paid_share`` is the type's part of what was paid in the month.
+    """
     payments = _dated_payments(open_layers(spark, data_dir))
     types = summarize(
         derive(payments, year="year(purchase_month)", month="month(purchase_month)"),

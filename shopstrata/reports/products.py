@@ -16,7 +16,10 @@ from shopstrata.runtime import materialize
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the products with the most revenue in each category and year."""
+    """List the products with the most revenue in each category and year.
+
+    ``position`` counts from 1, and of products with equal revenue the smaller id comes first.
+    """
     sales = sales_with(open_layers(spark, data_dir), "category")
     products = summarize(
         sales.where(all_present("year", "product_id")),
@@ -31,7 +34,11 @@ def top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFra
 
 
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class products by cumulative revenue: A makes the first 80 percent, and B the next 15."""
+    """Class products by cumulative revenue: A makes the first 80 percent, and B the next 15.
+
+    Products are ranked by revenue, then id. The class depends on the share held by the products
+    before one, so the product that crosses a limit still belongs to the better class.
+    """
     sales = open_layers(spark, data_dir).gold("fact_sales").where("product_id IS NOT NULL")
     products = summarize(sales, ["product_id"], revenue=exact_sum("price"))
     ranked = running_totals(products, [], ["-revenue", "product_id"], position="1", so_far="revenue")
@@ -47,7 +54,11 @@ def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
-    """Find products bought together in several orders, and their lift over chance."""
+    """Find products bought together in several orders, and their lift over chance.
+
+    A lift of 1 is what independent purchases would give. A product counts once per order, and
+    orders of every size take part.
+    """
     sales = open_layers(spark, data_dir).gold("fact_sales").where("product_id IS NOT NULL")
     members = materialize(project(sales, basket="order_id", item="product_id").distinct())
     baskets = members.select("basket").distinct().count()

@@ -10,7 +10,11 @@ from shopstrata.plans.marts import LOW_SCORE, order_headers, sales_with, scored_
 
 
 def review_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how review scores fall as deliveries miss their promised date."""
+    """Show how review scores fall as deliveries miss their promised date.
+
+    There is one row per band of days late and score, with the score's share of the band. Orders
+    without a delivery or a promised date fall in the band 'unknown'.
+    """
     layers = open_layers(spark, data_dir)
     bands = project(
         order_headers(layers),

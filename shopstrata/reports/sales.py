@@ -29,12 +29,20 @@ def sales_report(
     data_dir: str,
     by: Sequence[str] = ("year", "category", "customer_state", "seller_state"),
 ) -> DataFrame:
-    """Report items, orders, revenue and freight by any fact columns and dimension attributes."""
+    """Report items, orders, revenue and freight by any fact columns and dimension attributes.
+
+    ``by`` may name columns of the sales fact and the attributes listed in ``plans.marts``. Only the
+    dimensions that it needs are joined.
+    """
     return _sales_totals(sales_with(open_layers(spark, data_dir), *by), by)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track monthly items, orders and revenue, against the month before and the year before."""
+    """Track monthly items, orders and revenue, against the month before and the year before.
+
+    The ratios divide a month's revenue by that of the other month, and are null if that one sold
+    nothing. Undated sales form one row with a null year and month.
+    """
     sales = open_layers(spark, data_dir).gold("fact_sales")
     months = _sales_totals(sales, ["year", "month"]).drop("freight")
 
@@ -110,7 +118,11 @@ def _active_sellers(seller_days: DataFrame, days: int) -> DataFrame:
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a gapless daily series with 7-day and year-to-date revenue and 28-day active sellers."""
+    """Give a gapless daily series with 7-day and year-to-date revenue and 28-day active sellers.
+
+    There is one row for each day from the first sale to the last, with zeros where nothing sold.
+    Each trailing figure includes its own day.
+    """
     sales = open_layers(spark, data_dir).gold("fact_sales").where("order_date IS NOT NULL")
     seller_days = materialize(_seller_days(derive(sales, amount=to_cents("price"))))
     sold = summarize(seller_days, ["order_date"], orders="sum(orders)", amount="sum(amount)")

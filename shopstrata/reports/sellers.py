@@ -13,7 +13,11 @@ from shopstrata.plans.marts import order_scores
 
 
 def seller_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every seller, however large, a numbered statement of sales with running revenue."""
+    """Give every seller, however large, a numbered statement of sales with running revenue.
+
+    Entries follow the time of purchase, then the ids of order, line and customer. Undated sales are
+    left out.
+    """
     time = "order_purchase_timestamp"
     sales = open_layers(spark, data_dir).gold("fact_sales").where(all_present("seller_id", time))
     entries = project(sales, "seller_id", *SALES_KEY, time, amount=to_cents("price"))
@@ -32,7 +36,11 @@ def seller_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each seller on volume, late handovers to the carrier and the reviews of their orders."""
+    """Rate each seller on volume, late handovers to the carrier and the reviews of their orders.
+
+    A handover is late if the carrier got the order after the line's shipping limit; lines that lack
+    either time are not judged. An order's mean review counts once for each of its sellers.
+    """
     layers = open_layers(spark, data_dir)
     lines = lines_with_orders(layers.silver("order_items"), layers.silver("orders"))
     was_late = "order_delivered_carrier_date > shipping_limit_date"

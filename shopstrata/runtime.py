@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a join skip its sorts when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A micro-batch needs more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -94,23 +95,31 @@ def for_each_table(
 ) -> dict[str, Result]:
     """Build independent tables as concurrent Spark jobs, so small ones don't idle the cluster.
 
-    After a failure no further table is started. Those under way finish, and then a
-    ``TableJobError`` names the table that failed.
+    The first failure cancels the Spark jobs of the other tables, starts no further one, and is
+    raised as a ``TableJobError`` that names its table.
     """
-    failed = Event()
+    context, tag = spark.sparkContext, f"shopstrata-{uuid.uuid4().hex}"
+    failures: list[tuple[str, Exception]] = []
 
     def attempt(name: str) -> Result | None:
-        if failed.is_set():
+        if failures:
             return None
+        context.addJobTag(tag)
         try:
             return build(name)
         except Exception as error:
-            failed.set()
-            log.error("%s stopped at table %s", job, name)
-            raise TableJobError(f"{job} stopped at table {name}: {error}") from error
+            failures.append((name, error))
+            context.cancelJobsWithTag(tag)
+            return None
+        finally:
+            context.removeJobTag(tag)
 
     with ThreadPoolExecutor(at_once) as pool:
         started = {
             name: pool.submit(inheritable_thread_target(spark)(attempt), name) for name in names
         }
+    if failures:
+        name, error = failures[0]
+        log.error("%s stopped at table %s", job, name)
+        raise TableJobError(f"{job} stopped at table {name}: {error}") from error
     return {name: future.result() for name, future in started.items()}

@@ -20,7 +20,7 @@ class Extract:
         return self.spark.read.parquet(self._path(source_name))
 
     def declared(self, source_name: str) -> DataFrame:
-        """A source with just the columns of the manifest."""
+        """A source with just the columns of the manifest; one that its files lack reads as null."""
         reader = self.spark.read.schema(SOURCES[source_name].raw_schema)
         return reader.parquet(self._path(source_name))
 

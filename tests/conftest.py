@@ -14,10 +14,9 @@ from tests.support import run_sql, write_extract
 def spark():
     session = (
         session_builder("shopstrata-tests")
-        .master("local[*]")
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")

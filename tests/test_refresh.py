@@ -58,6 +58,13 @@ def test_the_report_counts_what_is_stored(spark, refreshed):
     assert_same_rows(report, stored_row_counts(spark, lake.root))
 
 
+def test_each_refresh_adds_its_dropped_rows_to_the_audit(refreshed, extract_dir, expected):
+    audit = refreshed[0].read("quality", "cleaning_audit")
+    assert audit.count() == 18
+    latest = audit.orderBy(audit.cleaned_at.desc()).limit(9).drop("cleaned_at")
+    assert_same_rows(latest, expected("silver_layer", extract_dir))
+
+
 @pytest.mark.parametrize("name", ["sales_report", "order_summary", "quality_report", "silver_quarantine"])
 def test_queries_read_a_lakehouse_as_well_as_an_extract(spark, refreshed, extract_dir, expected, name):
     assert_same_rows(all_queries()[name](spark, refreshed[0].root), expected(name, extract_dir))

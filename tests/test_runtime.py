@@ -1,6 +1,9 @@
+import time
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from shopstrata.runtime import Scratch, TableJobError, for_each_table, shared_folder
 
@@ -28,6 +31,17 @@ def test_scratch_removes_its_own_folder_only(spark):
         assert outer.path.startswith(shared_folder(spark)) and kept.count() == 3
 
 
+def test_a_retried_task_is_stored_and_counted_once(spark, lake):
+    def die_once_near_the_end(value):
+        if value % 5000 == 4990 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor was lost")
+        return value
+
+    rows = spark.range(10_000, numPartitions=2).select(F.udf(die_once_near_the_end, "long")("id").alias("id"))
+    table = lake.table("silver", "numbers")
+    assert table.overwrite(rows) == table.read().count() == table.read().distinct().count() == 10_000
+
+
 def test_no_table_is_started_after_a_failure(spark):
     started = []
 
@@ -39,3 +53,21 @@ def test_no_table_is_started_after_a_failure(spark):
     with pytest.raises(TableJobError, match="silver stopped at table second: no space left"):
         for_each_table(spark, "silver", ["first", "second", "third"], build, at_once=1)
     assert started == ["first", "second"]
+
+
+def test_a_failure_cancels_the_tables_under_way(spark):
+    a_minute = spark.range(600, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 100L)")
+    finished = []
+
+    def build(name):
+        if name == "slow":
+            a_minute.collect()
+            finished.append(name)
+            return
+        while not spark.sparkContext.statusTracker().getActiveJobsIds() and not finished:
+            time.sleep(0.05)
+        raise OSError("no space left")
+
+    with pytest.raises(TableJobError, match="table broken: no space left"):
+        for_each_table(spark, "gold", ["slow", "broken"], build)
+    assert not finished
