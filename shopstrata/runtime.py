@@ -71,17 +71,17 @@ class Scratch(TemporaryFolder):
         super().__init__(spark, shared_folder(spark))
         self._spark = spark
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once, and return a scan of the stored result."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Store rows that a returned DataFrame may still need, until the application ends."""
     scratch = Scratch(rows.sparkSession)
-    stored = scratch.keep(rows)
+    stored = scratch.keep(rows, compression)
     scratch.remove_at_exit()
     return stored
 

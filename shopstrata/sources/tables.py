@@ -63,7 +63,7 @@ class Table:
         return Version(**json.loads(self._versions.read_text(f"{number:06}.json")))
 
     def _publish(self, version: Version) -> None:
-        self._versions.publish_text(f"{version.number:06}.json", json.dumps(asdict(version)))
+        self._versions.publish(f"{version.number:06}.json", json.dumps(asdict(version)).encode())
 
     def exists(self) -> bool:
         """Whether any write has completed."""
