@@ -16,6 +16,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, so that code outside Spark finds the same place."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the location, or the named entry in it, exists."""
         return self._fs.exists(self._at(name))
