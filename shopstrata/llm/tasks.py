@@ -43,6 +43,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(lambda batches: function(batches), from_arrow_schema(schema))
 
 
+def map_rows(rows: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: pa.Schema) -> DataFrame:
+    """Like ``map_batches``, for a function that yields its results row by row."""
+    return map_batches(rows, lambda batches: as_batches(function(batches), schema), schema)
+
+
 def map_groups(
     rows: DataFrame, key: list[str], function: Callable[[pa.Table], pa.Table], schema: pa.Schema
 ) -> DataFrame:
