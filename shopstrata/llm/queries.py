@@ -12,10 +12,18 @@ from shopstrata.llm.line_dedup import drop_repeated_lines
 from shopstrata.llm.minmax_hashing import Similarity
 from shopstrata.llm.near_dedup import near_duplicates
 from shopstrata.llm.packing import pack_documents
+from shopstrata.llm.pii import find_personal_data
+from shopstrata.llm.pii_labelers import KINDS
 from shopstrata.llm.quality_rules import judge_quality
-from shopstrata.operators.frames import derive, project
+from shopstrata.llm.segmentation import encode_n_best
+from shopstrata.llm.substring_dedup import shortened_documents
+from shopstrata.llm.toxicity import score_toxicity, train_toxicity
+from shopstrata.llm.toxicity_model import ToxicityModel
+from shopstrata.operators.frames import derive, project, summarize
 
 END_OF_DOCUMENT = 2
+# A fixed quarter of the documents, whose labels are kept out of training to measure accuracy.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -55,3 +63,62 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     reasons = ("failed_rules", "stratum", "cutoffs")
     return judge_quality(docs, labels).select("doc_id", *counts, "base_failed", "kept", *reasons)
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of the base spans."""
+    docs = read_table(spark, corpus_dir, "documents")
+    spans = derive(find_personal_data(docs), span="struct(start, kind_order, concat_ws(':', kind, start, end) AS name)")
+    counts = {f"n_{kind.name}": f"count_if(kind = '{kind.name}')" for kind in KINDS if kind.base}
+    found = summarize(
+        spans,
+        ["doc_id"],
+        **counts,
+        base_spans="sort_array(collect_list(IF(base, span, NULL))).name",
+        spans="sort_array(collect_list(span)).name",
+    )
+    return project(
+        documents(docs).join(found, "doc_id", "left"),
+        "doc_id",
+        **{name: f"coalesce({name}, 0)" for name in counts},
+        base_sha256="sha2(concat_ws(',', base_spans), 256)",
+        spans="concat_ws(',', spans)",
+    )
+
+
+def _word_digests(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its number of words and a digest of them."""
+    joined = derive(single_spaced(texts), text="trim(text)")
+    n_words = "IF(text = '', 0L, octet_length(text) - octet_length(replace(text, ' ')) + 1)"
+    return derive(joined, n_words=n_words, sha256="sha2(text, 256)").drop("text")
+
+
+def repeated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of 50 that an earlier one has, and what is left."""
+    docs = read_table(spark, corpus_dir, "documents")
+    shortened = project(_word_digests(shortened_documents(docs)), "doc_id", "n_removed", remaining="sha256")
+    return project(
+        _word_digests(documents(docs)).join(shortened, "doc_id", "left"),
+        "doc_id",
+        "n_words",
+        n_removed="coalesce(n_removed, 0)",
+        kept_sha256="coalesce(remaining, sha256)",
+    )
+
+
+def best_segmentations(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's four best segmentations into pieces, and whether decoding restores its text."""
+    model_path = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
+    return encode_n_best(read_table(spark, corpus_dir, "documents"), model_path)
+
+
+def corpus_toxicity_model(spark: SparkSession, corpus_dir: str) -> ToxicityModel:
+    """The classifier learnt from a corpus's labels, apart from those that are held out."""
+    docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
+    return train_toxicity(docs, labels.where(f"NOT ({HELD_OUT})"))
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out of training."""
+    scored = score_toxicity(read_table(spark, corpus_dir, "documents"), corpus_toxicity_model(spark, corpus_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
