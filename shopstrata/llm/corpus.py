@@ -36,6 +36,17 @@ def documents(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return greatest.select("doc_id", "chosen.*")
 
 
+def join_findings(
+    texts: DataFrame, findings: DataFrame, how: str, on: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Join texts to at most one small row each.
+
+    Findings grow with the corpus, so they are never broadcast. Each partition's share is hashed,
+    and the texts stream past it without being sorted.
+    """
+    return texts.join(findings.hint("shuffle_hash"), list(on), how)
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label`` for each document that is marked either 0 or 1, but not both."""
     marks = project(labels, doc_id="bigint(doc_id)", label=f"int({quoted(column)})")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopstrata.llm.corpus import documents, trimmed
+from shopstrata.llm.corpus import documents, join_findings, trimmed
 from shopstrata.llm.suffix_array import suffix_array
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
@@ -84,7 +84,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, carry: Sequence[str
         suffixes = scratch.keep(suffix_array(_repeated_lines(docs, scratch), scratch))
         runs = materialize(_maximal_runs(_later_copies(suffixes, min_lines)))
 
-    rows = derive(docs.join(runs, "doc_id", "left"), lines=_LINES)
+    rows = derive(join_findings(docs, runs, "left"), lines=_LINES)
     rows = derive(rows, numbers="sequence(0, size(lines) - 1)")
     rows = derive(rows, filled=f"IF(runs IS NULL, NULL, filter(numbers, n -> {trimmed('lines[n]')} <> ''))")
     in_lines = "struct(filled[run.start] AS first_line, filled[run.stop - 1] AS last_line, run.source_id)"

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shopstrata.functions.sql import literal, number
-from shopstrata.llm.corpus import documents
+from shopstrata.llm.corpus import documents, join_findings
 from shopstrata.llm.label_model import estimate_reliabilities, fit_classifier
 from shopstrata.llm.pii_labelers import KINDS, LABELERS
 from shopstrata.operators.frames import derive, project, summarize
@@ -133,7 +133,7 @@ def redact(docs: DataFrame, spans: DataFrame, carry: Sequence[str] = ()) -> Data
         spans, ["doc_id"], steps=f"sort_array(collect_list(IF(start >= resume, {step}, NULL)))", tail="max(end)"
     )
     # Picking from an array of characters takes linear time, where each substring would scan the text.
-    rows = derive(documents(docs, carry).join(edits, "doc_id", "left"), chars="split(IF(tail > 0, text, NULL), '')")
+    rows = derive(join_findings(documents(docs, carry), edits, "left"), chars="split(IF(tail > 0, text, NULL), '')")
     between = "array_join(transform(sequence(step.resume, step.start - 1), i -> chars[int(i)]), '')"
     pieces = f"transform(steps, step -> IF(step.resume < step.start, {between}, '') || step.mark)"
     redacted = f"array_join({pieces} || slice(chars, int(tail) + 1, size(chars)), '')"

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.llm.automaton import SuffixAutomaton
-from shopstrata.llm.corpus import documents
+from shopstrata.llm.corpus import documents, join_findings
 from shopstrata.llm.tasks import Batches, as_tuples, map_batches, map_rows, slices
 from shopstrata.llm.words import gram_hashes, sliding, split_words, word_hashes
 from shopstrata.operators.frames import derive, project, summarize, summary_frame
@@ -78,7 +78,7 @@ def _routed(passages: DataFrame, window: int, gram: int, shard_words: int) -> Da
     shared = lookup(anchors, owners.where("shard.doc_id < last_id"), "anchor", "inner")
     route = "array(shard.doc_id, shard.section, bigint(shard <> home), first, first + n_windows)"
     routes = summarize(shared, ["doc_id", "origin"], routes=f"flatten(sort_array(collect_list({route})))")
-    return passages.join(routes, ["doc_id", "origin"])
+    return join_findings(passages, routes, "inner", ["doc_id", "origin"])
 
 
 def _cut_excerpts(window: int, batches: Batches) -> Iterator[tuple]:
@@ -193,7 +193,7 @@ def shortened_documents(
         undecided = _routed(first.where("text IS NOT NULL"), min_words, min_words, shard_words)
         copied = first.union(_matched(undecided, min_words, broadcast_bytes, scratch)).where("text IS NULL")
         spans = summarize(copied, ["doc_id"], spans="collect_list(array(origin, stop))")
-        losing = suspects.select("doc_id", "text").join(spans, "doc_id")
+        losing = join_findings(suspects.select("doc_id", "text"), spans, "inner")
         return materialize(map_rows(losing, _rewrite, _REWRITTEN))
 
 
