@@ -10,7 +10,7 @@ with the greatest text stays. Other columns are dropped, and an empty table give
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.llm.corpus import documents, read_table, trimmed
+from shopstrata.llm.corpus import documents, join_findings, read_table, trimmed
 from shopstrata.llm.line_dedup import drop_repeated_lines
 from shopstrata.llm.near_dedup import near_duplicates
 from shopstrata.llm.pii import find_personal_data, redact
@@ -40,7 +40,7 @@ def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
     copies = near_duplicates(docs).where("NOT kept")
-    return _as_documents(documents(docs, CARRIED).join(copies, "doc_id", "left_anti"))
+    return _as_documents(join_findings(documents(docs, CARRIED), copies, "left_anti"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
