@@ -1,6 +1,6 @@
 """Lenient parsing of source text: a value that cannot be read becomes null and never an error.
 
-Text of the usual shape goes straight to Spark's cast. Only the rest pays for a regular expression.
+Text of the usual shape goes straight to Spark's cast. Only the rest pays for being rewritten first.
 """
 
 _INTEGER = r"\A\s*([+-]?\d+)(?:\.\d*)?\s*\z"
@@ -8,6 +8,7 @@ _NUMBER = r"(?i)\A\s*[+-]?(?:(?:\d++\.?\d*+|\.\d+)(?:e[+-]?\d+)?|nan|inf|infinit
 _DATE = r"(?!0000)\d{4}(?:-\d\d?){0,2}"
 _CLOCK = r"[ T]\d\d?(?::\d\d?){0,2}(?:\.\d*)?"
 _ZONE = r"\s*+(?:Z|UTC|GMT)?(?:[+-]\d\d?(?::?\d\d)?)?"
+_USUAL_TIMESTAMP = r"\A[1-9]\d{3}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _TIMESTAMP = rf"(?s)\A(?:\s*+({_DATE})(?:({_CLOCK}){_ZONE})?\s*+|.*)\z"
 
 
@@ -34,7 +35,7 @@ def parse_timestamp(text: str) -> str:
     A 'T' may separate date and time, fields may be unpadded, trailing fields may be left out, and
     a zone offset is ignored.
     """
-    usual = f"octet_length({text}) = 19 AND instr({text}, '-') = 5 AND {text} >= '1'"
+    usual = f"{text} RLIKE r'{_USUAL_TIMESTAMP}'"
     tidied = f"nullif(regexp_replace({text}, r'{_TIMESTAMP}', '$1$2'), '')"
     return f"try_cast(IF({usual}, {text}, {tidied}) AS TIMESTAMP_NTZ)"
 

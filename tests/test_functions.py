@@ -1,4 +1,5 @@
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -21,6 +22,10 @@ TIMES = {
     "2018-01-07 14:03:09.25-03:00": datetime(2018, 1, 7, 14, 3, 9, 250000),
     "2018-01-07 14:03+02:00": datetime(2018, 1, 7, 14, 3),
     "2018": datetime(2018, 1, 1),
+    "2023-3-7 9:05-03:00": datetime(2023, 3, 7, 9, 5),
+    "2023-03-07T14:03-03": datetime(2023, 3, 7, 14, 3),
+    "2023-03-07T14+03:00": datetime(2023, 3, 7, 14),
+    "2023-3-7 14:3:9 PST": None, "2023-03-07 14:03:09 PST": None,
     "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
     "2018-02-30 00:00:00": None, "07/01/2018": None, "0000-01-01 00:00:00": None, "12345": None,
     "14:03:09": None, "2018-01-07 later": None, "now": None, "": None,
@@ -52,6 +57,19 @@ def test_text_is_read_leniently(spark, expression, cases, ansi):
         assert evaluate(spark, expression, cases) == cases
 
 
+def test_a_time_is_read_alike_however_it_is_spelt(spark):
+    draw, cases = random.Random(1), {}
+    for _ in range(5000):
+        moment = datetime(1990, 1, 1) + timedelta(seconds=draw.randrange(10**9))
+        fields = moment.timetuple()[: draw.randint(1, 6)]
+        separators = ["", "-", "-", draw.choice(" T"), ":", ":"]
+        spelt = "".join(f"{mark}{field:0{draw.randint(1, 2)}}" for mark, field in zip(separators, fields))
+        offset = draw.choice(["", "", "Z", "-03", "+0300", "+03:00", " -3:00"]) if len(fields) > 3 else ""
+        before, after = draw.choices(["", "", " ", "\t "], k=2)
+        cases[before + spelt + offset + after] = datetime(*fields, *(1, 1, 1)[len(fields) :])
+    assert evaluate(spark, parsing.parse_timestamp, cases) == cases
+
+
 def test_an_unknown_type_is_refused():
     with pytest.raises(ValueError, match="decimal"):
         parsing.parse("value", "decimal")
