@@ -77,12 +77,13 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the category names that cost products their category, as a to-do list for the lookup.
 
-    ``suggested_category`` is the translation of a name that differs only in case, accents or outer
-    spaces; null if there is none.
+    A product counts only if none of its rows gave it a category. ``suggested_category`` is the
+    translation of a name that differs only in case, accents or outer spaces; null if there is none.
     """
     layers, name = open_layers(spark, data_dir), "product_category_name"
+    uncategorised = layers.silver("products").where("category IS NULL")
     used = summarize(
-        layers.bronze("products").where(all_present("product_id", name)),
+        layers.bronze("products").where(all_present(name)).join(uncategorised, "product_id", "left_semi"),
         [name],
         product_count="count(DISTINCT product_id)",
     )
