@@ -1,18 +1,12 @@
-"""Learn from the wording of reviews: who is unhappy, and about what."""
+"""Learn from the wording of reviews who is unhappy."""
 
-from collections.abc import Sequence
-
-import numpy as np
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.sql import literal, number
 from shopstrata.functions.text import word_pairs, words
-from shopstrata.operators.frames import derive, measured, project, summarize
+from shopstrata.operators.frames import derive, measured, project
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import LOW_SCORE, scored_reviews
 from shopstrata.runtime import materialize
@@ -56,79 +50,3 @@ def review_sentiment_model(
     return model.transform(reviews.where("NOT for_training")).select(
         "review_id", "is_negative", vector_to_array("probability")[1].alias("negative_probability")
     )
-
-
-def _complaint_terms(reviews: DataFrame, complaint_share: float, size: int) -> list[str]:
-    """The commonest terms that are at least twice as likely in a complaint as in another review."""
-    mentions = project(reviews, "is_complaint", term="explode(terms)")
-    counts = summarize(
-        mentions, ["term"], complaints="count_if(is_complaint)", others="count_if(NOT is_complaint)"
-    )
-    share = number(complaint_share)
-    typical = counts.where(f"complaints > 1 AND complaints * (1 - {share}) >= 2 * others * {share}")
-    return [row.term for row in typical.orderBy(-typical.complaints, "term").limit(size).collect()]
-
-
-def find_themes(together: np.ndarray, count: int) -> list[list[int]]:
-    """Group terms into at most ``count`` themes, the rarest first, from their co-occurrence counts.
-
-    Each theme is anchored by the term that best predicts what earlier anchors leave unexplained
-    (greedy column selection; Farahat, Ghodsi and Kamel, ICDM 2011). The other terms join the anchor
-    that they mostly occur with, if there is one.
-    """
-    residual, anchors = together.astype(float), []
-    while len(anchors) < count and residual.diagonal().max() > 0.5:
-        left = residual.diagonal()
-        anchor = int(((residual**2).sum(axis=0) / np.where(left > 0.5, left, np.inf)).argmax())
-        residual = residual - np.outer(residual[anchor], residual[anchor]) / left[anchor]
-        anchors.append(anchor)
-
-    mentions = together.diagonal()
-    anchors.sort(key=lambda term: mentions[term])
-    cosine = together[anchors] / np.sqrt(np.outer(mentions[anchors], mentions))
-    nearest = np.where(cosine.max(axis=0) >= 0.5, cosine.argmax(axis=0), -1)
-    return [np.flatnonzero(nearest == theme).tolist() for theme in range(len(anchors))]
-
-
-def _cooccurrence(complaints: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How many complaints use each two terms. Every task adds into one matrix of fixed size."""
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used").transform(complaints)
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors.select("used")))
-    return matrix.computeGramianMatrix().toArray()
-
-
-def _label(terms: Sequence[str]) -> str:
-    """Name a theme by its commonest terms, leaving out a word that one of its pairs shows."""
-    in_pairs = {word for term in terms if " " in term for word in term.split()}
-    return ", ".join([term for term in terms if term not in in_pairs][:3])
-
-
-def review_topics(
-    spark: SparkSession, data_dir: str, topics: int = 15, vocabulary_size: int = 1000
-) -> DataFrame:
-    """Discover the recurring themes of complaints, and tag each complaint with its theme.
-
-    A complaint is a low-scored review with a message. Its words and word pairs count only if they
-    set complaints apart from other reviews, which removes filler in any language without a list of
-    stop words. Terms that occur together form a theme, and a complaint that touches several takes
-    the rarest, which says most about it. Topic 0, 'other', holds those that touch none.
-    """
-    commented = project(
-        scored_reviews(open_layers(spark, data_dir)).where("review_comment_message IS NOT NULL"),
-        "review_id",
-        "review_score",
-        is_complaint=LOW_SCORE,
-        words=words("review_comment_message", min_length=3),
-    )
-    reviews, found = measured(commented, complaint_share="coalesce(avg(int(is_complaint)), 0)")
-    reviews = derive(materialize(reviews), terms=TERMS)
-    vocabulary = _complaint_terms(reviews, found.get["complaint_share"], vocabulary_size)
-    complaints = reviews.where("is_complaint")
-    groups = find_themes(_cooccurrence(complaints, vocabulary), topics) if vocabulary else []
-    themes = [[vocabulary[term] for term in group] for group in groups]
-
-    touches = (f"arrays_overlap(terms, array({', '.join(map(literal, terms))}))" for terms in themes)
-    topic = f"int(array_position(array({', '.join([*touches, 'false'])}), true))"
-    labels = ", ".join(map(literal, ["other", *map(_label, themes)]))
-    tagged = project(complaints, "review_id", "review_score", topic=topic)
-    return derive(tagged, theme=f"array({labels})[topic]")

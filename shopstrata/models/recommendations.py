@@ -1,49 +1,38 @@
-"""Recommend products from what other buyers bought around the same time.
+"""Recommend products from what else their buyers have bought.
 
-The model is a graph of products. Two are linked when a buyer bought them within a few purchases
-of each other, and each product keeps its strongest links. A product's score for a buyer is the
-strength of its links from what they own, plus its popularity. The top of that ranking is found
-exactly, with work that is linear in the purchases: no buyer is ever compared with every product.
+The model is a set of association rules, counted exactly over all purchases of all buyers: one
+product leads to another as far as its buyers take the other more often than buyers in general. A
+product's score for a buyer is the strength of the rules from what they own, plus its popularity.
+The top of that ranking is found exactly, and no buyer is ever compared with every product.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.sql import all_present
-from shopstrata.operators.frames import derive, project, summarize, union_all
+from shopstrata.operators.cooccurrence import frequent_pairs
+from shopstrata.operators.frames import project, summarize, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.running import running_totals, top_per_group
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import sales_with
 from shopstrata.runtime import materialize
 
-# How many purchases apart two products may be, and still be linked.
-CONTEXT = 5
-LINKS_PER_PRODUCT = 10
-# Added to a product's number of buyers, so that a link seen once does not look certain.
+# Added to a product's number of buyers, so that a rule seen twice does not look certain.
 SHRINKAGE = 20
-POPULARITY_WEIGHT = 3
-# A longer history is dealt into several, so that no window grows with the busiest buyer.
-HISTORY_LENGTH = 1000
-
-
-def _links(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Each ``product`` with its most strongly linked ``other`` products."""
-    dealt = derive(history, part=f"pmod(xxhash64(product), ceil(owned / {HISTORY_LENGTH}))")
-    following = f"""collect_list(product) OVER (PARTITION BY buyer, part ORDER BY bought_at, product
-                                                ROWS BETWEEN 1 FOLLOWING AND {CONTEXT} FOLLOWING)"""
-    met = derive(dealt, following=following).selectExpr("*", "explode(following) AS next")
-    votes = met.selectExpr(
-        "stack(2, product, next, next, product) AS (product, other)",
-        f"1 / least(owned - 1, {2 * CONTEXT}) AS vote",
-    )
-    pairs = summarize(votes, ["product", "other"], votes="sum(CAST(vote AS DECIMAL(7, 6)))")
-    links = project(
-        lookup(pairs, products, "product", "inner"),
-        "product",
-        "other",
-        strength=_points(f"double(votes) / (buyers + {SHRINKAGE})"),
+
+
+def association_rules(pairs: DataFrame, n_buyers: int, min_buyers: int, min_strength: float) -> DataFrame:
+    """The rules from a ``product`` to an ``other`` that ``min_buyers`` share, with their ``strength``.
+
+    Strength is the share of the product's buyers who took the other, less that of all buyers.
+    """
+    both = frequent_pairs(project(pairs, basket="buyer", item="product"), min_buyers).selectExpr(
+        "pair_baskets",
+        """stack(2, item_a, a_baskets, item_b, b_baskets, item_b, b_baskets, item_a, a_baskets)
+           AS (product, buyers, other, other_buyers)""",
     )
-    return top_per_group(links, ["product"], "strength DESC, other", LINKS_PER_PRODUCT)
+    strength = f"(pair_baskets - buyers * (other_buyers / {n_buyers})) / (buyers + {SHRINKAGE})"
+    return project(both.where(f"{strength} >= {min_strength}"), "product", "other", strength=_points(strength))
 
 
 def _points(score: str) -> str:
@@ -66,24 +55,19 @@ def _popular_candidates(history: DataFrame, products: DataFrame, count: int) ->
     return project(lookup(places, products, "place", "inner"), "buyer", "product", strength="0L")
 
 
-def recommend(purchases: DataFrame, count: int) -> DataFrame:
+def recommend(purchases: DataFrame, count: int, min_buyers: int = 2, min_strength: float = 0.01) -> DataFrame:
     """The best ``count`` products that each ``buyer`` has not bought, by ``position``.
 
-    ``purchases`` has non-null ``buyer``, ``product`` and ``bought_at``, and may repeat.
+    ``purchases`` has non-null ``buyer`` and ``product``, and may repeat. The thresholds say what
+    counts as a rule (see ``association_rules``), and hold alike for histories of any length.
     """
-    pairs = materialize(summarize(purchases, ["buyer", "product"], bought_at="min(bought_at)"))
+    pairs = materialize(purchases.select("buyer", "product").distinct())
+    n_buyers = max(1, pairs.select("buyer").distinct().count())
     history = materialize(lookup(pairs, summarize(pairs, ["buyer"], owned="count(*)"), "buyer"))
-    ranked = running_totals(
-        summarize(pairs, ["product"], buyers="count(*)"),
-        [],
-        ["-buyers", "product"],
-        place="1",
-        reach="buyers",
-    )
-    popularity = _points(f"{POPULARITY_WEIGHT} * buyers / reach_total")
-    products = materialize(project(ranked, "product", "buyers", "place", popularity=popularity))
+    ranked = running_totals(summarize(pairs, ["product"], buyers="count(*)"), [], ["-buyers", "product"], place="1")
+    products = materialize(project(ranked, "product", "place", popularity=_points(f"buyers / {n_buyers}")))
 
-    linked = lookup(pairs, _links(history, products), "product", "inner")
+    linked = lookup(pairs, association_rules(pairs, n_buyers, min_buyers, min_strength), "product", "inner")
     evidence = union_all([
         project(linked, "buyer", "strength", product="other"),
         _popular_candidates(history, products, count),
@@ -98,13 +82,16 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01", count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: str = "2023-07-01",
+    count: int = 10,
+    min_buyers: int = 2,
+    min_strength: float = 0.01,
 ) -> DataFrame:
     """Recommend to each buyer products that are new to them, from the sales before ``cutoff``."""
     sales = sales_with(open_layers(spark, data_dir), "customer_unique_id").where(
         f"{all_present('customer_unique_id', 'product_id')} AND order_date < DATE '{cutoff}'"
     )
-    purchases = project(
-        sales, buyer="customer_unique_id", product="product_id", bought_at="order_purchase_timestamp"
-    )
-    return recommend(purchases, count).toDF("customer_unique_id", "position", "product_id")
+    purchases = project(sales, buyer="customer_unique_id", product="product_id")
+    return recommend(purchases, count, min_buyers, min_strength).toDF("customer_unique_id", "position", "product_id")

@@ -1,5 +1,6 @@
 """Models are held to their accuracy on later data, and must not learn from that data."""
 
+import random
 from collections import Counter
 from datetime import date, datetime
 
@@ -9,11 +10,12 @@ import pytest
 
 from shopstrata.models.categories import category_model
 from shopstrata.models.clusters import customer_segments, depot_placement
-from shopstrata.models.comments import review_sentiment_model, review_topics
+from shopstrata.models.comments import review_sentiment_model
 from shopstrata.models.delivery import delivery_time_model, late_delivery_model
 from shopstrata.models.demand import demand_forecast, forecast_weeks
 from shopstrata.models.freight import fit_tariff
 from shopstrata.models.recommendations import product_recommendations, recommend
+from shopstrata.models.topics import review_topics
 from tests.support import as_rows, read_extract, sorted_rows, write_extract
 
 CUTOFF = datetime(2023, 7, 1)
@@ -120,7 +122,7 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     reviews = [review(n, 1, f"na minha opinião {themes[n % 3]}") for n in range(60)]
     reviews += [review(100 + n, 5, "na minha opinião ótimo") for n in range(60)]
     reviews += [review(200, 2, "?!")]
-    result = frame(review_topics(spark, write_extract(tmp_path, raw_order_reviews=reviews), topics=3))
+    result = frame(review_topics(spark, write_extract(tmp_path, raw_order_reviews=reviews)))
 
     sizes = Counter(result.theme)
     planted = {"entrega atrasou": 20, "veio quebrado": 20, "cobranca errada": 20, "other": 1}
@@ -128,6 +130,24 @@ def test_topics_recover_planted_themes(spark, tmp_path):
     assert {words: size for words in planted for theme, size in sizes.items() if words in theme} == planted
 
 
+def test_several_wordings_make_one_theme_however_many_terms_there_are(spark, tmp_path):
+    # Made-up words: each of three themes has four common wordings and 500 that occur only once.
+    draw, letters = random.Random(1), str.maketrans("0123456789", "abcdefghij")
+
+    def complaint(n):
+        wordings = [f"common{n % 3}x{wording}" for wording in draw.sample(range(4), 2)] + [f"rare{n}"]
+        return ". ".join(f"para mim {wording}" for wording in wordings).translate(letters)
+
+    reviews = [review(n, 1, complaint(n)) for n in range(1500)]
+    reviews += [review(2000 + n, 1, f"rare{n}".translate(letters)) for n in range(1470, 1500)]
+    reviews += [review(5000 + n, 5, "para mim ótimo") for n in range(500)]
+    result = frame(review_topics(spark, write_extract(tmp_path, raw_order_reviews=reviews)))
+    topics = dict(zip(result.review_id, result.topic))
+    planted = [n % 3 for n in [*range(1500), *range(1470, 1500)]]
+    found = {(theme, topics[row[0]]) for theme, row in zip(planted, reviews)}
+    assert sorted(topic for _, topic in found) == [1, 2, 3]
+
+
 def test_topics_tag_every_complaint_once(spark, hostile_dir, expected):
     reviews = expected("fact_reviews", hostile_dir).to_pandas().dropna(subset="review_comment_message")
     result = frame(review_topics(spark, hostile_dir))
@@ -243,6 +263,16 @@ def test_a_buyer_who_owns_nearly_everything_gets_the_rest(spark):
     assert sorted_rows(offers) == [("hoarder", 1, "x1"), ("hoarder", 2, "x2")]
 
 
+@pytest.mark.parametrize("other_purchases", [1, 2500])
+def test_a_long_history_counts_like_any_other(spark, other_purchases):
+    # Only two buyers took "a" and "z" together, and one of them bought much else in between.
+    bought = [("large", f"m{n}") for n in range(other_purchases)] + [("asker", "a")]
+    bought += [(buyer, product) for buyer in ("large", "small") for product in "az"]
+    bought += [(f"b{n}", f"popular{n % 50}") for n in range(200)]
+    offers = recommend(spark.createDataFrame(bought, "buyer string, product string"), 1)
+    assert as_rows(offers.where("buyer = 'asker'")) == [("asker", 1, "z")]
+
+
 def test_segments_are_compact(spark, data_root):
     result = frame(customer_segments(spark, str(data_root / "sf0.01")))
     points = np.log1p(result[["recency_days", "frequency", "monetary"]])
