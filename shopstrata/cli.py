@@ -8,13 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shopstrata.plans.bronze import land_drops
-from shopstrata.plans.incremental import take_in_changes
+from shopstrata.plans.bronze import drops_table
+from shopstrata.plans.erasure import erase
+from shopstrata.plans.gold import export_gold
+from shopstrata.plans.incremental import refresh_incrementally
+from shopstrata.plans.keys import assign_keys
 from shopstrata.plans.refresh import refresh, stored_row_counts
 from shopstrata.queries import all_queries
 from shopstrata.runtime import session_builder
 from shopstrata.sources.lakehouse import Lakehouse
-from shopstrata.sources.manifest import FEED_SCHEMAS
+from shopstrata.sources.manifest import DROP_SOURCES, FEED_SCHEMAS
 from shopstrata.streaming import dashboards, layers, monitoring
 from shopstrata.streaming.feeds import Pace
 
@@ -42,7 +45,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    refresh(spark, args.source_dir, args.lakehouse, dict(args.file)).show(100, truncate=False)
+    refresh(spark, args.source_dir, args.lakehouse, dict(args.file), args.single_line).show(100, truncate=False)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,7 +61,30 @@ def _locations(spark: SparkSession, args: argparse.Namespace) -> None:
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lakehouse(spark, args.lakehouse)
     updates = spark.read.schema(FEED_SCHEMAS["order_updates"]).parquet(args.order_updates)
-    take_in_changes(lake, updates, land_drops(lake, args.item_files, "order_items"))
+    inboxes = {"order_items": args.item_files, "order_reviews": args.review_files}
+    report = refresh_incrementally(lake, updates, {name: inbox for name, inbox in inboxes.items() if inbox})
+    if args.report:
+        report.show(100, truncate=False)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_gold(Lakehouse(spark, args.lakehouse), args.export_dir)
+
+
+def _keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    assign_keys(Lakehouse(spark, args.lakehouse))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    _, superseded = erase(Lakehouse(spark, args.lakehouse), spark.read.parquet(args.requests))
+    print(*superseded, sep="\n")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for source in DROP_SOURCES:
+        table = drops_table(Lakehouse(spark, args.lakehouse), source.name)
+        table.compact(args.target_mib << 20)
+        print(*table.purge(), sep="\n")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     add("source_dir")
     add("lakehouse")
     add("--file", help="the file of a source, if it is not <source>.csv", **settings)
+    add("--single-line", action="append", default=[], metavar="SOURCE", help="it has one record per line")
 
     command("status", _status, "count the rows of the stored tables").add_argument("lakehouse")
 
@@ -101,10 +128,26 @@ def _parser() -> argparse.ArgumentParser:
     add("table")
     add("--expired", type=int, metavar="N", help="those that the last N versions no longer use")
 
-    add = command("update", _update, "merge changes into silver and the sales fact").add_argument
+    add = command("update", _update, "take changes into all three layers").add_argument
     add("lakehouse")
     add("order_updates", help="Parquet rows of the order change feed")
     add("item_files", help="a folder of CSV files of order lines")
+    add("review_files", nargs="?", help="a folder of CSV files of reviews")
+    add("--report", action="store_true", help="compare each table with its earlier state")
+
+    add = command("export", _export, "publish the gold tables as plain Parquet datasets").add_argument
+    add("lakehouse")
+    add("export_dir")
+
+    command("keys", _keys, "publish the star schema with stable integer keys").add_argument("lakehouse")
+
+    add = command("erase", _erase, "erase buyers, and print the old files that must go too").add_argument
+    add("lakehouse")
+    add("requests", help="Parquet rows with a customer_unique_id")
+
+    add = command("compact", _compact, "merge small bronze files, and print those that can go").add_argument
+    add("lakehouse")
+    add("--target-mib", type=int, default=128, help="the file size to aim for")
 
     add = command("stream", _stream, "run a streaming job").add_argument
     add("job", choices=STREAMS)

@@ -29,9 +29,22 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._at(""))
 
-    def size(self) -> int:
-        """The number of bytes stored at or below the location."""
-        return self._fs.getContentSummary(self._at("")).getLength()
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of every file below the location, by its relative path."""
+        if not self.exists():
+            return {}
+        root, sizes = self._fs.makeQualified(self._at("")).toUri(), {}
+        found = self._fs.listFiles(self._at(""), True)
+        while found.hasNext():
+            status = found.next()
+            sizes[root.relativize(status.getPath().toUri()).getPath()] = status.getLen()
+        return sizes
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -43,21 +56,32 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Add a small file that readers see whole or not at all. The name must be unused."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a unique name, removed again at the end of a ``with`` block."""
+class OwnFolder(Folder):
+    """A new folder with a unique name. Nothing else can be removed by this library."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        """Remove the folder, or the named entry in it."""
+        self._fs.delete(self._at(name), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed again at the end of a ``with`` block."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, "scratch-")
 
     def remove_at_exit(self) -> None:
         """Keep what has been written until the Spark application ends."""
@@ -67,4 +91,4 @@ class TemporaryFolder(Folder):
         return self
 
     def __exit__(self, *exception) -> None:
-        self._fs.delete(self._at(""), True)
+        self.remove()

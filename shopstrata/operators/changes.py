@@ -2,47 +2,66 @@
 
 A change set has the table's columns and ``_sign``: 1 for a row that enters the table, and -1 for a
 stored row that leaves it. A replacement is one of each. The same change set can update the table
-and any totals kept over it.
+and any totals kept over it. If the stored rows name their ``_folder``, so do those that leave.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopstrata.operators.bloom import likely_matches
+from shopstrata.functions.sql import column_list
 from shopstrata.operators.dedup import Survivor, smallest_row, unpack
 from shopstrata.operators.frames import derive, project, summarize, union_all
 
 
+_BOOKKEEPING = ("_sign", "_folder")
+
+
+def table_rows(changes: DataFrame) -> DataFrame:
+    """Just the table's own columns."""
+    return changes.drop(*_BOOKKEEPING)
+
+
+def _whereabouts(stored: DataFrame) -> dict[str, str]:
+    return {"_folder": "max(_folder)"} if "_folder" in stored.columns else {}
+
+
 def upsert_changes(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], survivor: Survivor = smallest_row
 ) -> DataFrame:
-    """What changes if each key keeps the survivor among its stored and incoming rows.
+    """What changes if each key keeps the survivor among its one stored row and its incoming rows.
 
-    Incoming rows may repeat. One that loses or is already stored changes nothing, so taking in
-    the same rows twice, or in another order, has the same result. The stored table is scanned, but
-    hardly more than its contested rows are shuffled.
+    Incoming rows may repeat, and are read twice. One that loses or is already stored changes
+    nothing, so taking in the same rows twice, or in another order, has the same result.
     """
-    contested = likely_matches(stored, incoming, key)
-    entrants = union_all([derive(contested, _stored="true"), incoming])
-    columns = [column for column in entrants.columns if column != "_stored"]
-    winner = survivor([column for column in columns if column not in key])
+    contested = stored.join(project(incoming, *key).distinct(), list(key), "left_semi")
+    entrants = union_all([project(contested, *stored.columns, _sign="-1"), incoming])
+    columns = table_rows(entrants).columns
+    payload = [column for column in columns if column not in key]
+    outcomes = summarize(
+        entrants,
+        key,
+        _after=survivor(payload),
+        _before=f"max(IF(_sign < 0, struct({column_list(payload)}), NULL))",
+        **_whereabouts(stored),
+    )
     return (
-        summarize(entrants, key, _after=winner, _before=f"{winner} FILTER (WHERE _stored)")
+        derive(outcomes, _after=f"struct({', '.join(unpack(payload, (), '_after'))})")
         .where("_after IS DISTINCT FROM _before")
         .selectExpr("*", "stack(2, 1, _after, -1, _before) AS (_sign, _row)")
         .where("_row IS NOT NULL")
-        .selectExpr(*unpack(columns, key, "_row"), "_sign")
+        .selectExpr(*unpack(columns, key, "_row"), "_sign", *_whereabouts(stored))
     )
 
 
 def difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """The changes that turn one set of distinct rows into another."""
-    signed = union_all([derive(before, _sign="-1"), derive(after, _sign="1")])
-    return summarize(signed, before.columns, _sign="int(sum(_sign))").where("_sign <> 0")
+    signed = union_all([derive(before, _sign="-1"), derive(table_rows(after), _sign="1")])
+    netted = summarize(signed, table_rows(before).columns, _sign="int(sum(_sign))", **_whereabouts(before))
+    return netted.where("_sign <> 0")
 
 
 def with_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows after a change set has been applied to them."""
     staying = rows.join(project(changes.where("_sign < 0"), *key), list(key), "left_anti")
-    return union_all([changes.where("_sign > 0").drop("_sign"), staying])
+    return union_all([table_rows(changes.where("_sign > 0")), staying])

@@ -15,21 +15,25 @@ from shopstrata.operators.frames import summarize
 Survivor = Callable[[Sequence[str]], str]
 
 
+def _ascending(columns: Sequence[str]) -> list[str]:
+    return [f"{quoted(column)} IS NULL AS _null_{n}, {quoted(column)}" for n, column in enumerate(columns)]
+
+
 def smallest_row(columns: Sequence[str]) -> str:
     """The row that sorts first by the columns in their order, ascending with nulls last."""
-    fields = ", ".join(
-        f"{quoted(column)} IS NULL AS _null_{position}, {quoted(column)}"
-        for position, column in enumerate(columns)
-    )
-    return f"min(struct({fields}))"
+    return f"min(struct({', '.join(_ascending(columns))}))"
+
 
+def latest_row(time: str, number: str | None = None) -> Survivor:
+    """The row with the latest zoneless ``time``, then the greatest ``number``, then the smallest.
 
-def latest_row(*stamps: str) -> Survivor:
-    """The row with the greatest stamps. A row whose stamps are null loses to any other."""
+    A row without these stamps loses to any that has them.
+    """
+    newest_first = {time: f"TIMESTAMP_NTZ '1970-01-01' - {time}", number: f"~{number}"}
 
     def aggregate(columns: Sequence[str]) -> str:
-        others = [column for column in columns if column not in stamps]
-        return f"max(struct({column_list([*stamps, *others])}))"
+        ages = [f"{c} IS NULL AS _no_{c}, {age} AS _age_{c}" for c, age in newest_first.items() if c in columns]
+        return f"min(struct({', '.join([*ages, *_ascending(columns)])}))"
 
     return aggregate
 

@@ -4,14 +4,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopstrata.functions.money import money_total
+from shopstrata.operators.changes import difference
 from shopstrata.operators.dedup import keep_one
-from shopstrata.operators.frames import project, summarize, union_all
+from shopstrata.operators.frames import measured, project, summarize, union_all
 from shopstrata.operators.history import load_calendar, load_differences, validity_periods
 from shopstrata.operators.joins import lookup_as_of
 from shopstrata.plans.layers import DerivedLayers
 from shopstrata.plans.silver import translate_categories, valid_rows
+from shopstrata.runtime import Scratch
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import CATEGORY_NAMES, PRODUCTS
@@ -20,16 +23,33 @@ from shopstrata.sources.tables import Table
 AUDIT_MOMENTS = ("2021-12-31", "2022-07-01", "2023-03-15", "2030-01-01")
 
 
+def _require_stored(table: Table, loads: DataFrame) -> None:
+    """Fail unless the table's history holds each of these loads with exactly these rows."""
+    moments = [loaded_at for (loaded_at,) in loads.select("loaded_at").distinct().collect()]
+    if not moments:
+        return
+    stored = union_all(table.read(as_of=at).where(f"loaded_at = TIMESTAMP_NTZ '{at}'") for at in moments)
+    if differing := sorted(difference(stored, loads).select("loaded_at").distinct().collect()):
+        names = ", ".join(str(loaded_at) for (loaded_at,) in differing)
+        raise ValueError(f"the loads of {names} would rewrite the history of {table.path}")
+
+
 def store_loads(table: Table, loads: DataFrame) -> None:
     """Replace the table with each load in turn, oldest first, as a version dated by the load.
 
-    Only loads later than the table's current version are taken, so a rerun adds just the new ones
-    and history is never rewritten.
+    A rerun adds just the new loads. History is never rewritten, so a load that is back-filled, or
+    that differs from its stored version, is refused before anything is written.
     """
     table.create(loads.schema)
-    pending = loads.where(f"loaded_at > TIMESTAMP_NTZ '{table.version().valid_from}'")
-    for (loaded_at,) in sorted(pending.select("loaded_at").distinct().collect()):
-        table.overwrite(loads.where(f"loaded_at = TIMESTAMP_NTZ '{loaded_at}'"), valid_from=loaded_at)
+    is_new = f"loaded_at > TIMESTAMP_NTZ '{table.version().valid_from}'"
+    _require_stored(table, loads.where(f"NOT {is_new}"))
+    with Scratch(table.spark) as scratch:
+        # Sorted by load, each version's job can skip the files and row groups of all others.
+        in_order = loads.where(is_new).orderBy("loaded_at", F.xxhash64(*loads.columns))
+        pending, found = measured(in_order, moments="collect_set(string(loaded_at))")
+        pending = scratch.keep(pending)
+        for loaded_at in sorted(map(datetime.fromisoformat, found.get["moments"])):
+            table.overwrite(pending.where(f"loaded_at = TIMESTAMP_NTZ '{loaded_at}'"), valid_from=loaded_at)
 
 
 def snapshot_as_of(

@@ -5,18 +5,20 @@ at another grain, so reduce each fact to one row per order before joining two of
 """
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.dates import calendar_parts
+from shopstrata.functions.sql import literal
 from shopstrata.operators.dedup import keep_one
 from shopstrata.operators.frames import project, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.profile import column_counts
 from shopstrata.plans.silver import build_silver
 from shopstrata.runtime import for_each_table
+from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import (
@@ -106,11 +108,13 @@ class Model(NamedTuple):
         derive: The function that computes it.
         inputs: The silver tables that the function is given.
         dated_by: The column by whose month it is stored, so that readers and merges can skip months.
+        bucketed_by: Otherwise, the key column by whose hash it is stored if it takes in changes.
     """
 
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     dated_by: str | None = None
+    bucketed_by: str | None = None
 
     def rows(self, silver: Callable[[str], DataFrame]) -> DataFrame:
         """The table's rows, from silver tables looked up by name."""
@@ -122,15 +126,17 @@ MODELS = {
     "dim_customers": Model(customer_dimension, ("customers", "geolocation")),
     "dim_sellers": Model(seller_dimension, ("sellers", "geolocation")),
     "fact_sales": Model(sales_fact, ("order_items", "orders"), dated_by="order_date"),
-    "fact_reviews": Model(review_fact, ("order_reviews",)),
+    "fact_reviews": Model(review_fact, ("order_reviews",), bucketed_by="review_id"),
     "fact_payments": Model(payment_fact, ("order_payments",)),
 }
 
 
 def gold_table(lake: Lakehouse, name: str) -> Table:
     """A gold table, to be written in the layout of its model."""
-    dated_by = MODELS[name].dated_by
-    return lake.monthly("gold", name, dated_by) if dated_by else lake.table("gold", name)
+    model = MODELS[name]
+    if model.dated_by:
+        return lake.monthly("gold", name, model.dated_by, has_calendar=True)
+    return lake.bucketed("gold", name, model.bucketed_by) if model.bucketed_by else lake.table("gold", name)
 
 
 def build_gold(lake: Lakehouse, names: Iterable[str] = MODELS) -> dict[str, int]:
@@ -145,22 +151,37 @@ def build_gold(lake: Lakehouse, names: Iterable[str] = MODELS) -> dict[str, int]
     return for_each_table(lake.spark, "gold", names, store)
 
 
-def _from_extract(spark: SparkSession, data_dir: str, out_dir: str | None, *names: str) -> Lakehouse:
-    """Store some gold tables, and before them the silver tables that they need."""
-    lake = Lakehouse(spark, out_dir)
+def export_gold(lake: Lakehouse, export_dir: str) -> None:
+    """Publish each stored gold table as ``<export_dir>/<table>``, for any tool that reads Parquet."""
+    for_each_table(lake.spark, "export", MODELS, lambda name: export(lake.read("gold", name), export_dir, name))
+
+
+def describe_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The type, rows and nulls of each column, as a reader sees them who knows only the paths."""
+
+    def describe(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{export_dir}/{name}")
+        types = f"array({', '.join(literal(data_type) for _, data_type in rows.dtypes)})[position - 1] AS data_type"
+        return column_counts(rows, name).selectExpr("table_name", "column_name", types, "row_count", "null_count")
+
+    return union_all(map(describe, MODELS))
+
+
+def store_gold(lake: Lakehouse, extract: Extract, names: Collection[str] = MODELS) -> Lakehouse:
+    """Store some gold tables from an extract, and before them the silver tables that they need."""
     inputs = dict.fromkeys(table for name in names for table in MODELS[name].inputs)
-    build_silver(lake, Extract(spark, data_dir).delivered, inputs)
+    build_silver(lake, extract.delivered, inputs)
     build_gold(lake, names)
     return lake
 
 
 def _one_table(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    return _from_extract(spark, data_dir, out_dir, name).read("gold", name)
+    return store_gold(Lakehouse(spark, out_dir), Extract(spark, data_dir), [name]).read("gold", name)
 
 
 def gold_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the whole star schema, and report the rows and nulls of each stored column."""
-    lake = _from_extract(spark, data_dir, out_dir, *MODELS)
+    lake = store_gold(Lakehouse(spark, out_dir), Extract(spark, data_dir))
     counts = union_all(column_counts(lake.read("gold", name), name) for name in MODELS)
     return counts.drop("position")
 

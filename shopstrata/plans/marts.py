@@ -9,6 +9,7 @@ from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
 from shopstrata.plans.gold import SALES_KEY, located
 from shopstrata.plans.layers import Layers, open_layers
+from shopstrata.sources.exports import export
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import PRODUCT_MEASURES
 
@@ -146,8 +147,8 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every sale with its product, customer and seller attributes, by year and month.
 
-    The export has exactly the rows of the sales fact and goes to ``exports/sales_wide``. Undated
-    sales get a folder of their own.
+    The export has exactly the rows of the sales fact and replaces the plain Parquet dataset
+    ``exports/sales_wide``. Undated sales get a folder of their own.
     """
     attributes = ("category", *CUSTOMER_ATTRIBUTES, *SELLER_ATTRIBUTES)
     flat = project(
@@ -163,9 +164,7 @@ def sales_wide(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         "freight_value",
         *attributes,
     )
-    export = Lakehouse(spark, out_dir).monthly("exports", "sales_wide", "order_date")
-    export.overwrite(flat)
-    return export.read()
+    return export(flat, f"{Lakehouse(spark, out_dir).root}/exports", "sales_wide", ["year", "month"])
 
 
 def dim_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

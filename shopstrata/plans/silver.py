@@ -2,7 +2,7 @@
 
 Rows are typed first, then checked, then deduplicated, so an invalid row never displaces a valid
 one. Of the rows that share a key, the smallest survives whole. Each table takes one scan and one
-shuffle, row counts included.
+shuffle, row counts included, and one more shuffle if it is stored in buckets.
 """
 
 import logging
@@ -21,6 +21,7 @@ from shopstrata.runtime import for_each_table
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import CATEGORY_NAMES, PRODUCT_MEASURES, PRODUCTS, SOURCES, Source
+from shopstrata.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -41,15 +42,15 @@ class Audit(NamedTuple):
         return self.rows_before_dedup - self.rows_written
 
 
-def require_columns(raw: DataFrame, source: Source) -> None:
-    """Fail unless the rows have every column that the manifest declares."""
-    if missing := [column for column in source.columns if column not in raw.columns]:
-        raise ValueError(f"{source.name} lacks the declared columns {', '.join(missing)}")
+def silver_table(lake: Lakehouse, name: str) -> Table:
+    """A silver table. One that takes in changes is laid out by the hash of its key."""
+    column = SOURCES[name].bucketed_by
+    return lake.bucketed("silver", name, column) if column else lake.table("silver", name)
 
 
 def typed(raw: DataFrame, source: Source) -> DataFrame:
     """Parse the typed columns and normalise the city. Undeclared columns pass through."""
-    require_columns(raw, source)
+    source.require_columns(raw.columns)
     converted = {column: parse(column, kind) for column, kind in source.typed_columns.items()}
     if source.city:
         converted[source.city] = normalize_text(source.city)
@@ -117,7 +118,7 @@ def store_silver(lake: Lakehouse, bronze: Bronze, name: str) -> Audit:
         rows_before_dedup="coalesce(sum(_valid), 0)",
     )
     kept = project(survivors.where(all_present(*key)), *columns)
-    audit = Audit(rows_written=lake.table("silver", name).overwrite(kept), **counts.get)
+    audit = Audit(rows_written=silver_table(lake, name).overwrite(kept), **counts.get)
     log.info("silver %s: %d read, %d valid, %d written, %d dropped", name, *audit, audit.rows_dropped)
     return audit
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.functions.parsing import parse
 from shopstrata.functions.sql import literal, names_where
 from shopstrata.operators.frames import derive, project, union_all
-from shopstrata.plans.silver import require_columns, typed
+from shopstrata.plans.silver import typed
 from shopstrata.runtime import for_each_table
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
@@ -18,7 +18,7 @@ def conform(raw: DataFrame, source: Source) -> tuple[DataFrame, DataFrame]:
     A row is rejected if parsing would silently turn one of its values into null; its
     ``failed_columns`` names them.
     """
-    require_columns(raw, source)
+    source.require_columns(raw.columns)
     failures = {
         column: f"{column} IS NOT NULL AND {parse(column, kind)} IS NULL"
         for column, kind in source.typed_columns.items()

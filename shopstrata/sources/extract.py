@@ -11,19 +11,21 @@ class Extract:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-
-    def _path(self, source_name: str) -> str:
-        return f"{self.data_dir}/raw_{SOURCES[source_name].name}.parquet"
+        self._opened: dict[str, DataFrame] = {}
 
     def delivered(self, source_name: str) -> DataFrame:
         """A source with whatever columns its files have."""
-        return self.spark.read.parquet(self._path(source_name))
+        if source_name not in self._opened:
+            path = f"{self.data_dir}/raw_{SOURCES[source_name].name}.parquet"
+            self._opened[source_name] = self.spark.read.parquet(path)
+        return self._opened[source_name]
 
     def declared(self, source_name: str) -> DataFrame:
-        """A source with just the columns of the manifest; one that its files lack reads as null."""
-        reader = self.spark.read.schema(SOURCES[source_name].raw_schema)
-        return reader.parquet(self._path(source_name))
+        """A source with just the columns of the manifest. Fails if its files lack one."""
+        source, rows = SOURCES[source_name], self.delivered(source_name)
+        source.require_columns(rows.columns)
+        return rows.selectExpr(*(f"string({column}) AS {column}" for column in source.columns))
 
     def feed(self, name: str) -> DataFrame:
-        """One of ``order_updates``, ``product_loads`` and ``csv_drops``."""
+        """One of the tables in ``FEED_SCHEMAS``."""
         return self.spark.read.schema(FEED_SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.runtime import output_folder
-from shopstrata.sources.tables import MonthlyTable, Table
+from shopstrata.sources.tables import BucketedTable, MonthlyTable, Table
+
+# The session setting for the number of hash buckets of tables that take in changes, and its default.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shopstrata.buckets", 8
 
 
 class Lakehouse:
@@ -17,9 +20,14 @@ class Lakehouse:
         """A table of a layer such as 'bronze', 'silver' or 'gold'."""
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
-    def monthly(self, layer: str, name: str, dated_by: str) -> MonthlyTable:
+    def monthly(self, layer: str, name: str, dated_by: str, has_calendar: bool = False) -> MonthlyTable:
         """The same table, to be written by the month of a column."""
-        return MonthlyTable(self.spark, f"{self.root}/{layer}/{name}", dated_by)
+        return MonthlyTable(self.spark, f"{self.root}/{layer}/{name}", dated_by, has_calendar)
+
+    def bucketed(self, layer: str, name: str, column: str) -> BucketedTable:
+        """The same table, to be written by the hash of a key column."""
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return BucketedTable(self.spark, f"{self.root}/{layer}/{name}", column, buckets)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The current rows of a table."""

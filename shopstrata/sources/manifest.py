@@ -1,5 +1,6 @@
 """The nine sources of the marketplace extract, with their types, keys and validity rules."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 TEXT, INT, DOUBLE, TIME = "string", "int", "double", "timestamp_ntz"
@@ -15,7 +16,7 @@ class Source:
         key: What makes a silver row unique. Empty means the whole row.
         check: A condition on the typed row. A row is dropped unless it is true.
         city: The column whose spelling is normalised.
-        dated_by: The time by whose month the table is laid out once changes are merged into it.
+        bucketed_by: For a table that takes in changes, the key column by whose hash it is laid out.
         free_text: Whether quoted values are expected to hold line breaks.
     """
 
@@ -24,7 +25,7 @@ class Source:
     key: tuple[str, ...] = ()
     check: str = "true"
     city: str | None = None
-    dated_by: str | None = None
+    bucketed_by: str | None = None
     free_text: bool = False
 
     @property
@@ -37,6 +38,11 @@ class Source:
         """The schema before cleaning, in which every column is text."""
         return ", ".join(f"{name} {TEXT}" for name in self.columns)
 
+    def require_columns(self, present: Collection[str]) -> None:
+        """Fail unless every declared column is among those present."""
+        if missing := [column for column in self.columns if column not in present]:
+            raise ValueError(f"{self.name} lacks the declared columns {', '.join(missing)}")
+
 
 ORDERS = Source(
     "orders",
@@ -51,7 +57,7 @@ ORDERS = Source(
         "order_estimated_delivery_date": TIME,
     },
     key=("order_id", "customer_id"),
-    dated_by="order_purchase_timestamp",
+    bucketed_by="order_id",
 )
 ORDER_ITEMS = Source(
     "order_items",
@@ -66,7 +72,7 @@ ORDER_ITEMS = Source(
     },
     key=("order_id", "order_item_id"),
     check="price >= 0",
-    dated_by="shipping_limit_date",
+    bucketed_by="order_id",
 )
 ORDER_PAYMENTS = Source(
     "order_payments",
@@ -93,7 +99,7 @@ ORDER_REVIEWS = Source(
     },
     key=("review_id",),
     check=r"review_id RLIKE r'\A[0-9a-f]{32}\z'",
-    dated_by="review_answer_timestamp",
+    bucketed_by="review_id",
     free_text=True,
 )
 CUSTOMERS = Source(
@@ -165,9 +171,10 @@ PRODUCT_MEASURES = tuple(PRODUCTS.typed_columns)
 # The sources that go on sending CSV files after the extract.
 DROP_SOURCES = (ORDER_ITEMS, ORDER_REVIEWS)
 
-# What arrives besides the extract: a change feed, earlier catalogues and CSV files sent later.
+# What arrives besides the extract: a change feed, earlier catalogues, later CSV files, erasure requests.
 FEED_SCHEMAS = {
     "order_updates": f"update_id bigint, changed_at {TIME}, received_at {TIME}, {ORDERS.raw_schema}",
     "product_loads": f"loaded_at {TIME}, {PRODUCTS.raw_schema}",
     "csv_drops": f"file_id bigint, source_name {TEXT}, arrived_at {TIME}, csv_text {TEXT}",
+    "erasure_requests": f"request_id bigint, customer_unique_id {TEXT}, requested_at {TIME}",
 }

@@ -1,7 +1,8 @@
 """Upserts into stored tables.
 
-Only months that lose a row are rewritten, and rows with new keys are appended. A merge becomes
-visible as one new version, so a failure leaves the table as it was.
+A merge reads only the partitions of its batch. It rewrites only the folders that lose a row, and
+appends the rows with new keys. It becomes visible as one new version, so a failure leaves the table
+as it was.
 """
 
 import logging
@@ -9,17 +10,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shopstrata.operators.changes import upsert_changes, with_changes
+from shopstrata.operators.changes import difference, table_rows, upsert_changes, with_changes
 from shopstrata.operators.dedup import Survivor, keep_one, smallest_row
-from shopstrata.operators.frames import derive, measured, summarize, union_all
+from shopstrata.operators.frames import measured, summarize, union_all
 from shopstrata.runtime import Scratch
-from shopstrata.sources.tables import MonthlyTable, Table
+from shopstrata.sources.tables import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
 
 
 def apply_changes(
-    table: MonthlyTable,
+    table: PartitionedTable,
     changes: DataFrame,
     key: Sequence[str],
     before_commit: Callable[[DataFrame], None] | None = None,
@@ -33,43 +34,67 @@ def apply_changes(
         changes,
         added="count_if(_sign > 0)",
         removed="count_if(_sign < 0)",
-        months=f"collect_set(IF(_sign < 0, {table.month_key}, NULL))",
+        folders="collect_set(IF(_sign < 0, _folder, NULL))",
     )
     with Scratch(table.spark) as scratch:
         changes = scratch.keep(changes)
         found = observed.get
         if before_commit:
-            before_commit(changes)
-        if not table.exists():
-            table.overwrite(changes.drop("_sign"))
-        elif found["added"] or found["removed"] or changes.drop("_sign").columns != table.columns():
-            months = set(found["months"]) | table.fragmented_months()
-            table.replace_months(months, with_changes(table.read_months(months), changes, key))
+            before_commit(changes.drop("_folder"))
+        if found["added"] or found["removed"] or table_rows(changes).columns != table.columns():
+            folders = set(found["folders"]) | table.fragments()
+            table.replace_folders(folders, with_changes(table.read_folders(folders), changes, key))
     log.info("%s: %d rows added, %d removed", table.path, found["added"], found["removed"])
 
 
+def staged(table: PartitionedTable, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, set[int]]:
+    """Compute a batch once, and find on the way which of the table's partitions it touches."""
+    rows, observed = measured(rows, partitions=f"collect_set({table.partition_key})")
+    return scratch.keep(rows), set(observed.get["partitions"])
+
+
 def merge(
-    table: MonthlyTable,
+    table: PartitionedTable,
     incoming: DataFrame,
     key: Sequence[str],
     survivor: Survivor = smallest_row,
     before_commit: Callable[[DataFrame], None] | None = None,
-    keys_move: bool = True,
 ) -> None:
     """Keep, for each key, the survivor among the stored row and the incoming ones.
 
-    A corrected date moves a key to another month, so all months are searched for the stored row.
-    Where that cannot happen, ``keys_move=False`` searches only the months of the incoming rows.
+    All rows of a key must belong to the same partition, as they do in a table bucketed by the key.
     """
-    if not table.exists():
-        rows = keep_one(incoming, key, survivor)
-        if before_commit:
-            apply_changes(table, derive(rows, _sign="1"), key, before_commit)
-        else:
-            table.overwrite(rows)
+    if not table.exists() and not before_commit:
+        table.overwrite(keep_one(incoming, key, survivor))
         return
-    stored = table.read() if keys_move else table.read_months(table.months_of(incoming))
-    apply_changes(table, upsert_changes(stored, incoming, key, survivor), key, before_commit)
+    table.create(incoming.schema)
+    with Scratch(table.spark) as scratch:
+        incoming, partitions = staged(table, incoming, scratch)
+        changes = upsert_changes(table.read_partitions(partitions), incoming, key, survivor)
+        apply_changes(table, changes, key, before_commit)
+
+
+def restate(table: PartitionedTable, scope: DataFrame, rows: DataFrame, key: Sequence[str]) -> None:
+    """Replace the stored rows that match a row of ``scope`` by ``rows``, wherever they lie now.
+
+    A row may move between partitions, so a scan of just the scope's columns and the partitioning
+    one finds them. Whole rows are read only from there, and only differences are written.
+    """
+    partitions = table.partitions_of(table.read().join(scope, scope.columns, "left_semi"))
+    stored = table.read_partitions(partitions)
+    stored = stored.join(scope, scope.columns, "left_semi").select(*stored.columns)
+    apply_changes(table, difference(stored, rows), key)
+
+
+def append_new(table: PartitionedTable, rows: DataFrame, id_column: str) -> None:
+    """Append the rows whose id is not stored yet. All rows of an id must share a partition."""
+    table.create(rows.schema)
+    with Scratch(table.spark) as scratch:
+        rows, partitions = staged(table, rows, scratch)
+        known = table.read_partitions(partitions).select(id_column).distinct()
+        new = rows.join(known, id_column, "left_anti").select(*rows.columns)
+        if not new.isEmpty():
+            table.append(new)
 
 
 def append_once(table: Table, rows: DataFrame, batch: str) -> None:

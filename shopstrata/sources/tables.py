@@ -3,30 +3,34 @@
 Overwriting a Parquet folder first deletes it, so a failed job loses the table. Here every write
 goes to a new folder, and becomes visible only when a small version file lists it::
 
-    <table>/data/write=<id>/[year=2023/month=5/]part-*.parquet
+    <table>/data/_write=<id>/[year=2023/month=5/ or _bucket=7/]part-*.parquet
     <table>/versions/000001.json
 
 Readers never see half a write, a job may read the table that it replaces, and earlier versions
-stay readable. Nothing is ever deleted. A table has one writer at a time.
+stay readable until they are purged. A table has one writer at a time.
 """
 
 import json
-import uuid
+import re
+from abc import ABC, abstractmethod
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Collection
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.files import Folder
-from shopstrata.functions.sql import is_among
+from shopstrata.files import Folder, OwnFolder
+from shopstrata.functions.sql import quoted
 from shopstrata.operators.frames import derive, measured, project, union_all
 
 UNDATED = 0
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The write folders that this process has made, by path: all that ``purge`` may remove.
+_own_writes: dict[str, OwnFolder] = {}
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,9 @@ class Version:
         number: Counts the table's versions from 1.
         valid_from: The ISO time from which this was the current state.
         schema: The Spark schema, as JSON.
-        folders: The folders that hold the rows, each with its month as yyyymm if it has one.
+        folders: The folders (or single files) that hold the rows, each with its partition if it has one.
         batch: The streaming batch that wrote the version, by which a replay is recognised.
+        partitioned_by: The expression that gave the folders their partitions.
     """
 
     number: int
@@ -46,15 +51,20 @@ class Version:
     schema: dict
     folders: dict[str, int | None]
     batch: str | None
+    partitioned_by: str | None = None
 
 
 class Table:
     """A table addressed by its folder."""
 
+    partition_key: str | None = None
+    _reserved_columns = ("_write", "_bucket", "_folder")
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
         self._versions = Folder(spark, f"{path}/versions")
+        self._data = Folder(spark, f"{path}/data")
 
     def _is_published(self, number: int) -> bool:
         return self._versions.exists(f"{number:06}.json")
@@ -88,8 +98,12 @@ class Table:
         return version
 
     def _folders(self) -> dict[str, int | None]:
+        """The current folders. Those written in another layout have no partition in this one."""
         version = self.version()
-        return version.folders if version else {}
+        if version is None:
+            return {}
+        same_layout = version.partitioned_by == self.partition_key
+        return version.folders if same_layout else dict.fromkeys(version.folders)
 
     def columns(self) -> list[str]:
         """The names of the current columns."""
@@ -117,13 +131,15 @@ class Table:
         version = self._current() if as_of is None else self.version(as_of)
         return self._scan(version, version.folders) if version else self._scan(self._current(), [])
 
-    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet()
-        paths = [f"{self.path}/data/{folder}" for folder in folders]
-        return project(reader.option("basePath", f"{self.path}/data").parquet(*paths), *schema.names)
+    def _scan(self, version: Version, folders: Collection[str], **more: str) -> DataFrame:
+        schema, layouts = StructType.fromJson(version.schema), defaultdict(list)
+        for folder in folders:
+            layouts[tuple(re.findall(r"(\w+)=", folder))].append(f"{self._data.path}/{folder}")
+        # One scan can span only folders that are nested alike.
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        scans = [reader.parquet(*paths) for paths in layouts.values()]
+        scans = scans or [self.spark.read.schema(schema).parquet()]
+        return union_all(project(rows, *schema.names, **more) for rows in scans)
 
     def create(self, schema: str | StructType) -> None:
         """Make the table readable, without rows, unless it already exists."""
@@ -141,9 +157,54 @@ class Table:
         """Add rows, and return their number. They may bring new columns, but not drop or retype any."""
         return self._commit(rows, self._folders(), None, batch)
 
-    def compact(self) -> None:
-        """Gather what many small appends have written. Stop the table's writer first."""
-        self.overwrite(self.read(), batch=self._current().batch)
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each Parquet file of the current version."""
+        entries, sizes = self._folders(), self._data.file_sizes()
+        return {file: size for file, size in sizes.items() if _is_data_file(file) and _entry_of(file, entries)}
+
+    def _replace_files(self, files: Collection[str], rows: DataFrame, n_files: int | None = None) -> None:
+        """Publish ``rows`` in place of some files. The others in their folders are then listed singly."""
+        entries = self._folders()
+        opened = {_entry_of(file, entries) for file in files}
+        kept = {entry: partition for entry, partition in entries.items() if entry not in opened}
+        for file in self.data_files().keys() - files:
+            if entry := _entry_of(file, opened):
+                kept[file] = entries[entry]
+        self._commit(rows, kept, batch=self._current().batch, n_files=n_files)
+
+    def compact(self, target_bytes: int = 128 << 20) -> None:
+        """Merge each partition's files of less than half the target size. Stop the table's writer first."""
+        entries, small = self._folders(), defaultdict(dict)
+        for file, size in self.data_files().items():
+            if 2 * size < target_bytes:
+                small[entries[_entry_of(file, entries)]][file] = size
+        if files := {file: size for group in small.values() if len(group) > 1 for file, size in group.items()}:
+            self._replace_files(files, self._scan(self._current(), files), -(-sum(files.values()) // target_bytes))
+
+    def rewrite(self, affected: Callable[[DataFrame], DataFrame], mend: Callable[[DataFrame], DataFrame]) -> int:
+        """Pass just the files with ``affected`` rows through ``mend``, and return the number of those rows."""
+        version = self._current()
+        rows = self._scan(version, version.folders, _folder="regexp_extract(_metadata.file_path, '.*/(_write=.*)')")
+        if hits := dict(affected(rows).groupBy("_folder").count().collect()):
+            self._replace_files(hits, project(mend(self._scan(version, hits)), *self.columns()))
+        return sum(hits.values())
+
+    def purge(self) -> list[str]:
+        """Remove the files that the current version does not use, which ends access to earlier ones.
+
+        Only files that this process wrote are removed. Those of earlier runs are returned, for the
+        storage's own retention job.
+        """
+        entries, left = self._folders(), []
+        for file in sorted(filter(_is_data_file, self._data.file_sizes())):
+            write, _, name = file.partition("/")
+            if _entry_of(file, entries):
+                continue
+            if own := _own_writes.get(f"{self._data.path}/{write}"):
+                own.remove(name)
+            else:
+                left.append(f"{self._data.path}/{file}")
+        return left
 
     def _commit(
         self,
@@ -151,7 +212,10 @@ class Table:
         kept: dict[str, int | None],
         valid_from: datetime | None = None,
         batch: str | None = None,
+        n_files: int | None = None,
     ) -> int:
+        if clashing := [column for column in rows.columns if column.lower() in self._reserved_columns]:
+            raise ValueError(f"{self.path} needs the column names {', '.join(clashing)} for its folders")
         previous = self.version()
         if kept and (lost := _typed_columns(previous.schema) - _typed_columns(rows.schema.jsonValue())):
             raise ValueError(f"rows added to {self.path} lack its columns {', '.join(sorted(lost))}")
@@ -162,67 +226,107 @@ class Table:
             stamp = previous.valid_from
         number = previous.number + 1 if previous else 1
 
-        row_count, written = self._write(rows, f"write=v{number}_{uuid.uuid4().hex[:12]}")
-        self._publish(Version(number, stamp, rows.schema.jsonValue(), kept | written, batch))
+        folder = OwnFolder(self.spark, self._data.path, f"_write=v{number}_")
+        _own_writes[folder.path] = folder
+        row_count, written = self._write(self._arranged(rows, n_files), folder.name)
+        self._publish(Version(number, stamp, rows.schema.jsonValue(), kept | written, batch, self.partition_key))
         return row_count
 
+    def _arranged(self, rows: DataFrame, n_files: int | None) -> DataFrame:
+        return rows.repartition(n_files) if n_files else rows
+
     def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, int | None]]:
         rows, written = measured(rows, row_count="count(*)")
         rows.write.parquet(f"{self.path}/data/{folder}")
         return written.get["row_count"], {folder: None}
 
 
-class MonthlyTable(Table):
-    """A table in folders by the year and month of one column, which can be replaced by the month.
+class PartitionedTable(Table, ABC):
+    """A table whose every write has one folder per partition, so that merges can leave most alone."""
 
-    Columns named ``year`` and ``month``, if the rows have them, are read from the folder names.
-    """
+    max_folders = 16
+    # The columns by which Spark names the folders, as expressions.
+    _folder_columns: dict[str, str]
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str, max_folders: int = 16):
-        super().__init__(spark, path)
-        self.dated_by = dated_by
-        self.max_folders = max_folders
-        self.month_key = f"coalesce(year({dated_by}) * 100 + month({dated_by}), {UNDATED})"
+    @abstractmethod
+    def _folder_name(self, partition: int) -> str:
+        """The folder that Spark makes for a partition."""
 
-    def months_of(self, rows: DataFrame) -> set[int]:
-        """The months in which these rows would be stored."""
-        return {month for (month,) in rows.selectExpr(self.month_key).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which these rows would be stored."""
+        return {partition for (partition,) in rows.selectExpr(self.partition_key).distinct().collect()}
 
-    def read_months(self, months: Collection[int]) -> DataFrame:
-        """The rows of some months, given as yyyymm or ``UNDATED``."""
-        version = self._current()
-        if None in version.folders.values():
-            return self.read().where(is_among(self.month_key, map(str, months)))
-        return self._scan(version, [f for f, month in version.folders.items() if month in months])
+    def read_partitions(self, partitions: Collection[int]) -> DataFrame:
+        """The rows of the folders that can hold these partitions, each with its ``_folder``."""
+        folders = [f for f, partition in self._folders().items() if partition is None or partition in partitions]
+        return self._scan(self._current(), folders, _folder="regexp_extract(_metadata.file_path, '.*/(_write=.*)/')")
 
-    def replace_months(self, months: Collection[int], rows: DataFrame) -> int:
-        """Drop the stored rows of these months and add ``rows``.
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some of the current folders."""
+        return self._scan(self._current(), [entry for entry in self._folders() if _entry_of(entry, folders)])
 
-        Other months keep their files. Only a table that was last stored in one piece is rewritten
-        whole, which lays it out by month.
-        """
+    def replace_folders(self, folders: Collection[str], rows: DataFrame) -> int:
+        """Drop these folders from the table and add ``rows``. All others keep their files."""
+        return self._commit(rows, {f: p for f, p in self._folders().items() if not _entry_of(f, folders)})
+
+    def fragments(self) -> set[str]:
+        """The folders of partitions that so many appends have added to that they are worth joining."""
         folders = self._folders()
-        if None in folders.values():
-            others = self.read().where(f"NOT {is_among(self.month_key, map(str, months))}")
-            return self.overwrite(union_all([rows, others]))
-        return self._commit(rows, {f: month for f, month in folders.items() if month not in months})
+        spread = Counter(folders.values())
+        return {folder for folder, partition in folders.items() if spread[partition] >= self.max_folders}
 
-    def fragmented_months(self) -> set[int]:
-        """The months that so many appends have added to that they are worth rewriting."""
-        spread = Counter(month for month in self._folders().values() if month is not None)
-        return {month for month, folders in spread.items() if folders >= self.max_folders}
+    def _arranged(self, rows: DataFrame, n_files: int | None) -> DataFrame:
+        placed = derive(rows, **self._folder_columns)
+        if n_files:
+            return placed.repartitionByRange(n_files, *self._folder_columns, F.xxhash64(*map(quoted, rows.columns)))
+        # Unlike repartition, a rebalance spreads a large partition over as many tasks as it needs.
+        return placed.hint("rebalance", *self._folder_columns)
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, int | None]]:
-        dated = derive(rows, year=f"year({self.dated_by})", month=f"month({self.dated_by})")
-        # Unlike repartition, a rebalance spreads a large month over as many tasks as it needs.
-        dated, written = measured(
-            dated.hint("rebalance", "year", "month"),
-            row_count="count(*)",
-            months=f"collect_set({self.month_key})",
-        )
-        dated.write.partitionBy("year", "month").parquet(f"{self.path}/data/{folder}")
+        rows, written = measured(rows, row_count="count(*)", partitions=f"collect_set({self.partition_key})")
+        rows.write.partitionBy(*self._folder_columns).parquet(f"{self.path}/data/{folder}")
         result = written.get
-        return result["row_count"], {f"{folder}/{_month_folder(m)}": m for m in result["months"]}
+        return result["row_count"], {f"{folder}/{self._folder_name(p)}": p for p in result["partitions"]}
+
+
+class MonthlyTable(PartitionedTable):
+    """A table in folders by the year and month of one column. A partition is yyyymm or ``UNDATED``.
+
+    Rows may have columns named ``year`` and ``month`` only if ``has_calendar`` declares that they
+    are those of that column.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, dated_by: str, has_calendar: bool = False):
+        super().__init__(spark, path)
+        self.partition_key = f"coalesce(year({dated_by}) * 100 + month({dated_by}), {UNDATED})"
+        self._folder_columns = {part: f"{part}({dated_by})" for part in ("year", "month")}
+        if not has_calendar:
+            self._reserved_columns += tuple(self._folder_columns)
+
+    def _folder_name(self, partition: int) -> str:
+        year, month = (_NULL_FOLDER, _NULL_FOLDER) if partition == UNDATED else divmod(partition, 100)
+        return f"year={year}/month={month}"
+
+
+class BucketedTable(PartitionedTable):
+    """A table in folders by the hash of a key column, so that a key always has the same partition."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str, buckets: int):
+        super().__init__(spark, path)
+        self.partition_key = f"pmod(xxhash64({quoted(column)}), {buckets})"
+        self._folder_columns = {"_bucket": self.partition_key}
+
+    def _folder_name(self, partition: int) -> str:
+        return f"_bucket={partition}"
+
+
+def _entry_of(path: str, entries: Collection[str]) -> str | None:
+    """The entry that names this path or the folder that it lies in."""
+    return next((entry for entry in (path, path.rpartition("/")[0]) if entry in entries), None)
+
+
+def _is_data_file(path: str) -> bool:
+    return path.endswith(".parquet")
 
 
 def _typed_columns(schema: dict) -> set[str]:
@@ -234,8 +338,3 @@ def _stamp(moment: datetime) -> str:
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
     return moment.isoformat(timespec="microseconds")
-
-
-def _month_folder(month_key: int) -> str:
-    year, month = (_NULL_FOLDER, _NULL_FOLDER) if month_key == UNDATED else divmod(month_key, 100)
-    return f"year={year}/month={month}"

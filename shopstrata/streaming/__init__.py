@@ -5,6 +5,5 @@ stops; ``Pace`` keeps it running instead. Started again, it resumes from its che
 losing or doubling input.
 
 No row is ever too late to count, so no watermark could bound Spark's state. Jobs that must remember
-whole rows therefore keep them in stored tables. The overdue alerts need only three times per order
-and use the state store, which should be RocksDB on a cluster, as in ``runtime.session_builder``.
+rows therefore keep them in stored tables, of which a batch reads only the partitions that it touches.
 """

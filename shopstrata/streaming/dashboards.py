@@ -13,19 +13,21 @@ from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
 from shopstrata.plans.layers import StoredLayers
 from shopstrata.plans.marts import LOW_SCORE, VALID_SCORE, with_attributes
-from shopstrata.plans.silver import valid_rows
+from shopstrata.plans.silver import silver_table, valid_rows
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import ORDER_ITEMS, ORDER_REVIEWS
 from shopstrata.sources.merging import add_to_totals, merge
 from shopstrata.streaming.feeds import CATCH_UP, Pace, follow, read_feed
 
 
-def _daily_amounts(changes: DataFrame, layers: StoredLayers) -> DataFrame:
+def _daily_amounts(changes: DataFrame, lake: Lakehouse) -> DataFrame:
     """What each changed order line adds to the day of its order and the category of its product."""
-    days = project(layers.silver("orders"), "order_id", order_date="date(order_purchase_timestamp)")
+    orders = silver_table(lake, "orders")
+    nearby = orders.read_partitions(orders.partitions_of(changes))
+    days = project(nearby, "order_id", order_date="date(order_purchase_timestamp)")
     sales = lookup(changes, days.where("order_date IS NOT NULL"), "order_id", "inner")
     return project(
-        with_attributes(sales, layers, "category"),
+        with_attributes(sales, StoredLayers(lake), "category"),
         "order_date",
         "category",
         item_count="_sign",
@@ -39,12 +41,12 @@ def maintain_daily_sales(lake: Lakehouse, inbox: str, pace: Pace = CATCH_UP) ->
     Lines take their day from the lakehouse's silver orders and their category from its product
     dimension. Both must stay as they are for as long as these totals are kept.
     """
-    counted = lake.monthly("live", "counted_lines", ORDER_ITEMS.dated_by)
-    totals, layers = lake.table("live", "daily_sales"), StoredLayers(lake)
+    counted = lake.bucketed("live", "counted_lines", ORDER_ITEMS.bucketed_by)
+    totals = lake.table("live", "daily_sales")
 
     def take_in(raw: DataFrame, batch: str) -> None:
         def update_totals(changes: DataFrame) -> None:
-            add_to_totals(totals, _daily_amounts(changes, layers), ["order_date", "category"], batch)
+            add_to_totals(totals, _daily_amounts(changes, lake), ["order_date", "category"], batch)
 
         merge(counted, valid_rows(raw, ORDER_ITEMS), ORDER_ITEMS.key, before_commit=update_totals)
 
@@ -73,7 +75,7 @@ def _weekly_amounts(changes: DataFrame) -> DataFrame:
 
 def maintain_review_trend(lake: Lakehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep review totals for the week that starts on each day current as raw reviews arrive."""
-    counted = lake.monthly("live", "counted_reviews", ORDER_REVIEWS.dated_by)
+    counted = lake.bucketed("live", "counted_reviews", ORDER_REVIEWS.bucketed_by)
     totals = lake.table("live", "review_trend")
 
     def take_in(raw: DataFrame, batch: str) -> None:

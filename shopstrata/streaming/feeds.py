@@ -31,12 +31,7 @@ def read_feed(spark: SparkSession, inbox: str, schema: str, pace: Pace) -> DataF
 
 
 def follow(
-    stream: DataFrame,
-    lake: Lakehouse,
-    job: str,
-    take_in: Callable[[DataFrame, str], None],
-    pace: Pace,
-    output_mode: str = "append",
+    stream: DataFrame, lake: Lakehouse, job: str, take_in: Callable[[DataFrame, str], None], pace: Pace
 ) -> StreamingQuery:
     """Call ``take_in`` with each micro-batch and a name for it.
 
@@ -46,7 +41,6 @@ def follow(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: take_in(rows, f"{job}/{number}"))
-        .outputMode(output_mode)
         .option("checkpointLocation", lake.stream_checkpoint(job))
         .trigger(**trigger)
         .start()

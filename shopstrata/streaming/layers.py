@@ -1,60 +1,51 @@
 """Keep bronze, silver and the sales fact current."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.sql import literal
 from shopstrata.operators.frames import derive, project, union_all
-from shopstrata.plans.bronze import drops_table_name
-from shopstrata.plans.incremental import merge_order_updates, restate_sales, silver_target
-from shopstrata.plans.silver import valid_rows
-from shopstrata.runtime import Scratch, for_each_table
-from shopstrata.sources.csv_files import read_drops
+from shopstrata.plans.bronze import drops_table, land_files
+from shopstrata.plans.incremental import merge_into_silver, take_in_changes
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import FEED_SCHEMAS, ORDER_ITEMS, ORDERS, SOURCES
-from shopstrata.sources.merging import append_once, merge
 from shopstrata.streaming.feeds import CATCH_UP, Pace, follow, read_feed
 
 
 def ingest_files(
-    lake: Lakehouse, inbox: str, source_name: str, pace: Pace = CATCH_UP
+    lake: Lakehouse, inbox: str, source_name: str, pace: Pace = CATCH_UP, single_line: bool = False
 ) -> StreamingQuery:
     """Append the records of each CSV file that arrives for a source to bronze, exactly once.
 
-    The stream only discovers the files, at most ``pace.max_files`` at a time. They are then read
-    like any other batch of files, each by its own header.
+    The stream only discovers the files, at most ``pace.max_files`` at a time. Just those are then
+    opened, as by ``land_files``, which also skips any that a batch job has landed meanwhile.
     """
-    spark, source = lake.spark, SOURCES[source_name]
-    table = lake.table("bronze", drops_table_name(source_name))
     files = (
-        spark.readStream.format("binaryFile")
+        lake.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("maxFilesPerTrigger", pace.max_files)
         .load(inbox)
-        .selectExpr("substring_index(path, '/', -1) AS name")
+        .select("_metadata.file_path")
     )
 
-    def take_in(arrived: DataFrame, batch: str) -> None:
-        names = [row.name for row in arrived.collect()]
-        with Scratch(spark) as scratch:
-            append_once(table, read_drops(spark, inbox, source, scratch, only=names), batch)
+    def take_in(arrived: DataFrame, _batch: str) -> None:
+        land_files(lake, [unquote(path) for (path,) in arrived.collect()], source_name, single_line)
 
-    table.create(f"file_id bigint, arrived_at timestamp_ntz, {source.raw_schema}")
+    drops_table(lake, source_name)
     return follow(files, lake, f"ingest_{source_name}", take_in, pace)
 
 
-def _merge_raw_rows(lake: Lakehouse, name: str, raw: DataFrame) -> None:
-    merge(silver_target(lake, name), valid_rows(raw, SOURCES[name]), SOURCES[name].key)
-
-
 def maintain_silver_items(lake: Lakehouse, inbox: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep silver order lines typed, valid and unique as raw rows arrive.
 
     The survivor of a key is the same as in a full refresh, whichever of its rows comes first.
+    A row that a later CSV file has corrected stays corrected.
     """
 
     def take_in(raw: DataFrame, _batch: str) -> None:
-        _merge_raw_rows(lake, ORDER_ITEMS.name, raw)
+        merge_into_silver(lake, ORDER_ITEMS.name, raw)
 
     lines = read_feed(lake.spark, inbox, ORDER_ITEMS.raw_schema, pace)
     return follow(lines, lake, "silver_items", take_in, pace)
@@ -64,7 +55,7 @@ def maintain_silver_orders(lake: Lakehouse, inbox: str, pace: Pace = CATCH_UP) -
     """Keep silver orders current from a change feed that is late, unordered and repetitive."""
 
     def take_in(updates: DataFrame, _batch: str) -> None:
-        merge_order_updates(lake, updates)
+        merge_into_silver(lake, ORDERS.name, updates)
 
     feed = read_feed(lake.spark, inbox, FEED_SCHEMAS["order_updates"], pace)
     return follow(feed, lake, "silver_orders", take_in, pace)
@@ -81,12 +72,8 @@ def maintain_sales_fact(
     inboxes = {ORDERS.name: orders_inbox, ORDER_ITEMS.name: items_inbox}
 
     def take_in(arrived: DataFrame, _batch: str) -> None:
-        def merge_source(name: str) -> None:
-            rows = arrived.where(f"source = {literal(name)}")
-            _merge_raw_rows(lake, name, project(rows, *SOURCES[name].columns))
-
-        for_each_table(lake.spark, "merge", inboxes, merge_source)
-        restate_sales(lake, arrived)
+        rows = {name: arrived.where(f"source = {literal(name)}") for name in inboxes}
+        take_in_changes(lake, {name: project(rows[name], *SOURCES[name].columns) for name in inboxes})
 
     both = union_all(
         derive(read_feed(lake.spark, inbox, SOURCES[name].raw_schema, pace), source=literal(name))

@@ -1,17 +1,20 @@
 """Watch the order change feed: how busy and how late it is, and which orders are stuck."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.dates import hour_start
-from shopstrata.operators.frames import derive, project, summarize, union_all
-from shopstrata.runtime import Scratch
+from shopstrata.operators.changes import difference
+from shopstrata.operators.frames import project, summarize, union_all
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import FEED_SCHEMAS
-from shopstrata.sources.merging import add_to_totals, append_once, merge
+from shopstrata.sources.merging import add_to_totals, append_once, apply_changes, merge
 from shopstrata.streaming.feeds import CATCH_UP, Pace, follow, read_feed
 
 RESOLVED_STATUSES = ("shipped", "delivered", "canceled", "out_of_stock")
+_ALERT_SCHEMA = "order_id string, processing_since timestamp_ntz, deadline timestamp_ntz, resolved_at timestamp_ntz"
 
 
 def maintain_status_counts(
@@ -39,47 +42,65 @@ def maintain_status_counts(
             )
             add_to_totals(counts, amounts, ["hour_start", "order_status"], batch)
 
-        merge(counted, updates, ["update_id"], before_commit=count, keys_move=False)
+        merge(counted, updates, ["update_id"], before_commit=count)
 
     feed = read_feed(lake.spark, inbox, FEED_SCHEMAS["order_updates"], pace)
     return follow(feed, lake, "status_counts", take_in, pace)
 
 
+def _earliest_of_each(columns: Sequence[str]) -> str:
+    return f"struct({', '.join(f'min({column}) AS {column}' for column in columns)})"
+
+
+def _watched(progress: DataFrame, allowed_hours: int) -> DataFrame:
+    """Those signed changes of order progress in which an order is not resolved by its deadline."""
+    rows = derive(progress, deadline=f"processing_since + INTERVAL {allowed_hours} HOURS")
+    return rows.where("deadline IS NOT NULL AND (resolved_at <= deadline) IS NOT TRUE")
+
+
 def maintain_overdue_alerts(
     lake: Lakehouse, inbox: str, pace: Pace = CATCH_UP, allowed_hours: int = 72
 ) -> StreamingQuery:
     """Keep in ``live/overdue_orders`` the approved orders that were not shipped in time.
 
-    Spark's state holds each order's first processing and first resolving time. Orders that were
+    A bucketed table holds each order's first processing and first resolving time. Orders that were
     not resolved in time go on a watchlist, and the alerts are those of its orders whose deadline
     the feed has passed. So an alert needs no further word from its order, and a late update that
-    shows a timely resolution withdraws it.
+    shows a timely resolution withdraws it. A batch looks only at the months of the deadlines that
+    it changes or passes, and writes only what differs.
     """
-    watchlist, clock = lake.table("live", "order_watchlist"), lake.table("live", "feed_clock")
-    alerts = lake.table("live", "overdue_orders")
-
-    def take_in(changed: DataFrame, _batch: str) -> None:
-        with Scratch(lake.spark) as scratch:
-            orders = scratch.keep(changed)
-            times = [orders.select("latest_change")]
-            unresolved = orders.where("deadline IS NOT NULL AND (resolved_at <= deadline) IS NOT TRUE")
-            watched = [project(unresolved, "order_id", "processing_since", "deadline", "resolved_at")]
-            if clock.exists():
-                times.append(clock.read())
-            if watchlist.exists():
-                watched.append(watchlist.read().join(orders, "order_id", "left_anti"))
-            clock.overwrite(summarize(union_all(times), [], latest_change="max(latest_change)"))
-            watchlist.overwrite(union_all(watched))
-        waiting = watchlist.read()
-        alerts.overwrite(waiting.where(waiting.deadline < clock.read().scalar()))
-
-    # Updates without an order form one more group, which moves the clock but has no deadline.
-    progress = summarize(
-        read_feed(lake.spark, inbox, FEED_SCHEMAS["order_updates"], pace),
-        ["order_id"],
-        processing_since="min(IF(order_status = 'processing', changed_at, NULL))",
-        resolved_at=f"min(IF(order_status IN {RESOLVED_STATUSES}, changed_at, NULL))",
-        latest_change="max(changed_at)",
-    )
-    deadline = f"nvl2(order_id, processing_since + INTERVAL {allowed_hours} HOURS, NULL)"
-    return follow(derive(progress, deadline=deadline), lake, "overdue_orders", take_in, pace, "update")
+    progress, clock = lake.bucketed("live", "order_progress", "order_id"), lake.table("live", "feed_clock")
+    watchlist, alerts = (lake.monthly("live", name, "deadline") for name in ("order_watchlist", "overdue_orders"))
+
+    def take_in(updates: DataFrame, _batch: str) -> None:
+        times = union_all([project(clock.read(), "changed_at", earlier="changed_at"), updates.select("changed_at")])
+        before, now = summarize(times, [], before="max(earlier)", now="max(changed_at)").first()
+        if now is None:
+            return
+
+        def update_alerts(changes: DataFrame) -> None:
+            watched = _watched(changes, allowed_hours)
+            months = watchlist.partitions_of(watched)
+            listed = watchlist.read_partitions(months).join(watched, "order_id", "left_semi")
+            apply_changes(watchlist, difference(listed, watched.where("_sign > 0")), ["order_id"])
+
+            first, last = (moment.year * 100 + moment.month for moment in (before or now, now))
+            months.update(range(first, last + 1))
+            due = watchlist.read_partitions(months).where(f"deadline < TIMESTAMP_NTZ '{now}'")
+            apply_changes(alerts, difference(alerts.read_partitions(months), due), ["order_id"])
+            clock.overwrite(lake.spark.sql(f"SELECT TIMESTAMP_NTZ '{now}' AS changed_at"))
+
+        steps = project(
+            updates.where("order_id IS NOT NULL"),
+            "order_id",
+            processing_since="IF(order_status = 'processing', changed_at, NULL)",
+            resolved_at=f"IF(order_status IN {RESOLVED_STATUSES}, changed_at, NULL)",
+        )
+        steps = steps.where("coalesce(processing_since, resolved_at) IS NOT NULL")
+        merge(progress, steps, ["order_id"], _earliest_of_each, update_alerts)
+
+    clock.create("changed_at timestamp_ntz")
+    watchlist.create(_ALERT_SCHEMA)
+    alerts.create(_ALERT_SCHEMA)
+    feed = read_feed(lake.spark, inbox, FEED_SCHEMAS["order_updates"], pace)
+    return follow(feed, lake, "overdue_orders", take_in, pace)

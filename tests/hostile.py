@@ -148,7 +148,7 @@ class _Maker:
 
 
 def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """The twelve tables of an extract, the same for the same seed."""
+    """The tables of an extract, the same for the same seed."""
     make = _Maker(seed)
     tables = {
         "raw_orders": (make.order() for _ in range(260)),
@@ -169,4 +169,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[tuple]]:
         (25, "order_reviews", datetime(2024, 1, 1), ""),
         (26, "sellers", datetime(2024, 1, 1), "seller_id\ns1\n"),
     ]
-    return {name: make.with_repeats(rows) for name, rows in tables.items()} | {"csv_drops": drops}
+    tables = {name: make.with_repeats(rows) for name, rows in tables.items()}
+    buyers = [None, "unknown", *[buyer for _, buyer, *_ in tables["raw_customers"][:12]] * 2]
+    requests = [(number, buyer, datetime(2024, 1, 1)) for number, buyer in enumerate(buyers)]
+    return tables | {"csv_drops": drops, "erasure_requests": requests}

@@ -64,6 +64,13 @@ def write_drops(inbox: Path, drops: Iterable[Sequence], source_name: str) -> str
     return str(inbox)
 
 
+def deliver(inbox: Path, name: str, rows: Iterable[Sequence]) -> str:
+    """Add rows of a table to a stream's inbox as one more Parquet file."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    return str(inbox)
+
+
 def drop_records(drops: Iterable[Sequence], source: Source) -> list[tuple]:
     """The records of one source's files, as Python's own CSV reader sees them."""
     return [
@@ -151,3 +158,27 @@ def computed_ahead(request, compute: Callable):
 def physical_plan(rows: DataFrame) -> str:
     """The physical plan as text; after an action, as it was really run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession, job_description: str | None = None):
+    """Yields a list that afterwards holds the plan of every query and write that ran in the block.
+
+    With a ``job_description``, only those of the calling thread and of threads that inherit from it.
+    """
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark.range(0).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_id()
+    spark.sparkContext.setJobDescription(job_description)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    for execution in map(store.execution, range(first + 1, last_id())):
+        if execution.isDefined() and job_description in (None, execution.get().description()):
+            plans.append(execution.get().physicalPlanDescription())

@@ -5,7 +5,8 @@ import pytest
 
 from shopstrata.plans.bronze import land_drops
 from shopstrata.plans.catalogue import product_history, snapshot_as_of
-from shopstrata.plans.incremental import seed_sales, take_in_changes, upsert_orders
+from shopstrata.plans.gold import store_gold
+from shopstrata.plans.incremental import take_in_changes, upsert_orders
 from shopstrata.sources.extract import Extract
 from tests.support import as_rows, assert_same_rows, sorted_rows, write_drops, write_extract
 
@@ -37,8 +38,8 @@ def changed_sales(spark, lake, tmp_path):
         (1, "order_items", DAY_2, f"{header}corrected,1,8\ncorrected,1,7\nquiet,1,-1\n"),
     ]
     records = land_drops(lake, write_drops(tmp_path / "inbox", drops, "order_items"), "order_items")
-    seed_sales(lake, extract.declared)
-    return lambda: take_in_changes(lake, extract.feed("order_updates"), records)
+    store_gold(lake, extract, ["fact_sales"])
+    return lambda: take_in_changes(lake, {"orders": extract.feed("order_updates"), "order_items": records})
 
 
 def test_changes_reach_the_fact_once_and_leave_other_months_alone(lake, changed_sales):
@@ -76,3 +77,11 @@ def test_a_product_that_returns_starts_a_new_period(spark, tmp_path):
     loads = [(DAY_1, "p1", None, "40"), (DAY_2, "p1", None, "40.0"), (DAY_3, None), (DAY_4, "p1", None, "40")]
     history = product_history(spark, write_extract(tmp_path, product_loads=loads))
     assert sorted(as_rows(history.select("valid_from", "valid_to"))) == [(DAY_1, DAY_3), (DAY_4, None)]
+
+
+@pytest.mark.parametrize("late_row", [(DAY_2, "back-filled"), (DAY_3, "late")])
+def test_a_load_that_would_change_history_is_refused(spark, lake, tmp_path, late_row):
+    loads = [(DAY_1, "p1"), (DAY_3, "p2")]
+    snapshot_as_of(spark, write_extract(tmp_path / "a", product_loads=loads), lake.root)
+    with pytest.raises(ValueError, match=str(late_row[0])):
+        snapshot_as_of(spark, write_extract(tmp_path / "b", product_loads=[*loads, late_row]), lake.root)

@@ -11,7 +11,6 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from shopstrata.operators.bloom import likely_matches
 from shopstrata.operators.changes import difference, upsert_changes, with_changes
 from shopstrata.operators.clustering import Cluster, move_centres
 from shopstrata.operators.components import connected_components
@@ -67,9 +66,10 @@ def test_without_a_key_complete_distinct_rows_survive(spark):
     assert sorted_rows(unique_by(rows)) == [("k", "a", 1), ("k", "b", 1)]
 
 
-def test_the_latest_row_wins_whole(spark):
-    rows = spark.createDataFrame([("k", "z", None), ("k", "y", 1), ("k", None, 2)], KEYED)
-    assert as_rows(keep_one(rows, ["key"], latest_row("b"))) == [("k", None, 2)]
+def test_the_latest_row_wins_whole_and_then_the_smallest(spark):
+    rows = [("k", "a", None), ("k", "y", 1), ("k", None, 2), ("tie", "z", 2), ("tie", "b", 2), ("tie", None, 2)]
+    timed = spark.createDataFrame(rows, KEYED).selectExpr("*", "make_timestamp_ntz(2024, 1, b, 0, 0, 0) AS at")
+    assert sorted_rows(keep_one(timed, ["key"], latest_row("at")).drop("at")) == [("k", None, 2), ("tie", "b", 2)]
 
 
 def test_difference_leaves_out_equal_rows(spark):
@@ -78,15 +78,7 @@ def test_difference_leaves_out_equal_rows(spark):
     assert sorted_rows(difference(before, after)) == [("moved", "a", 1, -1), ("moved", "a", 2, 1)]
 
 
-def test_the_filter_keeps_every_match_and_few_other_rows(spark):
-    kept = likely_matches(spark.range(10_000_000), spark.range(5_000_000), ["id"])
-    matches, others = kept.selectExpr("count_if(id < 5000000)", "count_if(id >= 5000000)").first()
-    assert matches == 5_000_000
-    assert others < 0.015 * 5_000_000
-
-
-def test_rows_that_slip_through_the_filter_are_no_change(spark, monkeypatch):
-    monkeypatch.setattr("shopstrata.operators.bloom.ADDRESS_BITS", 1)
+def test_stored_rows_of_other_keys_are_no_change(spark):
     stored = spark.range(5000).selectExpr("id", "5 AS value")
     changes = upsert_changes(stored, spark.range(200).selectExpr("id", "1 AS value"), ["id"])
     assert sorted_rows(changes) == sorted((n, *change) for n in range(200) for change in [(1, 1), (5, -1)])

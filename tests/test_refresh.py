@@ -1,6 +1,7 @@
 import logging
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopstrata.plans import silver
@@ -13,6 +14,7 @@ from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import SOURCES
 from tests.hostile import hostile_tables
 from tests.support import (
+    arrow_table,
     as_rows,
     assert_same_rows,
     sorted_rows,
@@ -132,3 +134,10 @@ def test_an_order_under_two_customers_sells_twice_and_an_orphan_line_never(spark
     )
     sales = fact_sales(spark, folder).select("order_id", "customer_id", "weekday")
     assert sorted_rows(sales) == [("o1", "c1", 1), ("o1", "c2", 7)]
+
+
+def test_a_report_refuses_an_extract_that_lacks_a_column(spark, tmp_path):
+    folder = write_extract(tmp_path)
+    pq.write_table(arrow_table("raw_order_items", []).drop_columns("price"), tmp_path / "raw_order_items.parquet")
+    with pytest.raises(ValueError, match="order_items lacks the declared columns price"):
+        all_queries()["monthly_revenue"](spark, folder)

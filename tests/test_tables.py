@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from shopstrata.sources.merging import add_to_totals, append_once, merge
+from shopstrata.sources import tables
+from shopstrata.sources.merging import add_to_totals, append_once, merge, restate
 from shopstrata.sources.tables import UNDATED, Table
-from tests.support import as_rows, sorted_rows
+from tests.support import as_rows, settings, sorted_rows
 
 JAN, FEB, MAR = (date(2023, month, 15) for month in (1, 2, 3))
 
@@ -82,25 +83,54 @@ def test_months_are_plain_partition_folders(spark, monthly, dated):
         "year=__HIVE_DEFAULT_PARTITION__/month=__HIVE_DEFAULT_PARTITION__",
     ]
     assert spark.read.parquet(*monthly.locations()).count() == 2
-    assert as_rows(monthly.read_months([UNDATED])) == [("b", 2, None)]
+    assert as_rows(monthly.read_partitions([UNDATED]).drop("_folder")) == [("b", 2, None)]
 
 
-def test_a_merge_rewrites_only_months_that_lose_a_row(monthly, dated):
+def test_restating_rewrites_only_months_that_lose_a_row(monthly, dated):
     monthly.overwrite(dated(("stays", 5, JAN), ("moves", 5, FEB), ("gets a date", 5, None)))
     before = set(monthly.locations())
-    incoming = dated(("stays", 9, MAR), ("moves", 1, MAR), ("gets a date", 1, MAR), ("new", 1, JAN))
-    merge(monthly, incoming, ["key"])
+    rows = dated(("stays", 5, JAN), ("moves", 1, MAR), ("gets a date", 1, MAR), ("new", 1, JAN))
+    restate(monthly, rows.select("key"), rows, ["key"])
 
-    assert sorted_rows(monthly.read()) == [
-        ("gets a date", 1, MAR), ("moves", 1, MAR), ("new", 1, JAN), ("stays", 5, JAN),
-    ]
+    assert sorted_rows(monthly.read()) == sorted_rows(rows)
     assert [Path(folder).name for folder in before & set(monthly.locations())] == ["month=1"]
 
     version = monthly.version()
-    merge(monthly, incoming, ["key"])
+    restate(monthly, rows.select("key"), rows, ["key"])
     assert monthly.version() == version
 
 
+def test_a_merge_rewrites_only_the_folder_that_loses_a_row(lake, dated):
+    bucketed = lake.bucketed("silver", "numbers", "key")
+    bucketed.overwrite(dated(*((f"old {n}", 5, JAN) for n in range(200))))
+    loaded = set(bucketed.locations())
+    merge(bucketed, dated(("new", 5, FEB)), ["key"])
+    incoming = dated(("new", 1, MAR), ("old 7", 9, MAR))
+    merge(bucketed, incoming, ["key"])
+    assert as_rows(bucketed.read().where("day > '2023-01-15'")) == [("new", 1, MAR)]
+    assert loaded < set(bucketed.locations()) and len(bucketed.locations()) == len(loaded) + 1
+
+    version = bucketed.version()
+    merge(bucketed, incoming, ["key"])
+    assert bucketed.version() == version
+
+
+def test_a_changed_number_of_buckets_loses_no_key(spark, lake, dated):
+    lake.bucketed("silver", "numbers", "key").overwrite(dated(*((str(n), 5, JAN) for n in range(50))))
+    with settings(spark, {"spark.shopstrata.buckets": "3"}):
+        merge(lake.bucketed("silver", "numbers", "key"), dated(("7", 1, JAN)), ["key"])
+    assert sorted(row.value for row in lake.read("silver", "numbers").collect()) == [1] + [5] * 49
+
+
+def test_columns_are_never_overwritten_by_folder_names(table, monthly, dated):
+    rows = dated(("a", 1, JAN))
+    table.overwrite(rows.withColumnRenamed("key", "write"))
+    assert as_rows(table.read()) == [("a", 1, JAN)]
+    for target, name in [(table, "_write"), (monthly, "Year"), (monthly, "month")]:
+        with pytest.raises(ValueError, match=name):
+            target.overwrite(rows.withColumnRenamed("value", name))
+
+
 def test_a_table_stored_in_one_piece_can_be_merged_into(table, monthly, dated):
     table.overwrite(dated(("a", 5, JAN), ("b", 5, FEB), ("c", 5, FEB)))
     merge(monthly, dated(("b", 1, FEB)), ["key"])
@@ -146,3 +176,37 @@ def test_totals_count_each_batch_once_and_drop_emptied_groups(spark, table):
     for batch, amounts in [("job/0", first), ("job/1", second), ("job/1", second)]:
         add_to_totals(table, amounts, ["name"], batch)
     assert as_rows(table.read()) == [(None, 2)]
+
+
+def test_compaction_merges_small_files_and_keeps_large_ones(spark, table):
+    rows = spark.range(20_000, numPartitions=1).union(spark.range(6, numPartitions=3)).selectExpr("sha1(string(id))")
+    table.overwrite(rows.toDF("digest"))
+    table.append(table.read().limit(1))
+    before, large = sorted_rows(table.read()), max(table.data_files(), key=table.data_files().get)
+
+    table.compact(target_bytes=500_000)
+    assert table.purge() == []
+    assert large in table.data_files() and len(list(Path(table.path).rglob("*.parquet"))) == 2
+    assert sorted_rows(table.read()) == before
+    version = table.version()
+    table.compact(target_bytes=500_000)
+    assert table.version() == version
+
+
+def test_compaction_keeps_partitions_apart_and_survives_a_failure(monthly, dated, monkeypatch):
+    for key in "abc":
+        monthly.append(dated((key, 1, JAN), (key.upper(), 1, FEB)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(monthly, "_publish", lambda version: 1 / 0)
+        monthly.compact()
+    assert len(monthly.data_files()) == 6
+    monthly.compact()
+    assert len(monthly.data_files()) == 2 and monthly.read_partitions([202302]).count() == 3
+
+
+def test_files_of_earlier_runs_are_reported_and_not_removed(spark, table, monkeypatch):
+    table.overwrite(spark.range(3, numPartitions=1))
+    monkeypatch.setattr(tables, "_own_writes", {})
+    table.overwrite(spark.range(1))
+    (superseded,) = table.purge()
+    assert Path(superseded).exists()
