@@ -4,6 +4,7 @@ Spark draws a bounded sample of the labelled documents, counts all their terms a
 go with the label. The classifier is fitted on these terms, and scoring is one pass without a shuffle.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import islice
@@ -31,9 +32,9 @@ from shopstrata.runtime import Scratch
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
 _TERMS = pa.list_(pa.int32())
-_COUNTS = pa.schema({"term": pa.string(), "holders": pa.int64(), "toxic": pa.int64()})
+_COUNTS = pa.schema({"term": pa.string(), "uses": pa.int64(), "toxic": pa.int64()})
 _EXAMPLES = pa.schema({"terms": _TERMS, "label": pa.int32()})
-_SWAPS = pa.schema({"lost": _TERMS, "gained": _TERMS})
+_SWAPS = pa.schema({"before": _TERMS, "after": _TERMS})
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -54,14 +55,15 @@ def _encode_swaps(vocabulary: pa.Array, identity_terms: Sequence[str], batches:
     while some := list(islice(pairs, 1000)):
         sides = (term_occurrences(pa.array(side), vocabulary)[0].to_pylist() for side in zip(*some))
         for before, after in zip(*sides):
-            if before != after:
-                yield sorted({*before} - {*after}), sorted({*after} - {*before})
+            if changed := {term for term, _ in Counter(before).items() ^ Counter(after).items()}:
+                yield [term for term in before if term in changed], [term for term in after if term in changed]
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic more often than chance explains, the clearest first."""
-    rate = number(summarize(sample, [], rate="(count_if(label = 1) + 1) / (count(*) + 2)").first().rate)
-    counts = summarize(map_batches(sample, _count_terms, _COUNTS), ["term"], n="sum(holders)", k="sum(toxic)")
+    """The terms that lie in toxic text more often than its share explains, the clearest first."""
+    share = "coalesce((sum(label * octet_length(text)) + 1) / (sum(octet_length(text)) + 2), 0.5)"
+    rate = number(summarize(sample, [], share=share).first().share)
+    counts = summarize(map_batches(sample, _count_terms, _COUNTS), ["term"], n="sum(uses)", k="sum(toxic)")
     evidence = f"2 * (k * ln(k / n / {rate}) + IF(k = n, 0, (n - k) * ln((1 - k / n) / (1 - {rate}))))"
     telling = derive(counts.where(f"k > n * {rate}"), evidence=evidence).where(f"evidence > {_MIN_EVIDENCE}")
     return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]

@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -32,29 +33,47 @@ _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„–—…"
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _MAX_SWEEPS = 100
+_MAX_STEP = 0.5
+
+
+def _terms_of(words: pa.Array) -> pa.Array:
+    """The words, followed by their beginnings of each length; null where a word is too short."""
+    terms = [words]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+        terms.append(pc.if_else(pc.greater_equal(pc.utf8_length(words), length), stems, None))
+    return pa.concat_arrays(terms)
 
 
 def term_occurrences(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.ListArray, pa.Array]:
-    """Each text's distinct terms as positions in the vocabulary, by default in that of these texts.
+    """Each text's terms as sorted positions in the vocabulary, by default in that of these texts.
 
-    The terms of a word are the word in lower case and its beginnings, such as ``idiot*``.
+    The terms of a word are the word in lower case and its beginnings, such as ``idiot*``. A term
+    is listed once for each different word that has it, so mere repetition adds nothing.
     """
     plain = [text.translate(_PUNCTUATION_TO_SPACE) for text in texts.cast(pa.binary()).to_pylist()]
-    words, bounds = split_words(pa.array(plain, pa.binary()).view(pa.string()))
-    coded = words.dictionary_encode()
-    forms = [pc.utf8_trim(pc.utf8_lower(coded.dictionary), _OTHER_PUNCTUATION)]
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(forms[0], 0, length), "*", "")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(forms[0]), length), stems, None))
-    forms = pa.concat_arrays(forms)
-    vocabulary = forms.drop_null().unique() if vocabulary is None else vocabulary
-    known = pc.index_in(forms, value_set=vocabulary).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
-
-    terms = known[:, coded.indices.to_numpy()]
-    pairs = np.sort((np.repeat(np.arange(len(texts)) << 32, np.diff(bounds)) | terms)[terms >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
-    return pa.ListArray.from_arrays(offsets, pairs.astype(np.int32)), vocabulary
+    tokens, bounds = split_words(pa.array(plain, pa.binary()).view(pa.string()))
+    tokens = tokens.dictionary_encode()
+    words = pc.utf8_trim(pc.utf8_lower(tokens.dictionary), _OTHER_PUNCTUATION).dictionary_encode()
+    terms = _terms_of(words.dictionary)
+    vocabulary = terms.drop_null().unique() if vocabulary is None else vocabulary
+    known = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+
+    # A text's number and a word's or term's are packed into one integer, to be sorted together.
+    word_ids = words.indices.to_numpy()[tokens.indices.to_numpy()]
+    uses = np.repeat(np.arange(len(texts)) << 32, np.diff(bounds)) | word_ids
+    uses = np.sort(uses[(known >= 0).any(axis=0)[word_ids]])
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    found = known[:, uses.astype(np.int32)]
+    entries = np.sort((uses >> 32 << 32 | found)[found >= 0])
+    offsets = np.searchsorted(entries, np.arange(len(texts) + 1) << 32)
+    return pa.ListArray.from_arrays(offsets, entries.astype(np.int32)), vocabulary
+
+
+def _features(occurrences: pa.Array | pa.ChunkedArray) -> pd.Series:
+    """By term and row, a value that grows with the logarithm of the term's count."""
+    entries = pd.DataFrame({"term": pc.list_flatten(occurrences), "row": pc.list_parent_indices(occurrences)})
+    return 1 + np.log(entries.groupby(["term", "row"]).size())
 
 
 def counterfactuals(texts: pa.Array, identity_terms: Sequence[str]) -> Iterator[tuple[str, str]]:
@@ -84,14 +103,16 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        found, _ = term_occurrences(texts, pa.array(self.terms, pa.string()))
-        weights = np.array(self.weights)[found.values.to_numpy()]
-        return _sigmoid(self.bias + np.bincount(pc.list_parent_indices(found), weights, len(texts)))
+        features = _features(term_occurrences(texts, pa.array(self.terms, pa.string()))[0])
+        terms, rows = map(features.index.get_level_values, ("term", "row"))
+        return _sigmoid(self.bias + np.bincount(rows, np.array(self.weights)[terms] * features, len(texts)))
 
 
-def _rows_by_term(lists: pa.ChunkedArray, n_terms: int) -> list[np.ndarray]:
-    terms, rows = pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
-    return np.split(rows[np.argsort(terms, kind="stable")], np.cumsum(np.bincount(terms, minlength=n_terms)))
+def _columns(features: pd.Series, n_terms: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each term, the rows that have it and its values there."""
+    terms, rows = (features.index.get_level_values(level).to_numpy() for level in ("term", "row"))
+    cuts = np.searchsorted(terms, np.arange(1, n_terms))
+    return list(zip(np.split(rows, cuts), np.split(features.to_numpy(), cuts)))
 
 
 def fit_model(
@@ -99,33 +120,34 @@ def fit_model(
 ) -> ToxicityModel:
     """Minimise log loss + sparsity * sum of weights + fairness * squared logit changes, term by term.
 
-    ``examples`` has ``terms``, ``label`` and ``times``; ``swaps`` has the terms ``lost`` and
-    ``gained`` by a counterfactual, and ``times``.
+    ``examples`` has ``terms``, ``label`` and ``times``; ``swaps`` has the terms ``before`` and
+    ``after`` a counterfactual, and ``times``.
     """
     labels, times = examples["label"].to_numpy(), examples["times"].to_numpy()
     stiffness = 2 * fairness * swaps["times"].to_numpy()
-    holders = _rows_by_term(examples["terms"], len(terms))
-    losers, gainers = (_rows_by_term(swaps[side], len(terms)) for side in ("lost", "gained"))
+    in_examples = _columns(_features(examples["terms"]), len(terms))
+    differences = _features(swaps["after"]).sub(_features(swaps["before"]), fill_value=0)
+    in_swaps = _columns(differences.sort_index(), len(terms))
     weights, evidence, changes = np.zeros(len(terms)), np.zeros(len(labels)), np.zeros(len(stiffness))
     # A weak prior that one text in ten is toxic keeps the bias finite, also without any labels.
     bias = prior = float(np.log(1 / 9))
 
-    def slope_and_curvature(rows) -> tuple[float, float]:
+    def slope_and_curvature(rows, values) -> tuple[float, float]:
         predicted = _sigmoid(bias + evidence[rows])
-        return times[rows] @ (predicted - labels[rows]), times[rows] @ (predicted * (1 - predicted))
+        errors, variances = predicted - labels[rows], predicted * (1 - predicted)
+        return times[rows] @ (values * errors), times[rows] @ (values**2 * variances)
 
     for sweep in range(_MAX_SWEEPS):
-        slope, curvature = slope_and_curvature(slice(None))
+        slope, curvature = slope_and_curvature(slice(None), 1)
         bias -= np.clip((slope + bias - prior) / (curvature + 1), -1, 1)
         for term in np.flatnonzero(weights) if sweep % 10 else range(len(terms)):
-            lost, gained = losers[term], gainers[term]
-            slope, curvature = slope_and_curvature(holders[term])
-            slope += sparsity + stiffness[gained] @ changes[gained] - stiffness[lost] @ changes[lost]
-            curvature += stiffness[gained].sum() + stiffness[lost].sum() + 1e-9
-            step = max(-weights[term], -1, min(1, -slope / curvature))
+            (rows, values), (pairs, shifts) = in_examples[term], in_swaps[term]
+            slope, curvature = slope_and_curvature(rows, values)
+            slope += sparsity + stiffness[pairs] @ (shifts * changes[pairs])
+            curvature += stiffness[pairs] @ shifts**2 + 1e-9
+            step = max(-weights[term], -_MAX_STEP, min(_MAX_STEP, -slope / curvature))
             weights[term] += step
-            evidence[holders[term]] += step
-            changes[gained] += step
-            changes[lost] -= step
+            evidence[rows] += step * values
+            changes[pairs] += step * shifts
     used = np.flatnonzero(weights)
     return ToxicityModel(tuple(terms[term] for term in used), tuple(weights[used].tolist()), float(bias))
