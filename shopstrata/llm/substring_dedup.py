@@ -150,7 +150,8 @@ def _matched(routed: DataFrame, window: int, broadcast_bytes: int, scratch: Scra
 
     # A shard with much demand that is too large to broadcast is copied to several lanes.
     busy = project(shards.where(f"demand > {_LANE_BYTES}"), *_SHARD, lanes=f"ceil(demand / {_LANE_BYTES})")
-    others = derive(lookup(excerpts.join(popular, _SHARD, "left_anti"), scratch.keep(busy), _SHARD), lanes="coalesce(lanes, 1)")
+    others = lookup(excerpts.join(popular, _SHARD, "left_anti"), scratch.keep(busy), _SHARD)
+    others = derive(others, lanes="coalesce(lanes, 1)")
     lanes = "IF(streamed, array(pmod(xxhash64(doc_id, origin), lanes)), sequence(0, lanes - 1))"
     others = derive(others, lane=f"explode({lanes})").repartition(*_SHARD, "lane")
     others = others.sortWithinPartitions(*_SHARD, "lane", "streamed")
