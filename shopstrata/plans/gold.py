@@ -6,6 +6,8 @@ at another grain, so reduce each fact to one row per order before joining two of
 
 import logging
 from collections.abc import Callable, Collection, Iterable
+from functools import cache
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +19,12 @@ from shopstrata.operators.frames import project, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.profile import column_counts
 from shopstrata.plans.silver import build_silver
-from shopstrata.runtime import for_each_table
+from shopstrata.runtime import Scratch, for_each_table
 from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import (
+    GEOLOCATION,
     ORDER_ITEMS,
     ORDER_PAYMENTS,
     ORDER_REVIEWS,
@@ -141,14 +144,26 @@ def gold_table(lake: Lakehouse, name: str) -> Table:
 
 def build_gold(lake: Lakehouse, names: Iterable[str] = MODELS) -> dict[str, int]:
     """Replace the gold tables from the stored silver tables, and return their row counts."""
+    scratch, first_caller = Scratch(lake.spark), Lock()
+
+    @cache
+    def one_point_per_zip() -> DataFrame:
+        return scratch.keep(zip_places(lake.read("silver", GEOLOCATION.name))).toDF(*GEOLOCATION.columns)
+
+    def silver(name: str) -> DataFrame:
+        if name != GEOLOCATION.name:
+            return lake.read("silver", name)
+        # Both placed dimensions share one pass over the many points of each zip prefix.
+        with first_caller:
+            return one_point_per_zip()
 
     def store(name: str) -> int:
-        rows = MODELS[name].rows(lambda table: lake.read("silver", table))
-        row_count = gold_table(lake, name).overwrite(rows)
+        row_count = gold_table(lake, name).overwrite(MODELS[name].rows(silver))
         log.info("gold %s: %d rows", name, row_count)
         return row_count
 
-    return for_each_table(lake.spark, "gold", names, store)
+    with scratch:
+        return for_each_table(lake.spark, "gold", names, store)
 
 
 def export_gold(lake: Lakehouse, export_dir: str) -> None:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.sql import all_present, literal
+from shopstrata.functions.sql import literal
 from shopstrata.operators.frames import project, summarize, union_all
 from shopstrata.plans.layers import open_layers
 from shopstrata.runtime import for_each_table
@@ -93,14 +93,25 @@ def _scan_table(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     return summarize(rows, [], counts=f"array({counts})").selectExpr("inline(counts)")
 
 
-def _offending_values(tables: Mapping[str, DataFrame], label: str, rule: Rule) -> DataFrame:
-    """Offences that show only across rows. Values are counted first, which defuses hot ones."""
-    key = [*rule.unique_within, rule.column]
-    values = summarize(tables[rule.table].where(all_present(rule.column)), key, copies="count(*)")
-    if rule.refers_to is None:
-        return project(values.where("copies > 1"), label=label, offending="copies - 1")
-    known = project(tables[rule.refers_to], rule.column).distinct()
-    return project(values.join(known, rule.column, "left_anti"), label=label, offending="copies")
+def _key_values(name: str, rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """In one scan, each value that a table puts before a key rule: as its own, or as one referred to."""
+    entries = [
+        f"{label}, array({', '.join(f'string({c})' for c in (rule.column, *rule.unique_within))}), {is_own}"
+        for label, rule in rules.items()
+        for table, is_own in ((rule.table, True), (rule.refers_to, False))
+        if table == name
+    ]
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (label, value, is_own)")
+
+
+def _offending_values(tables: Mapping[str, DataFrame], rules: Mapping[str, Rule]) -> DataFrame:
+    """Offences that show only across rows, from one count of all values, which defuses hot ones."""
+    names = {name for rule in rules.values() for name in (rule.table, rule.refers_to) if name}
+    values = union_all(_key_values(name, tables[name], rules) for name in sorted(names))
+    counts = summarize(
+        values.where("value[0] IS NOT NULL"), ["label", "value"], copies="count_if(is_own)", known="bool_or(NOT is_own)"
+    )
+    return project(counts, "label", offending="IF(label.rule = 'unique', copies - 1, IF(known, 0, copies))")
 
 
 def check(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
@@ -110,11 +121,8 @@ def check(tables: Mapping[str, DataFrame], rules: Iterable[Rule]) -> DataFrame:
         _scan_table(tables[name], {label: r for label, r in labelled.items() if r.table == name})
         for name in dict.fromkeys(rule.table for rule in labelled.values())
     ]
-    findings += [
-        _offending_values(tables, label, rule)
-        for label, rule in labelled.items()
-        if rule.kind in ("unique", "foreign_key")
-    ]
+    if key_rules := {label: rule for label, rule in labelled.items() if rule.kind in ("unique", "foreign_key")}:
+        findings.append(_offending_values(tables, key_rules))
     totals = summarize(
         union_all(findings), ["label"], checked_rows="sum(checked)", violations="sum(offending)"
     )
