@@ -118,7 +118,8 @@ class Table:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         history = [self._load(number).folders for number in range(1, self._current().number + 1)]
-        expired = set().union(*history[:-keep_versions]).difference(*history[-keep_versions:])
+        used = set().union(*history[-keep_versions:])
+        expired = set().union(*history[:-keep_versions]) - used - {entry.rpartition("/")[0] for entry in used}
         return [f"{self.path}/data/{folder}" for folder in sorted(expired)]
 
     def holds_batch(self, batch: str) -> bool:

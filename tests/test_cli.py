@@ -42,3 +42,18 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "anywhere"])
+
+
+def test_housekeeping_commands(spark, lake, tmp_path):
+    customers = [("c1", "leaver"), ("c2", "stayer")]
+    sources = write_csv_sources(tmp_path / "sources", {"raw_customers": customers})
+    requests = write_extract(tmp_path / "feed", erasure_requests=[(1, "leaver", datetime(2024, 1, 1))])
+    main(["refresh", sources, lake.root, "--single-line", "customers"])
+    main(["erase", lake.root, f"{requests}/erasure_requests.parquet"])
+    main(["compact", lake.root])
+    main(["keys", lake.root])
+    main(["export", lake.root, str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out" / "dim_customers")).count() == 1
+    assert sorted_rows(lake.read("keyed", "dim_customers").select("surrogate_key", "customer_id")) == [
+        (0, None), (1, "c2"),
+    ]

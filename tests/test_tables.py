@@ -185,6 +185,7 @@ def test_compaction_merges_small_files_and_keeps_large_ones(spark, table):
     before, large = sorted_rows(table.read()), max(table.data_files(), key=table.data_files().get)
 
     table.compact(target_bytes=500_000)
+    assert not [folder for folder in table.expired_locations(1) if large.startswith(Path(folder).name)]
     assert table.purge() == []
     assert large in table.data_files() and len(list(Path(table.path).rglob("*.parquet"))) == 2
     assert sorted_rows(table.read()) == before
