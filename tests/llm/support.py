@@ -1,4 +1,4 @@
-"""Small corpora and plain reference implementations. All texts here are made up for the tests."""
+"""Helpers to build small corpora and read results. All texts here are made up for the tests."""
 
 import random
 import re
