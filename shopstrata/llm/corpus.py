@@ -47,6 +47,15 @@ def join_findings(
     return texts.join(findings.hint("shuffle_hash"), list(on), how)
 
 
+def sealed(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step through which Spark pushes no filter.
+
+    A pushed filter gets each column's whole expression in place of its name. An array that is
+    computed once per text would then be computed again for each of its elements.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     """``doc_id`` and ``label`` for each document that is marked either 0 or 1, but not both."""
     marks = project(labels, doc_id="bigint(doc_id)", label=f"int({quoted(column)})")
@@ -58,8 +67,8 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def single_spaced(docs: DataFrame) -> DataFrame:
     """Replace each run of white space in ``text`` by one space.
 
-    Plain replacements are several times faster than a regular expression, which is therefore kept
-    for the texts that still need it afterwards.
+    Plain replacements are faster than a regular expression, which is therefore kept for the texts
+    that still need it afterwards.
     """
     spaced = "text"
     for character in WHITE_SPACE[1:]:

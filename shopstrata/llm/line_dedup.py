@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shopstrata.llm.corpus import documents, join_findings, trimmed
+from shopstrata.llm.corpus import documents, join_findings, sealed, trimmed
 from shopstrata.llm.suffix_array import suffix_array
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
@@ -97,4 +97,4 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, carry: Sequence[str
         n_lines="bigint(size(lines))",
         n_removed="bigint(size(lines) - size(staying))",
     )
-    return rows.select(*docs.columns, "n_lines", "n_removed", "removed")
+    return sealed(rows.select(*docs.columns, "n_lines", "n_removed", "removed"))

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shopstrata.functions.sql import literal, number
-from shopstrata.llm.corpus import documents, join_findings
+from shopstrata.llm.corpus import documents, join_findings, sealed
 from shopstrata.llm.label_model import estimate_reliabilities, fit_classifier
 from shopstrata.llm.pii_labelers import KINDS, LABELERS
 from shopstrata.operators.frames import derive, project, summarize
@@ -138,4 +138,4 @@ def redact(docs: DataFrame, spans: DataFrame, carry: Sequence[str] = ()) -> Data
     pieces = f"transform(steps, step -> IF(step.resume < step.start, {between}, '') || step.mark)"
     redacted = f"array_join({pieces} || slice(chars, int(tail) + 1, size(chars)), '')"
     rows = derive(rows, text=f"IF(steps IS NULL, text, {redacted})", n_redacted="bigint(greatest(size(steps), 0))")
-    return rows.drop("steps", "tail", "chars")
+    return sealed(rows.drop("steps", "tail", "chars"))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from shopstrata.functions.sql import literal, names_where, number, quoted
-from shopstrata.llm.corpus import WHITE_SPACE, binary_labels, documents, trimmed
+from shopstrata.llm.corpus import WHITE_SPACE, binary_labels, documents, sealed, trimmed
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
 from shopstrata.runtime import materialize
@@ -94,7 +94,7 @@ def text_measures(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         n_lines="bigint(size(lines))",
     )
     too_repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    return derive(counts, base_failed=f"n_words < {MIN_WORDS} OR {too_repetitive}")
+    return derive(sealed(counts), base_failed=f"n_words < {MIN_WORDS} OR {too_repetitive}")
 
 
 def binomial_cdf(failures: str, trials: str, rate: str) -> str:

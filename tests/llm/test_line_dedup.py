@@ -10,7 +10,7 @@ from shopstrata.llm.suffix_array import suffix_array
 from shopstrata.operators.frames import summary_frame
 from shopstrata.runtime import Scratch
 from tests.llm.support import MANY_PARTITIONS, ODD_TEXTS, by_id, corpus
-from tests.support import settings, sorted_rows
+from tests.support import physical_plan, settings, sorted_rows
 
 
 def without_seen_runs(texts, min_lines):
@@ -67,3 +67,10 @@ def test_the_query_matches_a_sliding_window(spark, sample_dir, sample_texts):
     found = by_id(deduplicated_lines(spark, str(sample_dir)))
     assert [row["text"] for row in found.values()] == without_seen_runs(sample_texts.values(), 2)
     assert sum(row["n_removed"] for row in found.values()) > 0
+
+
+def test_filtering_the_result_does_not_split_a_text_again(spark):
+    lines = "\n".join(map(str, range(100_000)))
+    shortened = drop_repeated_lines(corpus(spark, ["7\n8", lines])).where("n_removed > 0 AND text <> ''")
+    assert physical_plan(shortened).count("split(") == 1
+    assert [(row.doc_id, row.n_removed) for row in shortened.collect()] == [(1, 2)]
