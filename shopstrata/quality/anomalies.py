@@ -8,6 +8,7 @@ from shopstrata.operators.joins import lookup
 from shopstrata.operators.quantiles import exact_quantiles
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import FINITE_PRICE, ORDER_STAGES, order_lines, order_payments
+from shopstrata.runtime import materialize
 
 
 def order_timeline_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,7 @@ def price_outliers(
     """
     lines = open_layers(spark, data_dir).silver("order_items")
     lines = lines.where(f"product_id IS NOT NULL AND {FINITE_PRICE}")
+    lines = materialize(lines.select("order_id", "order_item_id", "product_id", "price"))
     usual = exact_quantiles(lines, ["product_id"], "price", median_price=0.5)
     judged = lookup(lines, usual.where(f"value_count >= {min_lines}"), "product_id", "inner")
     return project(

@@ -11,6 +11,7 @@ from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.quantiles import exact_quantiles
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import ORDER_STAGES, order_headers, with_attributes
+from shopstrata.runtime import materialize
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +26,7 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         with_attributes(delivered, layers, "customer_state"),
         cell=f"struct(customer_state AS state, {month_start('purchased_at')} AS purchase_month)",
     )
+    orders = materialize(orders.select("cell", "delivery_days", "delay_days"))
     means = summarize(
         orders, ["cell"], mean_days="avg(delivery_days)", late_share="avg(int(delay_days > 0))"
     )
