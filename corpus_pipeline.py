@@ -8,6 +8,8 @@ through. Texts are processed whole. Rows without an id are left out, and of rows
 with the greatest text stays. Other columns are dropped, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.llm.corpus import documents, join_findings, read_table, trimmed
@@ -16,7 +18,7 @@ from shopstrata.llm.near_dedup import near_duplicates
 from shopstrata.llm.pii import find_personal_data, redact
 from shopstrata.llm.queries import corpus_toxicity_model, training_pieces
 from shopstrata.llm.toxicity import score_toxicity
-from shopstrata.runtime import materialize
+from shopstrata.runtime import materialize, session_builder
 
 CARRIED = ("lang", "source")
 
@@ -68,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), arguments.corpus_dir).write.parquet(arguments.out_dir)
