@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from shopstrata.llm.corpus import documents
+from shopstrata.llm.corpus import documents, join_findings
 from shopstrata.llm.minmax_hashing import Similarity
 from shopstrata.llm.tasks import Batches, map_batches, map_groups, slices
 from shopstrata.operators.components import connected_components
@@ -174,7 +174,7 @@ def near_duplicates(
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.keep(map_batches(docs, partial(_sign, similarity), _SIGNED))
         members = _bucket_members(signed, block_size, scratch)
-        texts = scratch.keep(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "zstd")
+        texts = scratch.keep(join_findings(docs, members.select("doc_id").distinct(), "left_semi"), "zstd")
         components = _components(members, texts, similarity, block_size, scratch)
 
         firsts = summarize(signed.where("n_shingles > 0"), ["digest"], first_id="min(doc_id)")
