@@ -31,6 +31,8 @@ from shopstrata.runtime import Scratch
 
 # The likelihood-ratio statistic that chance exceeds once in a thousand times.
 _MIN_EVIDENCE = 10.83
+# In a large sample, even a common word's slight lean is beyond chance, yet tells next to nothing.
+_MIN_DENSITY_RATIO = 2
 _TERMS = pa.list_(pa.int32())
 _COUNTS = pa.schema({"term": pa.string(), "uses": pa.int64(), "toxic": pa.int64()})
 _EXAMPLES = pa.schema({"terms": _TERMS, "label": pa.int32()})
@@ -60,12 +62,13 @@ def _encode_swaps(vocabulary: pa.Array, identity_terms: Sequence[str], batches:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that lie in toxic text more often than its share explains, the clearest first."""
+    """The terms that are clearly denser in toxic text than in other text, the clearest first."""
     share = "coalesce((sum(label * octet_length(text)) + 1) / (sum(octet_length(text)) + 2), 0.5)"
     rate = number(summarize(sample, [], share=share).first().share)
     counts = summarize(map_batches(sample, _count_terms, _COUNTS), ["term"], n="sum(uses)", k="sum(toxic)")
     evidence = f"2 * (k * ln(k / n / {rate}) + IF(k = n, 0, (n - k) * ln((1 - k / n) / (1 - {rate}))))"
-    telling = derive(counts.where(f"k > n * {rate}"), evidence=evidence).where(f"evidence > {_MIN_EVIDENCE}")
+    denser = counts.where(f"k / {rate} >= {_MIN_DENSITY_RATIO} * (n - k) / (1 - {rate})")
+    telling = derive(denser, evidence=evidence).where(f"evidence > {_MIN_EVIDENCE}")
     return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
 
 
