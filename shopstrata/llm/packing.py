@@ -25,7 +25,7 @@ from shopstrata.operators.frames import derive, project, summarize, union_all
 from shopstrata.runtime import materialize
 
 ID_TYPE = np.dtype("<u4")
-_MERGE_FAN_IN = 32
+_WINDOWS_PER_MERGE = 128
 _WORD_BYTES_AT_ONCE = 4096
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "ids": pa.binary(), "left_by": pa.int64()})
@@ -169,7 +169,9 @@ def pack_documents(
         if not summarize(leftovers, [], several="min(sequence_id) < max(sequence_id)").first().several:
             return union_all([*finished, pieces]).drop("left_by")
         finished.append(pieces.where("left_by IS NULL"))
-        pooled = derive(leftovers, left_by=f"left_by DIV {_MERGE_FAN_IN}")
+        # A packing task leaves all its open windows, and a merge at most one.
+        fan_in = max(2, _WINDOWS_PER_MERGE // (layout.open_windows if level == 1 else 1))
+        pooled = derive(leftovers, left_by=f"left_by DIV {fan_in}")
         merge = partial(_merge_leftovers, layout, level)
         pieces = materialize(map_groups(pooled, ["left_by"], merge, _PIECES))
 

@@ -45,7 +45,7 @@ def test_the_query_places_every_token_once_with_little_padding(spark, sample_dir
 def test_leftovers_of_many_tasks_are_merged_into_full_sequences(spark, name, by_word):
     rng, layout = random.Random(6), Layout(sequence_length=96, open_windows=3, max_padding=4)
     texts = [*ODD_TEXTS, "it's <|endoftext|>'s", *(prose(rng, rng.randrange(30)) for _ in range(150))]
-    packed = pack_documents(corpus(spark, texts).repartition(40), tokenizer_file(name), 2, layout, by_word)
+    packed = pack_documents(corpus(spark, texts).repartition(50), tokenizer_file(name), 2, layout, by_word)
     pieces, rebuilt = packed.toArrow().to_pylist(), [[] for _ in texts]
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
         rebuilt[piece["doc_id"]] += np.frombuffer(piece["ids"], ID_TYPE).tolist()
