@@ -70,9 +70,10 @@ def _themes(wordings: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _names(sentences: DataFrame) -> DataFrame:
-    """Each theme's ``name``: its commonest wordings."""
+    """Each theme's ``name``: its commonest wordings, without those that are rare beside the first."""
     counts = summarize(sentences, ["theme", "term"], n="count(*)")
     usual = top_per_group(counts, ["theme"], "n DESC, term", _WORDINGS_IN_NAME)
+    usual = derive(usual, most="max(n) OVER (PARTITION BY theme)").where("10 * n >= most")
     return summarize(usual, ["theme"], name="array_join(sort_array(collect_list(struct(position, term))).term, ', ')")
 
 
