@@ -31,8 +31,10 @@ def soft_labels(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Each labeler's chance of being right when it votes; none is taken to be worse than a coin.
 
-    ``votes`` has a row of 1, 0 and -1 per pattern. ``known`` is its true label, or NaN.
+    ``votes`` has a row of 1, 0 and -1 per pattern. ``known`` is its true label, or NaN. A lone vote
+    on an unknown case can be checked against nothing, and would only be judged by the prior share.
     """
+    counts = counts * ((np.abs(votes).sum(axis=1) > 1) | ~np.isnan(known))
     reliabilities = np.full(votes.shape[1], PRIOR_RELIABILITY)
     for _ in range(_MAX_STEPS):
         positive = np.where(np.isnan(known), soft_labels(votes, reliabilities), known)[:, None]

@@ -106,7 +106,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """One row per span: ``doc_id``, ``kind``, ``start``, ``end``, ``base`` and its ``probability``.
 
     Positions are code points from 0, and the end is exclusive. Base spans may overlap, and
-    ``kind_order`` then breaks ties. A span that the classifier would add inside another is left out.
+    ``kind_order`` then breaks ties. The classifier adds a span only if some labeler votes for it,
+    and if it does not lie inside another.
 
     Null and empty texts have no spans, and long ones are searched whole. Rows without an id are
     left out, a repeated id counts once, other columns are ignored, and an empty table gives no rows.
@@ -114,7 +115,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         candidates = scratch.keep(candidate_spans(docs))
         scored = derive(candidates, probability=f"IF(base, 1, {train_span_model(candidates).probability})")
-        accepted = scored.where(f"IF(base, checksum = 1, probability >= {number(threshold)})")
+        likely = f"greatest({', '.join(LABELERS)}) = 1 AND probability >= {number(threshold)}"
+        accepted = scored.where(f"IF(base, checksum = 1, {likely})")
         earlier = "ORDER BY start, end DESC, kind_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         spans = derive(accepted, covered_to=f"max(end) OVER (PARTITION BY doc_id {earlier})")
         spans = spans.where("base OR end > coalesce(covered_to, 0)")

@@ -84,6 +84,12 @@ def test_votes_add_spans_and_context_tells_lookalikes_apart(spark):
     assert redacted(spark, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 
+def test_a_labeler_that_mostly_votes_alone_is_not_distrusted_for_it(spark):
+    keys = [f"abcdef{n:04}abcdef" for n in range(500)]
+    texts = [*(f"token: {key}" for key in keys), f"see {keys[0]}"]
+    assert redacted(spark, texts) == ["token: [SECRET]"] * 500 + texts[-1:]
+
+
 def test_very_long_runs_and_very_many_spans_are_handled(spark):
     texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "x@" + "b." * 100_000 + "c", "é a@b.cd" * 30_000]
     assert redacted(spark, texts) == [*texts[:3], "[EMAIL]", "é [EMAIL]" * 30_000]
