@@ -48,7 +48,7 @@ def upsert_changes(
     return (
         derive(outcomes, _after=f"struct({', '.join(unpack(payload, (), '_after'))})")
         .where("_after IS DISTINCT FROM _before")
-        .selectExpr("*", "stack(2, 1, _after, -1, _before) AS (_sign, _row)")
+        .selectExpr("*", "explode(map(1, _after, -1, _before)) AS (_sign, _row)")
         .where("_row IS NOT NULL")
         .selectExpr(*unpack(columns, key, "_row"), "_sign", *_whereabouts(stored))
     )
