@@ -5,9 +5,12 @@ as its last field declares, and a line feed. The first record describes the file
 version, which decides the fields of the header lines.
 """
 
+import gzip
+import io
 import re
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,13 +23,14 @@ _COMMON_FIELDS = rb"(?P<url>\w+:.*?) (?P<ip_address>[0-9a-fA-F.:-]+) (?P<date>\d
 _VERSION_2_FIELDS = rb" (?P<result_code>\S+) (?P<checksum>\S+) (?P<location>\S+) \d+ \S+"
 _LENGTH = rb" (?P<length>\d{1,18})\r?\n"
 HEADER_LINES = {
-    1: re.compile(b"^" + _COMMON_FIELDS + _LENGTH, re.MULTILINE),
-    2: re.compile(b"^" + _COMMON_FIELDS + _VERSION_2_FIELDS + _LENGTH, re.MULTILINE),
+    1: re.compile(_COMMON_FIELDS + _LENGTH),
+    2: re.compile(_COMMON_FIELDS + _VERSION_2_FIELDS + _LENGTH),
 }
-_VERSION_BLOCK = re.compile(rb"\s*filedesc:.*\n([12]) ")
+_VERSION_MARKS = {b"1 ": 1, b"2 ": 2}
 _HTTP_HEADERS = re.compile(rb"HTTP/\d.*?\n\r?\n", re.DOTALL)
 _GZIP_MAGIC = b"\x1f\x8b"
-_INFLATE_BYTES = 1 << 14
+_INFLATE_BYTES = 1 << 12
+_READ_BYTES = 1 << 20
 
 _FIELDS = ("url", "ip_address", "date", "mime_type", "result_code", "checksum", "location")
 _RECORDS = pa.schema(
@@ -42,24 +46,36 @@ _RECORDS = pa.schema(
 )
 
 
-def inflate(content: bytes) -> tuple[bytes, bytes]:
-    """The plain content of a file that may be a series of gzip members, and any unreadable rest."""
-    if not content.startswith(_GZIP_MAGIC):
-        return content, b""
-    plain, done = [], 0
+def opened(content: bytes) -> BinaryIO:
+    """A reader of the plain content of a file that may be a series of gzip members."""
+    stored = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=stored) if content.startswith(_GZIP_MAGIC) else stored
+
+
+def read_block(file: BinaryIO, length: int) -> bytes:
+    """The next ``length`` bytes, or all that are left. An absurd length reserves no memory."""
+    parts = []
+    while length > 0 and (part := file.read(min(length, _READ_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
+def _intact_length(content: bytes) -> int:
+    """How many bytes of a file come before its first damaged gzip member."""
+    done = 0 if content.startswith(_GZIP_MAGIC) else len(content)
     while done < len(content):
-        member, at, parts = zlib.decompressobj(wbits=31), done, []
+        member, at = zlib.decompressobj(wbits=31), done
         try:
             while not member.eof and at < len(content):
-                parts.append(member.decompress(content[at : at + _INFLATE_BYTES]))
+                member.decompress(content[at : at + _INFLATE_BYTES])
                 at = min(at + _INFLATE_BYTES, len(content))
         except zlib.error:
             break
         if not member.eof:
             break
-        plain += parts
         done = at - len(member.unused_data)
-    return b"".join(plain), content[done:]
+    return done
 
 
 def _as_text(field: bytes | None) -> str | None:
@@ -71,28 +87,34 @@ def _as_text(field: bytes | None) -> str | None:
 
 def parse_arc(content: bytes) -> Iterator[tuple]:
     """The records of one file, without its path. Every byte but the separators ends up in one."""
-    (content, damaged), at, version = inflate(content), 0, 1
-
-    def unreadable(skipped: bytes) -> tuple:
-        return at, version, *[None] * len(_FIELDS), b"", skipped, "unreadable"
-
-    while at < len(content):
-        if described := _VERSION_BLOCK.match(content, at):
-            version = int(described[1])
-        header = HEADER_LINES[version].search(content, at)
-        start = header.start() if header else len(content)
-        if content[at:start].strip():
-            yield unreadable(content[at:start])
-        at = start
-        if header:
-            block = content[header.end() : header.end() + int(header["length"])]
-            http = _HTTP_HEADERS.match(block)
-            cut, fields = http.end() if http else 0, header.groupdict()
-            problem = "truncated" if len(block) < int(header["length"]) else None
-            yield at, version, *(_as_text(fields.get(name)) for name in _FIELDS), block[:cut], block[cut:], problem
-            at = header.end() + len(block)
-    if damaged:
-        yield unreadable(damaged)
+    intact = _intact_length(content)
+    file, at, version, skipped = opened(content[:intact]), 0, 1, bytearray()
+
+    def unreadable(rest: bytes) -> tuple:
+        return at, version, *[None] * len(_FIELDS), b"", bytes(rest), "unreadable"
+
+    while line := file.readline():
+        if line.startswith(b"filedesc:"):
+            mark = file.read(2)
+            file.seek(-len(mark), io.SEEK_CUR)
+            version = _VERSION_MARKS.get(mark, version)
+        if not (header := HEADER_LINES[version].match(line)):
+            skipped += line
+            continue
+        if skipped.strip():
+            yield unreadable(skipped)
+        at, skipped = at + len(skipped), bytearray()
+        block = read_block(file, int(header["length"]))
+        http = _HTTP_HEADERS.match(block)
+        cut, fields = http.end() if http else 0, header.groupdict()
+        problem = "truncated" if len(block) < int(header["length"]) else None
+        yield at, version, *(_as_text(fields.get(name)) for name in _FIELDS), block[:cut], block[cut:], problem
+        at += len(line) + len(block)
+    if skipped.strip():
+        yield unreadable(skipped)
+    at += len(skipped)
+    if intact < len(content):
+        yield unreadable(content[intact:])
 
 
 def _parse_files(batches: Batches) -> Iterator[tuple]:
@@ -113,6 +135,7 @@ def read_arc(archives: DataFrame) -> DataFrame:
     the ``version``, its header fields, and its bytes divided into ``http_headers`` and ``payload``.
     ``problem`` is ``truncated`` if the file ends early, and ``unreadable`` for a record made of
     bytes that belong to no header line. A null or empty file has no records, a repeated row gives
-    its records again, and other columns are ignored. A task holds one file at a time.
+    its records again, and other columns are ignored. A task holds one file at a time, and inflates
+    it record by record.
     """
     return map_rows(whole_files(archives), _parse_files, _RECORDS)

@@ -5,9 +5,10 @@ from the end with A*, that score is an exact heuristic, so complete paths come o
 no wasted expansion (Nagata, 1994; Kudo, "Subword Regularization", 2018).
 """
 
-import heapq
+from bisect import insort
 from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ _CODE_BITS = 21
 _END_OF_TEXT = (1 << _CODE_BITS) - 1
 _UNKNOWN_PENALTY = 10
 _SCORE_STEPS = 1 << 16
+_MIN_TEXTS_IN_STEP = 12
+_NODES_AT_ONCE = 1 << 14
 _LOSSLESS_PROBE = "  ﬁ\tA  b\n\U000e0041 "
 
 
@@ -95,15 +98,36 @@ class Lattice:
         """Find the two best scores up to each node, advancing through all texts at once."""
         self._best, self._second = np.zeros(len(self._codes)), np.full(len(self._codes), -np.inf)
         self._steps = np.zeros(len(self._codes), np.int64)
-        at = self._starts
-        for offset in range(1, lengths.max(initial=0) + 1):
-            at, lengths = at[lengths >= offset] + 1, lengths[lengths >= offset]
+        at, offset = self._starts, 0
+        while np.count_nonzero(unfinished := lengths > offset) >= _MIN_TEXTS_IN_STEP:
+            at, lengths, offset = at[unfinished] + 1, lengths[unfinished], offset + 1
             gains = self._vocabulary.scores[self._edges[at, :offset]]
             totals = self._best[at[:, None] - 1 - np.arange(gains.shape[1])] + gains
             choice = np.arange(len(at)), totals.argmax(axis=1)
             self._best[at], self._steps[at] = totals[choice], choice[1] + 1
             totals[choice] = self._second[at - self._steps[at]] + gains[choice]
             self._second[at] = totals.max(axis=1)
+        for node, remaining in zip(at[unfinished] + 1, lengths[unfinished] - offset):
+            for start in range(node, node + remaining, _NODES_AT_ONCE):
+                self._advance_alone(start, min(start + _NODES_AT_ONCE, node + remaining))
+
+    def _advance_alone(self, start: int, stop: int) -> None:
+        """The same steps through one of the few longest texts, for which array operations do not pay."""
+        behind = slice(max(0, start - self._vocabulary.longest), start)
+        best, second, steps = self._best[behind].tolist(), self._second[behind].tolist(), []
+        for gains in self._vocabulary.scores[self._edges[start:stop]].tolist():
+            top, runner_up, step = -inf, -inf, 0
+            for length, gain in enumerate(gains[: len(best)], 1):
+                total = best[-length] + gain
+                if total > top:
+                    top, runner_up, step = total, max(top, second[-length] + gain), length
+                elif total > runner_up:
+                    runner_up = total
+            best.append(top)
+            second.append(runner_up)
+            steps.append(step)
+        self._best[start:stop], self._second[start:stop] = best[-len(steps) :], second[-len(steps) :]
+        self._steps[start:stop] = steps
 
     @property
     def scores(self) -> np.ndarray:
@@ -138,8 +162,12 @@ class Lattice:
         bounds = np.searchsorted(np.repeat(nodes, widths), np.append(self._starts, len(self._codes)))
         return pa.ListArray.from_arrays(bounds, ids)
 
-    def ranked_paths(self, first: int, last: int) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through the texts ``first`` to ``last`` in a row, best first: a score, and ids per text."""
+    def ranked_paths(self, first: int, last: int, wanted: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The ``wanted`` best paths through the texts ``first`` to ``last`` in a row: a score, and ids per text.
+
+        Every partial path can be completed to exactly its estimate, so the agenda needs no more
+        entries than paths are still wanted, however long the texts are.
+        """
         base, end = int(self._starts[first]), int(self._ends[last])
         starts = set((self._starts[first : last + 1] - base).tolist())
         earlier_texts = np.zeros(end + 1 - base)
@@ -150,17 +178,19 @@ class Lattice:
         arrival = count()
         agenda = [(-forward[-1], end - base, next(arrival), 0.0, None)]
         while agenda:
-            estimate, node, _, behind, trail = heapq.heappop(agenda)
+            estimate, node, _, behind, trail = agenda.pop(0)
             if node == 0:
+                wanted -= 1
                 yield behind, self._unwound(trail)
             elif node in starts:
-                heapq.heappush(agenda, (estimate, node - 1, next(arrival), behind, (None, None, trail)))
+                insort(agenda, (estimate, node - 1, next(arrival), behind, (None, None, trail)))
             else:
                 for length, piece in enumerate(self._edges[base + node].tolist(), 1):
                     if piece >= 0:
                         score, before = behind + self._vocabulary.scores.item(piece), node - length
                         step = (piece, base + node, trail)
-                        heapq.heappush(agenda, (-forward[before] - score, before, next(arrival), score, step))
+                        insort(agenda, (-forward[before] - score, before, next(arrival), score, step))
+            del agenda[wanted:]
 
     def _unwound(self, trail: tuple | None) -> list[list[int]]:
         paths = [[]]

@@ -3,7 +3,8 @@
 Candidate pairs are never listed. Documents with equal sets are first reduced to one. The members of
 a bucket then meet in blocks of bounded size, and a block returns only a spanning forest of its
 links. Most buckets are one block. In a larger one, the members that this leaves outside its main
-group are afterwards compared with all its blocks, so splitting a bucket loses no link.
+group are afterwards compared with all its blocks, so splitting a bucket loses no link. Exact bounds
+on shared shingles spare them that where they can, and keep several large groups of a bucket apart.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from shopstrata.llm.corpus import documents, join_findings
 from shopstrata.llm.minmax_hashing import Similarity
 from shopstrata.llm.tasks import Batches, map_batches, map_groups, slices
 from shopstrata.operators.components import connected_components
-from shopstrata.operators.frames import derive, project, summarize
+from shopstrata.operators.frames import derive, project, summarize, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.runtime import Scratch, materialize
 
@@ -100,17 +101,60 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
     return derive(joined, component=f"coalesce(component, {node})")
 
 
+def _shingle_sets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    return map_batches(texts.join(members, "doc_id", "left_semi"), partial(_list_shingles, similarity), _SETS)
+
+
+def _could_link(common: str, similarity: Similarity) -> str:
+    """Whether a set would reach the threshold if ``common`` of its shingles lay in the ``smallest`` other."""
+    union = f"greatest(n_shingles, n_shingles + smallest - {common})"
+    return f"{common} * {similarity.ratio.denominator} >= {union} * {similarity.ratio.numerator}"
+
+
 def _still_linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out members with so many shingles of their own that no other member can be near them."""
-    sets = map_batches(texts.join(members, "doc_id", "left_semi"), partial(_list_shingles, similarity), _SETS)
-    shingles = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
+    shingles = _shingle_sets(members, texts, similarity).selectExpr("doc_id", "explode(shingles) AS shingle")
     unshared = summarize(shingles, ["shingle"], doc_id="min(doc_id)", holders="count(*)").where("holders = 1")
     rows = lookup(members, summarize(unshared, ["doc_id"], n_unshared="count(*)"), "doc_id")
     rows = lookup(rows, summarize(members, ["bucket"], smallest="min(n_shingles)"), "bucket")
-    # At best, all its other shingles lie in the smallest member of the bucket.
-    common = "(n_shingles - coalesce(n_unshared, 0))"
-    union = f"greatest(n_shingles, n_shingles + smallest - {common})"
-    return rows.where(f"{common} * {similarity.ratio.denominator} >= {union} * {similarity.ratio.numerator}")
+    return rows.where(_could_link("(n_shingles - coalesce(n_unshared, 0))", similarity))
+
+
+def _shared_with_crowd(visitors: DataFrame, residents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per ``doc_id`` and ``crowd`` of a visitor, the shingles it has in ``common`` with any resident."""
+
+    def shingles(rows: DataFrame) -> DataFrame:
+        listed = rows.select("doc_id", "crowd").distinct().join(sets, "doc_id")
+        return listed.selectExpr("doc_id", "crowd", "explode(shingles) AS shingle")
+
+    held = shingles(residents).drop("doc_id").distinct()
+    found = lookup(shingles(visitors), held, ["crowd", "shingle"], "left_semi")
+    return summarize(found, ["doc_id", "crowd"], common="count(*)")
+
+
+def _with_crowds_apart(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int, scratch: Scratch
+) -> DataFrame:
+    """Where a bucket holds several crowds, components larger than a block, give each a bucket of its own.
+
+    A member of a smaller component visits that bucket only if the crowd as a whole has enough of
+    its shingles. The copies of two similar templates are thus not compared with each other.
+    """
+    crowds = summarize(members, ["bucket", "component"], size=_blocks_needed(block_size), smallest="min(n_shingles)")
+    crowds = derive(crowds.where("size > 1"), n_crowds="count(*) OVER (PARTITION BY bucket)")
+    crowds = scratch.keep(project(crowds.where("n_crowds > 1"), "bucket", "size", "smallest", crowd="component"))
+    if crowds.isEmpty():
+        return members
+    rows = lookup(members, project(crowds, "bucket", component="crowd", own_size="size"), ["bucket", "component"])
+    rows = scratch.keep(project(rows, "bucket", "doc_id", "n_shingles", "component", own_size="coalesce(own_size, 0)"))
+    residents = derive(rows.where("own_size > 0"), crowd="component")
+    visitors = lookup(rows, crowds, "bucket", "inner").where("array(own_size, component) < array(size, crowd)")
+    sets = scratch.keep(_shingle_sets(lookup(rows, crowds, "bucket", "left_semi"), texts, similarity))
+    visitors = visitors.join(_shared_with_crowd(visitors, residents, sets), ["doc_id", "crowd"])
+    moved = union_all([residents, visitors.where(_could_link("common", similarity))])
+    moved = derive(moved, bucket="xxhash64(bucket, crowd)").select(*rows.columns)
+    rows = scratch.keep(rows.where("own_size = 0").union(moved))
+    return lookup(rows, summarize(rows, ["bucket"], n_blocks=_blocks_needed(block_size)), "bucket", "inner")
 
 
 def _stray_seats(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame | None:
@@ -146,7 +190,7 @@ def _components(
     if divided.isEmpty():
         return components
     divided = scratch.keep(_with_component(_still_linkable(divided, texts, similarity), components, "doc_id"))
-    seats = _stray_seats(divided, block_size, scratch)
+    seats = _stray_seats(_with_crowds_apart(divided, texts, similarity, block_size, scratch), block_size, scratch)
     if seats is None:
         return components
     further = _confirmed_links(seats, texts, similarity)

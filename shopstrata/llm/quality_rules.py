@@ -97,12 +97,31 @@ def text_measures(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return derive(sealed(counts), base_failed=f"n_words < {MIN_WORDS} OR {too_repetitive}")
 
 
+def _stirling_error(n: str) -> str:
+    """By how much ln(n!) exceeds Stirling's formula, to the precision of a double."""
+    direct = f"ln(factorial(int({n}))) - ({n} + 0.5D) * ln({n}) + {n} - ln(2 * pi()) / 2"
+    series = f"1 / (12D * {n}) - pow({n}, -3) / 360 + pow({n}, -5) / 1260 - pow({n}, -7) / 1680"
+    return f"IF({n} <= 20, {direct}, {series})"
+
+
+def _binomial_term(k: str, n: str, rate: str) -> str:
+    """The probability of exactly k failures, in a form that stays precise for any n (Loader, 2000)."""
+    rest, excess = f"({n} - {k})", f"({k} - {n} * {rate})"
+    deviance = f"{k} * log1p({excess} / ({n} * {rate})) + {rest} * log1p(-{excess} / ({n} * (1 - {rate})))"
+    correction = " - ".join(map(_stirling_error, (n, k, rest)))
+    inner = f"exp({correction} - ({deviance})) * sqrt({n} / (2 * pi() * {k} * {rest}))"
+    return f"CASE {k} WHEN 0 THEN exp({n} * log1p(-{rate})) WHEN {n} THEN pow({rate}, {n}) ELSE {inner} END"
+
+
 def binomial_cdf(failures: str, trials: str, rate: str) -> str:
-    """The exact probability of at most so many failures, with each term kept as a logarithm."""
-    first = f"struct({trials} * log1p(-{rate}) AS term, 0D AS total)"
-    term = f"tail.term + ln(({trials} - k) / (k + 1) * {rate} / (1 - {rate}))"
-    step = f"(tail, k) -> struct({term} AS term, tail.total + exp(tail.term) AS total)"
-    return f"aggregate(sequence(0, {failures}), {first}, {step}).total"
+    """The exact probability of at most so many failures.
+
+    If the largest term is the m-th, those more than 10 sqrt(m) before it are too small to change a
+    double, even together. A lower tail therefore takes about the square root of ``trials`` in terms.
+    """
+    peak = f"least({failures}, {trials} * {rate})"
+    counts = f"sequence(greatest(0, floor({peak} - 10 * sqrt({peak})) - 1), {failures})"
+    return f"aggregate({counts}, 0D, (total, k) -> total + {_binomial_term('k', trials, rate)})"
 
 
 def certified_cutoffs(holdout: DataFrame, rules: Sequence[Rule], confidence: float) -> DataFrame:

@@ -86,7 +86,7 @@ def _alternatives(
     for (start, end), chosen in zip(pairwise(bounds), contested):
         best, own = scores[start:end].sum(), usual[first : first + len(chosen)]
         elsewhere, positions = best - scores[chosen].sum(), (offsets[chosen] - offsets[start]).tolist()
-        ranked = lattice.ranked_paths(first, first + len(own) - 1) if own else ()
+        ranked = lattice.ranked_paths(first, first + len(own) - 1, count + 1) if own else ()
         found = []
         for score, path in islice((entry for entry in ranked if entry[1] != own), count):
             edits = [(at, len(old), new) for at, old, new in zip(positions, own, path) if old != new]

@@ -8,7 +8,8 @@ decide which text meets which shard; they never decide that something is removed
 A window's anchor is the smallest hash among its shorter word runs, so equal windows have equal
 anchors, and a window is sent to the earliest section with its anchor. If that section lacks the
 window, all occurrences of the window stay undecided. They go through a second pass, in which the
-anchor is the hash of the whole window.
+anchor is the hash of the whole window. Should two different windows share even that, one more pass
+follows, so a collision of hashes costs time and never changes the result.
 
 The automata most in demand are broadcast, up to a fixed size, and text is streamed through them
 where it lies. Every other shard is sent only to the tasks that need it, and is built there.
@@ -30,7 +31,7 @@ from shopstrata.llm.automaton import SuffixAutomaton
 from shopstrata.llm.corpus import documents, join_findings
 from shopstrata.llm.tasks import Batches, as_tuples, map_batches, map_rows, slices
 from shopstrata.llm.words import gram_hashes, sliding, split_words, word_hashes
-from shopstrata.operators.frames import derive, project, summarize, summary_frame
+from shopstrata.operators.frames import derive, project, summarize, summary_frame, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.runtime import Scratch, materialize
 
@@ -190,9 +191,11 @@ def shortened_documents(
     whole = derive(documents(docs), origin="0L")
     with Scratch(docs.sparkSession) as scratch:
         suspects = scratch.keep(_routed(whole, min_words, (min_words + 2) // 3, shard_words), "zstd")
-        first = _matched(suspects, min_words, broadcast_bytes, scratch)
-        undecided = _routed(first.where("text IS NOT NULL"), min_words, min_words, shard_words)
-        copied = first.union(_matched(undecided, min_words, broadcast_bytes, scratch)).where("text IS NULL")
+        passes = [_matched(suspects, min_words, broadcast_bytes, scratch)]
+        while not (undecided := passes[-1].where("text IS NOT NULL")).isEmpty():
+            routed = _routed(undecided, min_words, min_words, shard_words)
+            passes.append(_matched(routed, min_words, broadcast_bytes, scratch))
+        copied = union_all(passes).where("text IS NULL")
         spans = summarize(copied, ["doc_id"], spans="collect_list(array(origin, stop))")
         losing = join_findings(suspects.select("doc_id", "text"), spans, "inner")
         return materialize(map_rows(losing, _rewrite, _REWRITTEN))

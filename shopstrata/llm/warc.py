@@ -9,10 +9,12 @@ import gzip
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain, count, groupby
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.files import Folder
 from shopstrata.functions.sql import literal
-from shopstrata.llm.arc import inflate, read_arc, whole_files
+from shopstrata.llm.arc import opened, read_arc, read_block, whole_files
 from shopstrata.llm.tasks import Batches, as_tuples, map_rows, slices
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
@@ -30,7 +32,7 @@ from shopstrata.runtime import Scratch, materialize
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _GZIP_LEVEL = 6
-_HEAD = re.compile(rb"\s*WARC/\d\.\d+\r\n(.*?)\r\n\r\n", re.DOTALL)
+_VERSION_LINE = re.compile(rb"\s*WARC/\d\.\d+\r\n")
 _HTTP_HEADERS = re.compile(rb".*?\n\r?\n", re.DOTALL)
 
 # The header field that holds each column. Those of ARC that WARC has no field for keep a prefix.
@@ -171,21 +173,35 @@ def convert_to_warc(
         return materialize(map_rows(rows.sortWithinPartitions("record_id"), write, _FILES))
 
 
+def _read_record(file: BinaryIO) -> tuple:
+    """The header fields, HTTP headers and payload of the record whose version line has just been read."""
+    head = bytearray()
+    while (line := file.readline()) != b"\r\n":
+        if not line:
+            raise ValueError("its header has no end")
+        head += line
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length, declared = int(fields.get("content-length", 0)), fields.get("warc-block-digest", "")
+    block = read_block(file, length)
+    if len(block) != length or re.fullmatch("sha1:[A-Z2-7]{32}", declared) and declared != _digest(block):
+        raise ValueError("its block differs from the declared length or digest")
+    http = fields.get("content-type", "").startswith("application/http") and _HTTP_HEADERS.match(block)
+    cut = http.end() if http else 0
+    return *(fields.get(name.lower()) for name in HEADER_FIELDS.values()), block[:cut], block[cut:]
+
+
 def parse_warc(path: str, content: bytes) -> Iterator[tuple]:
     """The records of one file. Raises ``ValueError`` if its framing or a block's SHA-1 is wrong."""
-    (content, damaged), at = inflate(content), 0
-    while head := _HEAD.match(content, at):
-        lines = re.sub(r"\r\n[ \t]+", " ", head[1].decode(errors="replace")).split("\r\n")
-        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        at = head.end() + int(fields.get("content-length", 0))
-        block, declared = content[head.end() : at], fields.get("warc-block-digest", "")
-        if at > len(content) or re.fullmatch("sha1:[A-Z2-7]{32}", declared) and declared != _digest(block):
-            raise ValueError(f"{path}: the record at byte {head.start()} is damaged")
-        http = fields.get("content-type", "").startswith("application/http") and _HTTP_HEADERS.match(block)
-        cut = http.end() if http else 0
-        yield path, *(fields.get(name.lower()) for name in HEADER_FIELDS.values()), block[:cut], block[cut:]
-    if damaged or content[at:].strip():
-        raise ValueError(f"{path}: no record can be read at byte {at}")
+    file, number = opened(content), 1
+    try:
+        for line in filter(bytes.strip, file):
+            if not _VERSION_LINE.fullmatch(line):
+                raise ValueError("it has no version line")
+            yield path, *_read_record(file)
+            number += 1
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise ValueError(f"{path}: record {number} is damaged: {error}") from error
 
 
 def _parse_files(batches: Batches) -> Iterator[tuple]:
@@ -197,7 +213,8 @@ def _parse_files(batches: Batches) -> Iterator[tuple]:
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder's WARC files: ``path``, the ``HEADER_FIELDS``, ``http_headers``, ``payload``.
 
-    Files may be plain or gzipped, and a task holds one at a time. A damaged file fails by its name.
+    Files may be plain or gzipped. A task holds one at a time and inflates it record by record. A
+    damaged file fails by its name.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     return map_rows(whole_files(files), _parse_files, _RECORDS)

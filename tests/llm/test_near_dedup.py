@@ -6,9 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shopstrata.llm import near_dedup
 from shopstrata.llm.minmax_hashing import Similarity
 from shopstrata.llm.near_dedup import near_duplicates
 from shopstrata.llm.queries import near_copies
+from shopstrata.operators.frames import summary_frame
+from shopstrata.runtime import Scratch
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, words_of
 from tests.support import sorted_rows
 
@@ -63,6 +66,44 @@ def test_splitting_a_bucket_into_blocks_loses_no_link(spark):
     assert sorted_rows(near_duplicates(corpus(spark, texts), STRICT, block_size=8)) == all_pairs_components(texts)
 
 
+def two_templates(rng, copies):
+    """Near copies of two texts that share 82% of their shingles, and so some of their buckets."""
+    words = prose(rng, 300).split()
+    other = [f"other{at}" if at % 30 == 15 else word for at, word in enumerate(words)]
+    return [" ".join([*template, f"end{rng.random()}"]) for template in (words, other) for _ in range(copies)]
+
+
+def test_the_copies_of_two_similar_templates_are_not_all_compared(spark, monkeypatch):
+    texts, seatings, confirm = two_templates(random.Random(6), 200), [], near_dedup._confirmed_links
+
+    def recording(seats, *arguments):
+        seatings.append(seats.select("bucket", "doc_id").toPandas())
+        return confirm(seats, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", recording)
+    assert sorted_rows(near_duplicates(corpus(spark, texts), STRICT, block_size=8)) == all_pairs_components(texts)
+    first_pass, *later_passes = seatings
+    assert (first_pass.doc_id // 200).groupby(first_pass.bucket).nunique().max() == 2
+    assert not later_passes
+
+
+def test_keeping_crowds_apart_leaves_every_linked_pair_in_one_bucket(spark):
+    rng = random.Random(7)
+    texts = two_templates(rng, 6)
+    halfway = " ".join(texts[0].split()[:150] + texts[-1].split()[150:])
+    loner = prose(rng, 301)
+    texts += [halfway, f"{halfway} again", loner, edited(rng, loner, 1)]
+    components = [0] * 6 + [6] * 7 + [13, 14, 15]
+    sets = STRICT.shingle_sets(pa.array(texts))
+    rows = [(1, doc_id, len(sets[doc_id]), component) for doc_id, component in enumerate(components)]
+    members = summary_frame(spark, rows, "bucket bigint, doc_id bigint, n_shingles bigint, component bigint")
+    with Scratch(spark) as scratch:
+        seated = near_dedup._with_crowds_apart(members, corpus(spark, texts), STRICT, 4, scratch).collect()
+    buckets = [{row.bucket for row in seated if row.doc_id == doc_id} for doc_id in range(len(texts))]
+    assert len(set().union(*buckets)) == 3 and buckets[14] == buckets[15] == {1}
+    assert all(buckets[one] & buckets[other] for one, other in np.argwhere(STRICT.linked(sets)))
+
+
 def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     rng, agreements = random.Random(5), []
     for _ in range(100):

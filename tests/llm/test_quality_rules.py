@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from math import comb
+from statistics import NormalDist
 
 import pytest
 
@@ -53,6 +54,20 @@ def test_the_binomial_tail_is_exact(spark):
     assert found == pytest.approx(wanted, rel=1e-9)
 
 
+def test_the_binomial_tail_serves_any_number_of_labels(spark):
+    def tails(cases):
+        rows = summary_frame(spark, cases, "failures bigint, trials bigint")
+        return [row[0] for row in rows.selectExpr(binomial_cdf("failures", "trials", "0.02D")).collect()]
+
+    cases = [(0, 0), (5, 5), (21, 22), (200, 20_000), (350, 20_000), (430, 20_000)]
+    in_integers = [sum(comb(n, i) * 49 ** (k - i) for i in range(k + 1)) * 49 ** (n - k) / 50**n for k, n in cases]
+    assert tails(cases) == pytest.approx(in_integers, rel=1e-11, abs=0)
+
+    trials, failures = 10**12, 2 * 10**10 - 280_000
+    normal = NormalDist(trials * 0.02, (trials * 0.02 * 0.98) ** 0.5)
+    assert tails([(failures, trials)]) == pytest.approx([normal.cdf(failures + 0.5)], rel=1e-4)
+
+
 def test_false_rejections_stay_within_the_risk_in_every_stratum(spark):
     # Good values are uniform up to the stratum's width, so a cutoff's true false rejection rate is known.
     rng, widths = random.Random(9), {f"s{n}": 0.5 + n / 100 for n in range(40)}

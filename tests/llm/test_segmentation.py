@@ -1,5 +1,7 @@
 import random
+import struct
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -42,7 +44,7 @@ def best_scores(model_path, library):
 
 
 def test_the_search_lists_every_path_once_and_best_first(model_path, best_scores):
-    paths = list(Lattice(Vocabulary(model_path), ["skipped", " there", " on"]).ranked_paths(1, 2))
+    paths = list(Lattice(Vocabulary(model_path), ["skipped", " there", " on"]).ranked_paths(1, 2, 10_000))
     assert [score for score, _ in paths] == best_scores(" there on", 10_000)
     assert len({str(path) for _, path in paths}) == len(paths) > 100
 
@@ -77,3 +79,53 @@ def test_decoding_tolerates_any_ids(spark, model_path, library):
     rows = [(0, None), (1, []), (2, [1, word, None, -5, 10**6, word, 2]), (3, [broken_byte])]
     found = by_id(decode(summary_frame(spark, rows, "doc_id bigint, ids array<int>"), model_path))
     assert [row["text"] for row in found.values()] == ["", "", "the the", "�"]
+
+
+def test_a_text_gets_the_same_path_alone_and_among_many(model_path):
+    rng, vocabulary = random.Random(13), Vocabulary(model_path)
+    texts = ["".join(rng.choices("aenrst=\U000e0041", k=rng.randrange(80))) for _ in range(60)]
+    together, alone = Lattice(vocabulary, texts), [Lattice(vocabulary, [text]) for text in texts]
+    assert together.best_paths().to_pylist() == [lattice.best_paths()[0].as_py() for lattice in alone]
+    assert together.scores.tolist() == [lattice.scores[0] for lattice in alone]
+    assert together.margins.tolist() == [lattice.margins[0] for lattice in alone]
+
+
+def test_long_texts_without_a_place_to_cut_get_their_true_n_best(spark, model_path, best_scores):
+    texts = ["=" * 40_001, "ab" * 20_000, "x" * 1_000_000]
+    *checked, longest = by_id(encode_n_best(corpus(spark, texts), model_path)).values()
+    for text, row in zip(texts, checked):
+        assert [choice["score"] for choice in (row, *row["alternatives"])] == best_scores(f" {text}", 4)
+    assert longest["round_trip"] and len(longest["alternatives"]) == 3
+
+
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """A model file, as a protocol buffer, with these pieces, byte fallback and no normalisation."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [("<unk>", 0, unknown), *((f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces += [(piece, score, normal) for piece, score in scores.items()]
+    listed = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
+    unigram, byte_fallback, keep_spaces = b"\x18\x01", b"\x98\x02\x01", b"\x20\x00"
+    return b"".join(field(1, piece) for piece in listed) + field(2, unigram + byte_fallback) + field(3, keep_spaces)
+
+
+def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path):
+    # The pieces and their scores are made up for the test.
+    rng, path = random.Random(14), tmp_path / "unigram.model"
+    spellings = ["".join(letters) for size in (1, 2, 3) for letters in product("ab▁", repeat=size)]
+    path.write_bytes(unigram_model({piece: -rng.randrange(2 << 10, 9 << 10) / 1024 for piece in spellings}))
+    library = SentencePieceProcessor(model_file=str(path))
+    texts = ["".join(rng.choices("aabb é", k=rng.randrange(1, 30))) for _ in range(50)]
+    found = defaultdict(list)
+    for row in all_segmentations(encode_n_best(corpus(spark, texts), str(path), 5)).orderBy("rank").collect():
+        found[row.doc_id].append(row.ids)
+
+    def scores(paths):
+        return [sum(map(library.get_score, ids)) for ids in paths]
+
+    for doc_id, text in enumerate(texts):
+        assert scores(found[doc_id]) == scores(library.nbest_encode_as_ids(text, 5))
+        assert {library.decode(ids) for ids in found[doc_id]} == {text}

@@ -70,3 +70,11 @@ def test_the_remaining_text_keeps_its_line_breaks(spark):
         ("x\ny  z\nw", 3),
         (" a b d", 0),
     ]
+
+
+def test_different_windows_with_one_anchor_are_all_decided(spark, monkeypatch):
+    # Anchoring by single words in every pass makes all orders of the same words collide.
+    routed = substring_dedup._routed
+    monkeypatch.setattr(substring_dedup, "_routed", lambda rows, window, _, size: routed(rows, window, 1, size))
+    found = by_id(shortened_documents(corpus(spark, ["a b c", "b a c", "c a b", "c a b"]), 3))
+    assert found == {3: {"doc_id": 3, "text": "", "n_removed": 3}}

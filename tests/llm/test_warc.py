@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 import uuid
+from functools import partial
 
 import pytest
 
@@ -88,6 +90,11 @@ def test_no_archives_give_no_records_and_a_used_folder_is_refused(spark, tmp_pat
     "content",
     [
         b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc",
+        b"WARC/1.1\r\nContent-Length: -40\r\n\r\n",
+        b"WARC/1.1\r\nContent-Length: many\r\n\r\n",
+        b"WARC/1.1\r\nContent-Length: 0\r\n",
+        gzip.compress(b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", mtime=0)[:-5],
+        gzip.compress(b"WARC/1.1\r\nContent-Length: 999999999999999\r\n\r\nabc", mtime=0),
         b"WARC/1.1\r\nContent-Length: 1\r\n\r\nabc\r\n\r\n",
         b"WARC/1.1\r\nWARC-Block-Digest: sha1:" + b"A" * 32 + b"\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n",
     ],
@@ -95,3 +102,28 @@ def test_no_archives_give_no_records_and_a_used_folder_is_refused(spark, tmp_pat
 def test_a_damaged_warc_file_is_reported_by_name(content):
     with pytest.raises(ValueError, match="bad.warc"):
         list(parse_warc("bad.warc", content))
+
+
+@pytest.mark.parametrize("stored", [bytes, gzip.compress])
+def test_joined_archives_switch_version_and_keep_their_offsets(stored):
+    records = [*VERSION_1, *VERSION_2, *VERSION_1]
+    found = [(offset, version) for offset, version, *_ in parse_arc(b"".join(map(stored, records)))]
+    assert found == [(len(b"".join(records[:n])), 1 + (entry in VERSION_2)) for n, entry in enumerate(records)]
+
+
+@pytest.mark.parametrize(
+    "parse, frame",
+    [
+        (parse_arc, partial(record, b"http://f.example/ 192.0.2.6 20000101000000 text/html")),
+        (partial(parse_warc, "big"), lambda block: b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s" % (len(block), block)),
+    ],
+)
+def test_a_compressed_file_is_never_inflated_whole(parse, frame):
+    plain = frame(PAGE * 100) * 500
+    content = gzip.compress(plain, 1)
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in parse(content)) == 500
+        assert tracemalloc.get_traced_memory()[1] < len(plain) / 10
+    finally:
+        tracemalloc.stop()
