@@ -12,8 +12,8 @@ from shopstrata.llm.near_dedup import near_duplicates
 from shopstrata.llm.queries import near_copies
 from shopstrata.operators.frames import summary_frame
 from shopstrata.runtime import Scratch
-from tests.llm.support import ODD_TEXTS, corpus, edited, prose, words_of
-from tests.support import sorted_rows
+from tests.llm.support import ODD_TEXTS, corpus, edited, prose, stated_result, words_of, write_corpus
+from tests.support import assert_same_rows, sorted_rows
 
 STRICT = Similarity(shingle_words=3, threshold=0.85)
 
@@ -37,6 +37,11 @@ def test_the_query_matches_comparing_all_pairs(spark, sample_dir, sample_texts):
     assert sorted_rows(near_copies(spark, str(sample_dir))) == all_pairs_components(sample_texts.values())
 
 
+def test_the_query_matches_its_sql(spark, sample_texts, tmp_path):
+    folder = write_corpus(tmp_path, [*sample_texts.values(), *ODD_TEXTS * 2])
+    assert_same_rows(near_copies(spark, str(folder)), stated_result("near_copies", folder))
+
+
 def test_short_texts_case_chains_and_the_exact_threshold(spark):
     rng = random.Random(3)
     words, others, chain = (prose(rng, n).split() for n in (22, 22, 200))

@@ -10,7 +10,8 @@ from shopstrata.llm import substring_dedup
 from shopstrata.llm.automaton import SuffixAutomaton
 from shopstrata.llm.queries import repeated_passages
 from shopstrata.llm.substring_dedup import remove_repeated_passages, shortened_documents
-from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose, words_of, write_corpus
+from tests.llm.support import ODD_TEXTS, by_id, corpus, edited, prose, stated_result, words_of, write_corpus
+from tests.support import assert_same_rows
 
 
 def remaining_words(texts, size):
@@ -49,6 +50,11 @@ def test_the_query_matches_remembering_every_window(spark, sample_texts, tmp_pat
     assert [removed for _, _, removed, _ in wanted[-3:]] == [0, 0, 50]
 
 
+def test_the_query_matches_its_sql(spark, sample_texts, tmp_path):
+    folder = write_corpus(tmp_path, [*sample_texts.values(), *ODD_TEXTS])
+    assert_same_rows(repeated_passages(spark, str(folder)), stated_result("repeated_passages", folder))
+
+
 @pytest.mark.parametrize("shard_words, broadcast_bytes", [(7, 0), (1000, 600)])
 def test_the_delivery_of_shards_never_changes_the_result(spark, monkeypatch, shard_words, broadcast_bytes):
     rng = random.Random(shard_words)
