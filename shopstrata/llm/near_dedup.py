@@ -2,9 +2,10 @@
 
 Candidate pairs are never listed. Documents with equal sets are first reduced to one. The members of
 a bucket then meet in blocks of bounded size, and a block returns only a spanning forest of its
-links. Most buckets are one block. In a larger one, the members that this leaves outside its main
-group are afterwards compared with all its blocks, so splitting a bucket loses no link. Exact bounds
-on shared shingles spare them that where they can, and keep several large groups of a bucket apart.
+links. Most buckets are one block. In a larger one, its most typical member joins every block, and
+the members that this leaves outside its main group are afterwards compared with all its blocks, so
+splitting a bucket loses no link. Exact bounds on the shingles that different groups share spare
+them that where they can, and keep several large groups of a bucket apart.
 """
 
 from functools import partial
@@ -26,7 +27,7 @@ _BLOCK_SHINGLES = 400_000
 _SIGNED = pa.schema(
     {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())}
 )
-_SETS = pa.schema({"doc_id": pa.int64(), "shingles": pa.list_(pa.int64())})
+_SETS = pa.schema({"doc_id": pa.int64(), "component": pa.int64(), "shingles": pa.list_(pa.int64())})
 _LINKS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64()})
 
 
@@ -40,7 +41,7 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
 def _list_shingles(similarity: Similarity, batches: Batches) -> Batches:
     for batch in slices(batches):
         sets = [shingles.view(np.int64) for shingles in similarity.shingle_sets(batch["text"])]
-        yield pa.record_batch([batch["doc_id"], sets], _SETS)
+        yield pa.record_batch([batch["doc_id"], batch["component"], sets], _SETS)
 
 
 def _spanning_links(similarity: Similarity, block: pa.Table) -> pa.Table:
@@ -86,7 +87,20 @@ def _bucket_members(signed: DataFrame, block_size: int, scratch: Scratch) -> Dat
         n_blocks=_blocks_needed(block_size),
     )
     different = summarize(buckets, ["first_id", "roster", "n_blocks"], bucket="min(bucket)")
-    return scratch.keep(lookup(members, different.drop("roster"), "bucket", "inner"))
+    return scratch.keep(lookup(members, different.select("bucket", "n_blocks"), "bucket", "inner"))
+
+
+def _first_seats(members: DataFrame) -> DataFrame:
+    """Seat each member in one block of its bucket, and the hub of a divided bucket in all of them.
+
+    The hub is the member whose divided buckets are largest in all. Each edit takes a copy out of
+    some buckets of its original, so this finds the text that the others derive from, whatever its id.
+    """
+    own_block = _block_among("n_blocks")
+    divided = derive(members.where("n_blocks > 1"), reach="sum(n_blocks) OVER (PARTITION BY doc_id)")
+    hubs = summarize(divided, ["bucket", "n_blocks"], doc_id="min(struct(-reach, doc_id)).doc_id")
+    visits = derive(hubs, block="explode(sequence(0, n_blocks - 1))").where(f"block <> {own_block}")
+    return union_all([derive(members, block=own_block), visits])
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -102,7 +116,8 @@ def _with_component(rows: DataFrame, components: DataFrame, node: str) -> DataFr
 
 
 def _shingle_sets(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    return map_batches(texts.join(members, "doc_id", "left_semi"), partial(_list_shingles, similarity), _SETS)
+    chosen = join_findings(texts, members.select("doc_id", "component").distinct(), "inner")
+    return map_batches(chosen, partial(_list_shingles, similarity), _SETS)
 
 
 def _could_link(common: str, similarity: Similarity) -> str:
@@ -111,13 +126,23 @@ def _could_link(common: str, similarity: Similarity) -> str:
     return f"{common} * {similarity.ratio.denominator} >= {union} * {similarity.ratio.numerator}"
 
 
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components, with the ``smallest`` set size there."""
+    buckets = summarize(members, ["bucket"], smallest="min(n_shingles)", mixed="min(component) < max(component)")
+    return lookup(members, buckets.where("mixed").drop("mixed"), "bucket", "inner")
+
+
 def _still_linkable(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out members with so many shingles of their own that no other member can be near them."""
-    shingles = _shingle_sets(members, texts, similarity).selectExpr("doc_id", "explode(shingles) AS shingle")
-    unshared = summarize(shingles, ["shingle"], doc_id="min(doc_id)", holders="count(*)").where("holders = 1")
-    rows = lookup(members, summarize(unshared, ["doc_id"], n_unshared="count(*)"), "doc_id")
-    rows = lookup(rows, summarize(members, ["bucket"], smallest="min(n_shingles)"), "bucket")
-    return rows.where(_could_link("(n_shingles - coalesce(n_unshared, 0))", similarity))
+    """The members that share enough shingles with other components to be near a document in one.
+
+    What a component shares only within itself cannot link it to another. Many small groups of pages
+    that have just a template in common therefore all drop out here.
+    """
+    shingles = _shingle_sets(members, texts, similarity)
+    shingles = shingles.selectExpr("doc_id", "component", "explode(shingles) AS shingle")
+    spread = summarize(shingles, ["shingle"], mixed="min(component) < max(component)").where("mixed")
+    shared = summarize(lookup(shingles, spread, "shingle", "left_semi"), ["doc_id"], common="count(*)")
+    return members.join(shared, "doc_id").where(_could_link("common", similarity)).drop("common", "smallest")
 
 
 def _shared_with_crowd(visitors: DataFrame, residents: DataFrame, sets: DataFrame) -> DataFrame:
@@ -153,8 +178,7 @@ def _with_crowds_apart(
     visitors = visitors.join(_shared_with_crowd(visitors, residents, sets), ["doc_id", "crowd"])
     moved = union_all([residents, visitors.where(_could_link("common", similarity))])
     moved = derive(moved, bucket="xxhash64(bucket, crowd)").select(*rows.columns)
-    rows = scratch.keep(rows.where("own_size = 0").union(moved))
-    return lookup(rows, summarize(rows, ["bucket"], n_blocks=_blocks_needed(block_size)), "bucket", "inner")
+    return scratch.keep(rows.where("own_size = 0").union(moved))
 
 
 def _stray_seats(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame | None:
@@ -164,7 +188,8 @@ def _stray_seats(members: DataFrame, block_size: int, scratch: Scratch) -> DataF
     strays = scratch.keep(lookup(members, main, ["bucket", "component"], "left_anti"))
     if strays.isEmpty():
         return None
-    parties = summarize(strays, ["bucket"], n_parties=_blocks_needed(block_size))
+    blocks = summarize(members, ["bucket"], n_blocks=_blocks_needed(block_size))
+    parties = summarize(strays, ["bucket"], n_parties=_blocks_needed(block_size)).join(blocks, "bucket")
     guests = derive(
         lookup(strays, parties, "bucket", "inner"),
         party=_block_among("n_parties"),
@@ -182,14 +207,14 @@ def _components(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int, scratch: Scratch
 ) -> DataFrame:
     """The connected components of all confirmed links between members of a bucket."""
-    own_blocks = f"IF(doc_id = first_id, sequence(0, n_blocks - 1), array({_block_among('n_blocks')}))"
-    links = _confirmed_links(derive(members, block=f"explode({own_blocks})"), texts, similarity)
+    links = _confirmed_links(_first_seats(members), texts, similarity)
     components = connected_components(links, "doc_id", "other_id")
 
-    divided = members.where("n_blocks > 1")
+    divided = members.where("n_blocks > 1").drop("n_blocks")
+    divided = scratch.keep(_unsettled(_with_component(divided, components, "doc_id")))
     if divided.isEmpty():
         return components
-    divided = scratch.keep(_with_component(_still_linkable(divided, texts, similarity), components, "doc_id"))
+    divided = scratch.keep(_still_linkable(divided, texts, similarity))
     seats = _stray_seats(_with_crowds_apart(divided, texts, similarity, block_size, scratch), block_size, scratch)
     if seats is None:
         return components

@@ -78,20 +78,46 @@ def two_templates(rng, copies):
     return [" ".join([*template, f"end{rng.random()}"]) for template in (words, other) for _ in range(copies)]
 
 
-def test_the_copies_of_two_similar_templates_are_not_all_compared(spark, monkeypatch):
-    texts, seatings, confirm = two_templates(random.Random(6), 200), [], near_dedup._confirmed_links
+@pytest.fixture
+def seatings(monkeypatch):
+    """For each pass of comparisons, which documents it seated in which bucket."""
+    recorded, confirm = [], near_dedup._confirmed_links
 
     def recording(seats, *arguments):
-        seatings.append(seats.select("bucket", "doc_id").toPandas())
+        recorded.append(seats.select("bucket", "doc_id").toPandas())
         return confirm(seats, *arguments)
 
     monkeypatch.setattr(near_dedup, "_confirmed_links", recording)
+    return recorded
+
+
+def test_the_copies_of_two_similar_templates_are_not_all_compared(spark, seatings):
+    texts = two_templates(random.Random(6), 200)
     assert sorted_rows(near_duplicates(corpus(spark, texts), STRICT, block_size=8)) == all_pairs_components(texts)
     first_pass, *later_passes = seatings
     assert (first_pass.doc_id // 200).groupby(first_pass.bucket).nunique().max() == 2
     assert not later_passes
 
 
+def test_many_small_groups_on_one_template_are_not_all_compared(spark, seatings):
+    rng = random.Random(8)
+    template = prose(rng, 200)
+    pages = [f"{template} {prose(rng, 30)}" for _ in range(100)]
+    texts = [f"{page} {ending}" for page in pages for ending in ("one", "two")]
+    assert sorted_rows(near_duplicates(corpus(spark, texts), STRICT, block_size=8)) == all_pairs_components(texts)
+    assert seatings[0].bucket.value_counts().max() > len(texts) / 3
+    assert sum(map(len, seatings[1:])) == 0
+
+
+def test_copies_that_are_near_only_a_late_original_are_not_all_compared(spark, seatings):
+    rng = random.Random(9)
+    original = prose(rng, 300)
+    texts = [*(edited(rng, original, 7) for _ in range(200)), original]
+    found = sorted_rows(near_duplicates(corpus(spark, texts), STRICT, block_size=8))
+    assert found == [(doc_id, 298, 0, doc_id == 0) for doc_id in range(len(texts))]
+    assert sum(map(len, seatings[1:])) == 0
+
+
 def test_keeping_crowds_apart_leaves_every_linked_pair_in_one_bucket(spark):
     rng = random.Random(7)
     texts = two_templates(rng, 6)
