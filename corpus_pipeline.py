@@ -9,13 +9,16 @@ with the greatest text stays. Other columns are dropped, and an empty table give
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.files import Folder
 from shopstrata.llm.corpus import documents, join_findings, read_table, trimmed
 from shopstrata.llm.line_dedup import drop_repeated_lines
 from shopstrata.llm.near_dedup import near_duplicates
 from shopstrata.llm.pii import find_personal_data, redact
+from shopstrata.llm.progress import Progress
 from shopstrata.llm.queries import corpus_toxicity_model, training_pieces
 from shopstrata.llm.toxicity import score_toxicity
 from shopstrata.runtime import materialize, session_builder
@@ -64,17 +67,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of the corpus folder ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` of the corpus folder ``sf_dir``.
+
+    With a ``work_dir``, each stage's result stays there under the stage's name, and a later run on
+    the same corpus goes on after the last complete one. Otherwise they last as long as the application.
+    """
     rows = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    progress = Progress(spark, work_dir, sf_dir) if work_dir else None
+    for name, stage in STAGES:
+        build = partial(stage, spark, rows, sf_dir)
+        rows = progress.completed(name, build) if progress else materialize(build())
     return rows
 
 
-if __name__ == "__main__":
+def main() -> None:
+    """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_dir", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("out_dir", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="a folder that keeps each stage's result, so that a stopped run can go on")
     arguments = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), arguments.corpus_dir).write.parquet(arguments.out_dir)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    if Folder(spark, arguments.out_dir).exists():
+        parser.error(f"{arguments.out_dir} exists already")
+    run(spark, arguments.corpus_dir, arguments.work_dir).write.parquet(arguments.out_dir)
+
+
+if __name__ == "__main__":
+    main()
