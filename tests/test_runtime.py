@@ -6,6 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shopstrata.runtime import Scratch, TableJobError, for_each_table, shared_folder
+from tests.support import executed_plans
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -42,6 +43,16 @@ def test_a_retried_task_is_stored_and_counted_once(spark, lake):
     assert table.overwrite(rows) == table.read().count() == table.read().distinct().count() == 10_000
 
 
+def test_concurrent_tables_are_built_under_their_callers_job_description(spark, lake):
+    def build(name):
+        return lake.table("silver", name).overwrite(spark.range(3).toDF(f"id_of_{name}"))
+
+    with executed_plans(spark, "two tables") as plans:
+        for_each_table(spark, "silver", ["one", "other"], build)
+    writes = "\n".join(plan for plan in plans if "InsertIntoHadoopFsRelation" in plan)
+    assert "id_of_one" in writes and "id_of_other" in writes
+
+
 def test_no_table_is_started_after_a_failure(spark):
     started = []
 
