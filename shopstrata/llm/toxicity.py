@@ -1,7 +1,7 @@
 """Learn what toxic text looks like from labelled documents, and score a corpus with it.
 
-Spark draws a bounded sample of the labelled documents, counts all their terms and keeps those that
-go with the label. The classifier is fitted on these terms, and scoring is one pass without a shuffle.
+Spark draws a bounded sample of the labelled documents, counts the terms of its different texts and keeps
+all that go with the label. The classifier is fitted on these, and scoring is one pass without a shuffle.
 """
 
 from collections import Counter
@@ -61,15 +61,21 @@ def _encode_swaps(vocabulary: pa.Array, identity_terms: Sequence[str], batches:
                 yield [term for term in before if term in changed], [term for term in after if term in changed]
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that are clearly denser in toxic text than in other text, the clearest first."""
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One document for each text and label. Only digests of the texts are shuffled."""
+    firsts = summarize(derive(sample, digest="sha2(text, 256)"), ["digest", "label"], doc_id="min(doc_id)")
+    return sample.join(F.broadcast(firsts.select("doc_id")), "doc_id", "left_semi")
+
+
+def _telling_terms(sample: DataFrame) -> list[str]:
+    """All terms that are clearly denser in toxic text than in other text, the clearest first."""
     share = "coalesce((sum(label * octet_length(text)) + 1) / (sum(octet_length(text)) + 2), 0.5)"
     rate = number(summarize(sample, [], share=share).first().share)
     counts = summarize(map_batches(sample, _count_terms, _COUNTS), ["term"], n="sum(uses)", k="sum(toxic)")
     evidence = f"2 * (k * ln(k / n / {rate}) + IF(k = n, 0, (n - k) * ln((1 - k / n) / (1 - {rate}))))"
     denser = counts.where(f"k / {rate} >= {_MIN_DENSITY_RATIO} * (n - k) / (1 - {rate})")
     telling = derive(denser, evidence=evidence).where(f"evidence > {_MIN_EVIDENCE}")
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()]
+    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").collect()]
 
 
 def _tallied(rows: DataFrame) -> pa.Table:
@@ -83,7 +89,6 @@ def train_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 30_000,
-    max_terms: int = 4096,
     sparsity: float = 0.3,
     fairness: float = 1.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
@@ -91,14 +96,15 @@ def train_toxicity(
     """Fit a model on the texts of at most ``max_examples`` labelled documents, drawn by a hash of the id.
 
     ``fairness`` weighs the penalty for a score that changes when one of ``identity_terms`` is
-    swapped, and ``sparsity`` that for using a term at all. The model has at most ``max_terms``.
+    swapped, and ``sparsity`` that for using a term at all. Every term that goes with the label enters
+    the fit. Equal texts count once when terms are chosen, as a copy is no new evidence about its words.
     Null and contradictory labels, and those of unknown documents, are ignored. Without any, every
     text scores 0.1.
     """
     drawn = binary_labels(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with Scratch(docs.sparkSession) as scratch:
         sample = scratch.keep(documents(docs).join(F.broadcast(drawn), "doc_id"), "zstd")
-        terms = _telling_terms(sample, max_terms)
+        terms = _telling_terms(_without_copies(sample))
         vocabulary = pa.array(terms, pa.string())
         examples = _tallied(map_batches(sample, partial(_encode_examples, vocabulary), _EXAMPLES))
         swaps = _tallied(map_rows(sample, partial(_encode_swaps, vocabulary, identity_terms), _SWAPS))

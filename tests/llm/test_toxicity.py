@@ -1,5 +1,7 @@
 import random
+import string
 import zlib
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,6 +53,28 @@ def test_the_penalty_clears_neutral_mentions_of_a_group(spark):
     assert (fair.scores(neutral) < 0.1).all() and (fair.scores(insulting) > 0.3).all()
 
 
+def test_copies_of_a_long_toxic_document_do_not_hide_other_insults(spark):
+    # The insults are made up for the test.
+    rng, insults = random.Random(17), [f"{letter}rude" for letter in "abcdefgh"]
+    harmless = " ".join("".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(2000))
+    toxic = [f"{prose(rng, 20, 50)} {insult}" for insult in insults * 10] + [f"{harmless} arude"] * 300
+    docs = corpus(spark, toxic + [prose(rng, 200, 50) for _ in range(500)])
+    model = train_toxicity(docs, labelled(spark, [1] * len(toxic) + [0] * 500))
+    assert (model.scores(pa.array(insults)) > 0.3).all()
+    assert model.scores(pa.array([harmless]))[0] < 0.3
+
+
+def test_every_telling_term_enters_the_fit(spark):
+    # Made-up insults of three letters, so that each is exactly one term.
+    rng = random.Random(18)
+    insults = rng.sample(["".join(letters) for letters in product(string.ascii_lowercase, repeat=3)], 4500)
+    toxic = [insult + mark for insult in insults for mark in ".!?"]
+    docs = corpus(spark, toxic + [prose(rng, 20, 50) for _ in range(15_000)])
+    model = train_toxicity(docs, labelled(spark, [1] * len(toxic) + [0] * 15_000), identity_terms=())
+    assert set(model.terms) == set(insults)
+    assert (model.scores(pa.array(insults)) > 0.3).all()
+
+
 @pytest.mark.parametrize("marks", [[], [None, 7]])
 def test_without_usable_labels_nothing_is_rejected(spark, marks):
     docs = corpus(spark, ["some text", None])
