@@ -1,6 +1,6 @@
 """Turn a raw corpus into packed training sequences.
 
-Toxic documents go, then repeated runs of lines and near copies; personal data is redacted, and the
+Toxic documents go, then repeated lines and near copies; personal data is redacted, and the
 rest is tokenized and packed. Each stage's result is written as Parquet and read back by the next.
 
 All stages treat odd rows alike. A null text is an empty text, and null languages and sources pass
@@ -37,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and the documents that held nothing else."""
+    """Delete later copies of lines, and the documents that held nothing else."""
     shortened = drop_repeated_lines(docs, carry=CARRIED)
     return _as_documents(shortened.where(f"n_removed = 0 OR {trimmed('text')} <> ''"))
 

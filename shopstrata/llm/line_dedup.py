@@ -62,12 +62,13 @@ def _maximal_runs(copies: DataFrame) -> DataFrame:
     return summarize(runs, ["doc_id"], runs="sort_array(collect_list(struct(start, stop, source_id)))")
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 2, carry: Sequence[str] = ()) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1, carry: Sequence[str] = ()) -> DataFrame:
     """Delete each run of ``min_lines`` or more lines that also starts at an earlier place.
 
     Earlier means in a document with a smaller id, or further up in the same one. Lines end at LF
     and are compared by a 128-bit hash, without their outer white space. Blank lines neither count
-    nor interrupt a run, and go only if they lie inside one.
+    nor interrupt a run, and go only if they lie inside one. By default every later copy of a line
+    goes. A greater ``min_lines`` spares shorter runs, even those that are a whole document.
 
     Returns per document the remaining ``text``, ``n_lines`` (before), ``n_removed`` and ``removed``:
     the deleted runs with ``first_line`` and ``last_line``, from 0, and the ``source_id`` of the

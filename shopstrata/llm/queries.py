@@ -27,7 +27,7 @@ HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
 def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Every document without the runs of two or more lines that occur earlier in the corpus."""
+    """Every document without the lines that occur earlier in the corpus."""
     return drop_repeated_lines(read_table(spark, corpus_dir, "documents"))
 
 

@@ -3,13 +3,14 @@ from os.path import commonprefix
 
 import pytest
 
+from corpus_pipeline import drop_copied_lines
 from shopstrata.llm.corpus import WHITE_SPACE
 from shopstrata.llm.line_dedup import drop_repeated_lines
 from shopstrata.llm.queries import deduplicated_lines
 from shopstrata.llm.suffix_array import suffix_array
-from shopstrata.operators.frames import summary_frame
+from shopstrata.operators.frames import derive, summary_frame
 from shopstrata.runtime import Scratch
-from tests.llm.support import MANY_PARTITIONS, ODD_TEXTS, by_id, corpus
+from tests.llm.support import MANY_PARTITIONS, ODD_TEXTS, by_id, corpus, write_corpus
 from tests.support import physical_plan, settings, sorted_rows
 
 
@@ -48,13 +49,22 @@ def test_the_suffix_array_and_its_common_prefixes_match_plain_sorting(spark):
 
 def test_a_later_run_goes_and_a_single_repeated_line_stays(spark):
     texts = ["a\nb\nc\nd", "x\nb\r\n\n c\ny\nd", "a\nb\nc\nd", "k\nk\nk\nk"]
-    found = by_id(drop_repeated_lines(corpus(spark, texts)))
+    found = by_id(drop_repeated_lines(corpus(spark, texts), min_lines=2))
     assert [row["text"] for row in found.values()] == ["a\nb\nc\nd", "x\ny\nd", "", "k"]
     assert found[1]["removed"] == [{"first_line": 1, "last_line": 3, "source_id": 0}]
     assert (found[1]["n_lines"], found[1]["n_removed"], found[0]["removed"]) == (6, 3, [])
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
+def test_the_query_and_the_stage_delete_a_copy_of_a_single_line(spark, tmp_path):
+    texts = ["a long paragraph\nfooter", "own\na long paragraph\nmore\nfooter", "a long paragraph"]
+    found = by_id(deduplicated_lines(spark, str(write_corpus(tmp_path, texts))))
+    assert [row["text"] for row in found.values()] == [texts[0], "own\nmore", ""]
+    assert found[2]["removed"] == [{"first_line": 0, "last_line": 0, "source_id": 0}]
+    staged = by_id(drop_copied_lines(spark, derive(corpus(spark, texts), lang="'en'", source="'a'"), str(tmp_path)))
+    assert [row["text"] for row in staged.values()] == [texts[0], "own\nmore"]
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
 def test_random_texts_match_a_sliding_window(spark, min_lines):
     rng = random.Random(min_lines)
     lines = ["a", "b", "c", " a\r", "", " \t", "é"]
@@ -65,7 +75,7 @@ def test_random_texts_match_a_sliding_window(spark, min_lines):
 
 def test_the_query_matches_a_sliding_window(spark, sample_dir, sample_texts):
     found = by_id(deduplicated_lines(spark, str(sample_dir)))
-    assert [row["text"] for row in found.values()] == without_seen_runs(sample_texts.values(), 2)
+    assert [row["text"] for row in found.values()] == without_seen_runs(sample_texts.values(), 1)
     assert sum(row["n_removed"] for row in found.values()) > 0
 
 
