@@ -130,7 +130,7 @@ KINDS = (
     Kind(
         "masked_email",
         rf"(?<![\w.+-])[\w.+-]++(?:{_spelt_out('at')})[\w-]++(?:(?:{_spelt_out('dot')}|\.)[\w-]++)++",
-        hint=r"[\[(](?i:at)[\])]| dot ",
+        hint=_spelt_out("at"),
         regex=_vote(_has(r"[\[(](?i:at)[\])]")),
         gazetteer=_vote(_has(rf"(?i)\b(?:{MAIL_PROVIDERS})\W+dot\b"), _has(rf"(?i)^(?:{ROLE_MAILBOXES})\b")),
         context=_cues(_MAIL_CUES),

@@ -84,6 +84,17 @@ def test_votes_add_spans_and_context_tells_lookalikes_apart(spark):
     assert redacted(spark, [*cases, *harmless]) == [*cases.values(), *harmless]
 
 
+def test_masked_addresses_are_found_however_they_are_spelt(spark):
+    cases = {
+        "john AT gmail DOT com": "[MASKED_EMAIL]",
+        "john at gmail [dot] com": "[MASKED_EMAIL]",
+        "john(At)gmail(Dot)com": "[MASKED_EMAIL]",
+        "write to jo at mail.example": "write to [MASKED_EMAIL]",
+    }
+    harmless = ["we met at noon", "have a look at shop.example"]
+    assert redacted(spark, [*cases, *harmless]) == [*cases.values(), *harmless]
+
+
 def test_a_labeler_that_mostly_votes_alone_is_not_distrusted_for_it(spark):
     keys = [f"abcdef{n:04}abcdef" for n in range(500)]
     texts = [*(f"token: {key}" for key in keys), f"see {keys[0]}"]
