@@ -124,6 +124,11 @@ def binomial_cdf(failures: str, trials: str, rate: str) -> str:
     return f"aggregate({counts}, 0D, (total, k) -> total + {_binomial_term('k', trials, rate)})"
 
 
+def _error_level(n_strata: int, rules: Sequence[Rule], confidence: float) -> float:
+    """The error probability that is left for one rule in one stratum."""
+    return (1 - confidence) / max(1, n_strata * len(rules))
+
+
 def certified_cutoffs(holdout: DataFrame, rules: Sequence[Rule], confidence: float) -> DataFrame:
     """Per ``stratum`` and ``rule`` the ``cutoff`` to use, from measures with a ``label`` (1 is good).
 
@@ -131,8 +136,7 @@ def certified_cutoffs(holdout: DataFrame, rules: Sequence[Rule], confidence: flo
     middle one of those that most outnumber good rejections with bad ones. A rule has no row if
     nothing is certified, or if it would reject no more bad documents than good ones.
     """
-    n_strata = holdout.select("stratum").distinct().count()
-    level = (1 - confidence) / max(1, n_strata * len(rules))
+    level = _error_level(holdout.select("stratum").distinct().count(), rules, confidence)
     tests = ", ".join(
         f"{literal(rule.name)}, {number(rule.risk)}, double({rule.measure}), "
         f"array({', '.join(map(number, rule.cutoffs))})"
@@ -153,6 +157,16 @@ def certified_cutoffs(holdout: DataFrame, rules: Sequence[Rule], confidence: flo
     return summarize(ranked.where("best"), ["stratum", "rule", "risk", "n_good"], cutoff=middle)
 
 
+def _borne_out(cutoffs: DataFrame, holdout: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per ``carried`` value, the cutoffs that stay within their risk on its own good documents."""
+    values = ", ".join(f"{literal(rule.name)}, double({rule.measure})" for rule in rules)
+    good = holdout.where("label = 1")
+    good = good.selectExpr("carried", "stratum", f"stack({len(rules)}, {values}) AS (rule, value)")
+    tried = lookup(good, cutoffs, ["stratum", "rule"], "inner")
+    shares = summarize(tried, ["carried", "rule", "risk", "cutoff"], lost="count_if(value > cutoff) / count(*)")
+    return shares.where("lost <= risk")
+
+
 def judge_quality(
     docs: DataFrame,
     labels: DataFrame,
@@ -160,7 +174,6 @@ def judge_quality(
     label: str = "quality",
     rules: Sequence[Rule] = RULES,
     confidence: float = 0.95,
-    min_labels: int = 1000,
 ) -> DataFrame:
     """Per document: its ``text_measures``, ``kept``, the ``failed_rules`` and the ``cutoffs`` applied.
 
@@ -169,24 +182,31 @@ def judge_quality(
     the good documents that pass the base, in every stratum at once. This assumes that the labelled
     documents are a random sample of their stratum.
 
-    Strata with fewer than ``min_labels`` labelled documents, and a null or empty one, are pooled;
-    the guarantee then holds for the pool, whose ``stratum`` is null. Without enough labels no rule
-    applies. Null and contradictory labels are ignored. Null and empty texts fail the base, and long
+    Every stratum is certified on its own labels, unless they are so few that no cutoff could pass
+    even without a loss. Such strata, and a null or empty one, are pooled; the guarantee then holds
+    only for the pool, whose ``stratum`` is null. A member takes just those of the pool's cutoffs
+    that stay within their risk on its own good documents, and none if it has no such labels.
+
+    Null and contradictory labels are ignored. Null and empty texts fail the base, and long
     ones are measured whole. Rows without an id are left out, a repeated id counts once, other
     columns are ignored, and an empty table gives no rows.
     """
     measures = text_measures(docs, [stratum])
-    measures = materialize(derive(measures, carried=f"string(carried.{quoted(stratum)})"))
+    measures = materialize(derive(measures, carried=f"coalesce(string(carried.{quoted(stratum)}), '')"))
     holdout = materialize(measures.where("NOT base_failed").join(binary_labels(labels, label), "doc_id"))
-    sizes = summarize(holdout, ["carried"], size="count(*)")
-    strata = project(sizes.where(f"size >= {min_labels}"), "carried", stratum="carried")
+    sizes = summarize(holdout, ["carried"], n_good="count_if(label = 1)")
+    least_p_value = f"pow(1 - {number(max(rule.risk for rule in rules))}, n_good)"
+    testable = sizes.where(f"{least_p_value} <= {number(_error_level(sizes.count(), rules, confidence))}")
+    strata = project(testable, "carried", stratum="carried")
 
     def stratified(rows: DataFrame) -> DataFrame:
-        return derive(lookup(rows, strata, "carried"), stratum="coalesce(stratum, '')").drop("carried")
+        return derive(lookup(rows, strata, "carried"), stratum="coalesce(stratum, '')")
 
-    cutoffs = certified_cutoffs(stratified(holdout), rules, confidence)
+    holdout = stratified(holdout)
+    cutoffs = _borne_out(certified_cutoffs(holdout, rules, confidence), holdout, rules)
     by_rule = "map_from_entries(sort_array(collect_list(struct(rule, cutoff))))"
-    rows = lookup(stratified(measures), summarize(cutoffs, ["stratum"], cutoffs=by_rule), "stratum")
+    applied = materialize(summarize(cutoffs, ["carried"], cutoffs=by_rule))
+    rows = lookup(stratified(measures), applied, "carried").drop("carried")
     exceeded = {rule.name: f"{rule.measure} > cutoffs[{literal(rule.name)}]" for rule in rules}
     return derive(
         derive(rows, failed_rules=names_where(exceeded)),

@@ -91,6 +91,26 @@ def test_each_stratum_gets_its_own_cutoff_and_small_ones_share_one(spark):
     ]
     marks = [(doc_id, int(good)) for doc_id, (_, good) in enumerate(kinds)] + [(None, 1), (1, 0), (2, None)]
     docs = summary_frame(spark, rows, "doc_id bigint, text string, lang string")
-    found = by_id(judge_quality(docs, summary_frame(spark, marks, "doc_id bigint, quality int"), min_labels=400))
+    found = by_id(judge_quality(docs, summary_frame(spark, marks, "doc_id bigint, quality int")))
     assert [row["kept"] for row in found.values()] == [good for _, good in kinds]
     assert {row["stratum"] for row in found.values()} == {"code", "prose", None}
+
+
+def judged(spark, kinds):
+    """The verdicts on one labelled document for each language, number of symbols and label."""
+    rng = random.Random(19)
+    rows = [(n, prose(rng, 60) + "#" * symbols, lang, good) for n, (lang, symbols, good) in enumerate(kinds)]
+    docs = summary_frame(spark, rows, "doc_id bigint, text string, lang string, quality int")
+    return list(by_id(judge_quality(docs, docs)).values())
+
+
+def test_a_stratum_is_certified_alone_as_soon_as_its_labels_allow(spark):
+    kinds = [("code", 30, 1), ("prose", 0, 1)] * 270 + [("code", 50, 0), ("prose", 20, 0)] * 20
+    found = judged(spark, kinds)
+    assert [(row["stratum"], row["kept"]) for row in found] == [(lang, good) for lang, _, good in kinds]
+
+
+def test_a_stratum_that_differs_from_its_pool_keeps_its_good_documents(spark):
+    kinds = [(lang, 0, 1) for lang in "abcd" * 200] + [(lang, 20, 0) for lang in "abcd" * 20]
+    kinds += [("code", 30, 1), ("unlabelled", 30, None)] * 4
+    assert [row["kept"] for row in judged(spark, kinds)] == [good != 0 for *_, good in kinds]
