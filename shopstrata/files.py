@@ -1,15 +1,28 @@
 """The few file operations that jobs need, on whichever file system Spark itself uses for a path."""
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def list_in_batches(spark: SparkSession) -> None:
+    """Have the session list many paths in a few tasks per core, unless its owner has chosen a number.
+
+    By default Spark starts a task for each path, whose report to the driver outweighs the listing.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(32, 2 * spark.sparkContext.defaultParallelism))
+
 
 class Folder:
     """A location on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -40,6 +53,26 @@ class Folder:
             sizes[root.relativize(status.getPath().toUri()).getPath()] = status.getLen()
         return sizes
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The relative paths of the entries that match a glob pattern."""
+        root = self._fs.makeQualified(self._at("")).toString()
+        found = self._fs.globStatus(self._at(pattern)) or []
+        return [status.getPath().toString().removeprefix(f"{root}/") for status in found]
+
+    def parquet_sizes(self, names: Collection[str]) -> dict[str, int]:
+        """The bytes of the Parquet files that readers see below the named entries, by their relative paths.
+
+        Spark lists them in bulk, whereas ``file_sizes`` makes several calls for every file.
+        """
+        if not names:
+            return {}
+        list_in_batches(self._spark)
+        reader = self._spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        files = reader.load([f"{self.path}/{name}" for name in names]).select("path", "length")
+        found = files.coalesce(self._spark.sparkContext.defaultParallelism).collect()
+        root = self._fs.makeQualified(self._at("")).toString()
+        return {path.removeprefix(f"{root}/"): size for path, size in found}
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not in use."""
         self._fs.mkdirs(self._at(new_name).getParent())

@@ -65,7 +65,6 @@ class Scratch(TemporaryFolder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, shared_folder(spark))
-        self._spark = spark
 
     def keep(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Compute the rows once, and return a scan of the stored result."""

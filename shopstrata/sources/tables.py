@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.files import Folder, OwnFolder
+from shopstrata.files import Folder, OwnFolder, list_in_batches
 from shopstrata.functions.sql import quoted
 from shopstrata.operators.frames import derive, measured, project, union_all
 
@@ -136,6 +136,7 @@ class Table:
         schema, layouts = StructType.fromJson(version.schema), defaultdict(list)
         for folder in folders:
             layouts[tuple(re.findall(r"(\w+)=", folder))].append(f"{self._data.path}/{folder}")
+        list_in_batches(self.spark)
         # One scan can span only folders that are nested alike.
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         scans = [reader.parquet(*paths) for paths in layouts.values()]
@@ -160,34 +161,40 @@ class Table:
 
     def data_files(self) -> dict[str, int]:
         """The bytes of each Parquet file of the current version."""
-        entries, sizes = self._folders(), self._data.file_sizes()
-        return {file: size for file, size in sizes.items() if _is_data_file(file) and _entry_of(file, entries)}
+        entries = self._folders()
+        sizes = self._data.parquet_sizes(set(map(_write_of, entries)))
+        return {file: size for file, size in sizes.items() if _entry_of(file, entries)}
 
-    def _replace_files(self, files: Collection[str], rows: DataFrame, n_files: int | None = None) -> None:
-        """Publish ``rows`` in place of some files. The others in their folders are then listed singly."""
+    def _entries_without(self, files: Collection[str], stored: Collection[str]) -> dict[str, int | None]:
+        """What is left if some of the ``stored`` files go. The others in their folders are listed singly."""
         entries = self._folders()
         opened = {_entry_of(file, entries) for file in files}
         kept = {entry: partition for entry, partition in entries.items() if entry not in opened}
-        for file in self.data_files().keys() - files:
+        for file in set(stored).difference(files):
             if entry := _entry_of(file, opened):
                 kept[file] = entries[entry]
-        self._commit(rows, kept, batch=self._current().batch, n_files=n_files)
+        return kept
 
     def compact(self, target_bytes: int = 128 << 20) -> None:
         """Merge each partition's files of less than half the target size. Stop the table's writer first."""
-        entries, small = self._folders(), defaultdict(dict)
-        for file, size in self.data_files().items():
+        entries, stored, small = self._folders(), self.data_files(), defaultdict(dict)
+        for file, size in stored.items():
             if 2 * size < target_bytes:
                 small[entries[_entry_of(file, entries)]][file] = size
         if files := {file: size for group in small.values() if len(group) > 1 for file, size in group.items()}:
-            self._replace_files(files, self._scan(self._current(), files), -(-sum(files.values()) // target_bytes))
+            version, n_files = self._current(), -(-sum(files.values()) // target_bytes)
+            # A folder of only small files is opened as a whole, in one listing.
+            whole = entries.keys() - {_entry_of(file, entries) for file in stored.keys() - files}
+            rows = self._scan(version, {_entry_of(file, whole) or file for file in files})
+            self._commit(rows, self._entries_without(files, stored), batch=version.batch, n_files=n_files)
 
     def rewrite(self, affected: Callable[[DataFrame], DataFrame], mend: Callable[[DataFrame], DataFrame]) -> int:
         """Pass just the files with ``affected`` rows through ``mend``, and return the number of those rows."""
         version = self._current()
         rows = self._scan(version, version.folders, _folder="regexp_extract(_metadata.file_path, '.*/(_write=.*)')")
         if hits := dict(affected(rows).groupBy("_folder").count().collect()):
-            self._replace_files(hits, project(mend(self._scan(version, hits)), *self.columns()))
+            mended = project(mend(self._scan(version, hits)), *self.columns())
+            self._commit(mended, self._entries_without(hits, self.data_files()), batch=version.batch)
         return sum(hits.values())
 
     def purge(self) -> list[str]:
@@ -197,7 +204,16 @@ class Table:
         storage's own retention job.
         """
         entries, left = self._folders(), []
-        for file in sorted(filter(_is_data_file, self._data.file_sizes())):
+        writes = set(self._data.names()) - entries.keys()
+        for write in writes - set(map(_write_of, entries)):
+            if own := _own_writes.pop(f"{self._data.path}/{write}", None):
+                own.remove()
+                writes.remove(write)
+        files = set(self._data.parquet_sizes(writes))
+        # Readers do not see what a failed write has left behind, but it holds rows too.
+        for hidden in self._data.names("*/_temporary"):
+            files.update(f"{hidden}/{name}" for name in Folder(self.spark, f"{self._data.path}/{hidden}").file_sizes())
+        for file in sorted(filter(_is_data_file, files)):
             write, _, name = file.partition("/")
             if _entry_of(file, entries):
                 continue
@@ -326,6 +342,10 @@ def _entry_of(path: str, entries: Collection[str]) -> str | None:
     return next((entry for entry in (path, path.rpartition("/")[0]) if entry in entries), None)
 
 
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
 def _is_data_file(path: str) -> bool:
     return path.endswith(".parquet")
 

@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from shopstrata.files import Folder, OwnFolder
 from shopstrata.sources import tables
 from shopstrata.sources.merging import add_to_totals, append_once, merge, restate
 from shopstrata.sources.tables import UNDATED, Table
-from tests.support import as_rows, settings, sorted_rows
+from tests.support import as_rows, executed_plans, settings, sorted_rows
 
 JAN, FEB, MAR = (date(2023, month, 15) for month in (1, 2, 3))
 
@@ -211,3 +212,24 @@ def test_files_of_earlier_runs_are_reported_and_not_removed(spark, table, monkey
     table.overwrite(spark.range(1))
     (superseded,) = table.purge()
     assert Path(superseded).exists()
+
+
+def test_a_folder_of_small_files_is_listed_read_and_removed_as_a_whole(spark, table, monkeypatch):
+    table.overwrite(spark.range(40, numPartitions=40))
+    removed, remove = [], OwnFolder.remove
+    monkeypatch.setattr(OwnFolder, "remove", lambda own, name="": removed.append(name) or remove(own, name))
+    monkeypatch.setattr(Folder, "file_sizes", lambda folder: pytest.fail("walked file by file"))
+    with executed_plans(spark) as plans:
+        table.compact()
+    assert not [plan for plan in plans if "entries]" in plan]
+    assert table.purge() == [] and removed == [""]
+    assert len(list(Path(table.path).rglob("*.parquet"))) == 1
+    assert sorted_rows(table.read()) == [(n,) for n in range(40)]
+
+
+def test_what_an_earlier_run_left_half_written_is_reported(spark, table):
+    table.overwrite(spark.range(1))
+    leftover = Path(table.path) / "data/_write=v2_crashed/_temporary/0/_temporary/attempt/part-0.parquet"
+    leftover.parent.mkdir(parents=True)
+    leftover.write_bytes(b"PAR1")  # A torn file, made up for the test.
+    assert table.purge() == [str(leftover)] and leftover.exists()
