@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shopstrata.functions.sql import all_present, quoted
-from shopstrata.operators.frames import summarize
+from shopstrata.functions.sql import all_present, column_list, quoted
+from shopstrata.operators.frames import derive, summarize
+from shopstrata.operators.joins import split_by_keys
 
 # Given the non-key columns, returns an aggregate that yields the winning row as a struct.
 Survivor = Callable[[Sequence[str]], str]
@@ -59,6 +60,19 @@ def keep_one(
     return summarize(rows, key, **measures).selectExpr(*unpack(rows.columns, (*key, *summed), "_row"))
 
 
+def split_repeats(
+    rows: DataFrame, key: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may repeat, and those that are certainly alone with theirs.
+
+    Only key hashes are shuffled. ``keep`` stores the repeated ones for as long as the parts are used.
+    """
+    hashed = derive(rows, _key_hash=f"xxhash64({column_list(key)})")
+    repeated = summarize(hashed, ["_key_hash"], copies="count(*)").where("copies > 1").select("_key_hash")
+    suspects, alone = split_by_keys(hashed, keep(repeated))
+    return suspects.drop("_key_hash"), alone.drop("_key_hash")
+
+
 def drop_incomplete(rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """The rows without a null in the key. With no key, every column counts."""
     return rows.where(all_present(*(key or rows.columns)))

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-There are no broadcast hints: Spark broadcasts a side if its size allows, and otherwise shuffles
+No table has a broadcast hint: Spark broadcasts a side if its size allows, and otherwise shuffles
 both and splits oversized partitions over many tasks. It declines to split, though, when the join
 shares its partitioning with an aggregate before or after it, such as the deduplication of a
 dimension. These joins add the key's hash to the join key, which gives them a shuffle of their own
@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.sql import column_list, quoted
+from shopstrata.operators.frames import project, summarize, union_all
+
+MAX_BROADCAST_HASHES = 8_000_000
+# Several times what a hash takes in a join's table, as jobs run side by side.
+_HEAP_BYTES_PER_HASH = 500
 
 
 def lookup(
@@ -25,6 +30,26 @@ def lookup(
     return left.join(right, ["_route", *key], how).drop("_route")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a row of ``keys`` in its columns, and the others, which certainly do not.
+
+    Only the keys' hashes are broadcast and no row is shuffled, so an exact join that follows moves
+    just the first part. The keys are counted first: if they are too many to broadcast, or to set
+    much aside, all rows are in the first part. Both inputs are read more than once.
+    """
+    alike = project(keys, **{c: f"try_cast({quoted(c)} AS {dict(rows.dtypes)[c]})" for c in keys.columns})
+    digest = f"hash({column_list(keys.columns)})"
+    hashes = project(alike, _wanted=digest)
+    both = union_all([hashes, project(rows, _held=digest)])
+    sizes = summarize(both, [], wanted="approx_count_distinct(_wanted)", held="approx_count_distinct(_held)")
+    ((wanted, held),) = sizes.collect()
+    heap = rows.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if wanted >= min(held / 2, MAX_BROADCAST_HASHES, heap / _HEAP_BYTES_PER_HASH):
+        return rows, rows.limit(0)
+    hashes, is_wanted = F.broadcast(hashes.distinct()), F.expr(f"{digest} = _wanted")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
+
+
 def lookup_as_of(rows: DataFrame, periods: DataFrame, on: str, at: str) -> DataFrame:
     """Left-join each row to the period of its key that holds its time.
 

@@ -1,8 +1,8 @@
 """Silver: every source typed, validated and made unique, by the rules of the manifest.
 
 Rows are typed first, then checked, then deduplicated, so an invalid row never displaces a valid
-one. Of the rows that share a key, the smallest survives whole. Each table takes one scan and one
-shuffle, row counts included, and one more shuffle if it is stored in buckets.
+one. Of the rows that share a key, the smallest survives whole. Few keys repeat, so a keyed table
+is stored by counting key hashes first, and only the rows of repeated ones are shuffled.
 """
 
 import logging
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.functions.parsing import parse
 from shopstrata.functions.sql import all_present, quoted
 from shopstrata.functions.text import normalize_text
-from shopstrata.operators.dedup import drop_incomplete, keep_one
-from shopstrata.operators.frames import derive, measured, project, summarize, summary_frame
+from shopstrata.operators.dedup import drop_incomplete, keep_one, split_repeats
+from shopstrata.operators.frames import derive, measured, project, summarize, summary_frame, union_all
 from shopstrata.operators.joins import lookup
-from shopstrata.runtime import for_each_table
+from shopstrata.runtime import Scratch, for_each_table
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import CATEGORY_NAMES, PRODUCT_MEASURES, PRODUCTS, SOURCES, Source
@@ -112,13 +112,15 @@ def store_silver(lake: Lakehouse, bronze: Bronze, name: str) -> Audit:
         _valid=f"IF({source.check}, {copies}, 0)",
         _read="1",
     )
-    survivors, counts = measured(
-        keep_one(marked, key, summed=["_read", "_valid"]),
-        rows_read="coalesce(sum(_read), 0)",
-        rows_before_dedup="coalesce(sum(_valid), 0)",
-    )
-    kept = project(survivors.where(all_present(*key)), *columns)
-    audit = Audit(rows_written=silver_table(lake, name).overwrite(kept), **counts.get)
+    with Scratch(lake.spark) as scratch:
+        rivals, alone = split_repeats(marked, key, scratch.keep) if source.key else (marked, marked.limit(0))
+        survivors, counts = measured(
+            union_all([keep_one(rivals, key, summed=["_read", "_valid"]), alone]),
+            rows_read="coalesce(sum(_read), 0)",
+            rows_before_dedup="coalesce(sum(_valid), 0)",
+        )
+        kept = project(survivors.where(all_present(*key)), *columns)
+        audit = Audit(rows_written=silver_table(lake, name).overwrite(kept), **counts.get)
     log.info("silver %s: %d read, %d valid, %d written, %d dropped", name, *audit, audit.rows_dropped)
     return audit
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -182,3 +183,9 @@ def executed_plans(spark: SparkSession, job_description: str | None = None):
     for execution in map(store.execution, range(first + 1, last_id())):
         if execution.isDefined() and job_description in (None, execution.get().description()):
             plans.append(execution.get().physicalPlanDescription())
+
+
+def shuffle_sizes(plans: Iterable[str]) -> list[float]:
+    """The number of rows, to three digits, of each shuffle in executed plans."""
+    counted = r"ShuffleQueryStage \(\d+\), Statistics\(.*?rowCount=([\d.E+]+)\)\n[ :+-]*Exchange"
+    return [float(size) for plan in plans for size in re.findall(counted, plan)]
