@@ -1,12 +1,16 @@
 """Jobs move only the rows that they have to. All orders and people are made up."""
 
+import shutil
 from datetime import datetime
 
 import pytest
 
 from shopstrata.operators import joins
+from shopstrata.plans.incremental import refresh_incrementally
+from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
 from shopstrata.sources.extract import Extract
+from shopstrata.sources.lakehouse import Lakehouse
 from tests.support import assert_same_rows, executed_plans, settings, shuffle_sizes, sorted_rows, write_extract
 
 SIZE = 600
@@ -16,6 +20,7 @@ TABLES = {
     "raw_order_items": [(f"o{n // 3}", str(n % 3), f"p{n % 20}", f"s{n % 7}", None, "5") for n in range(3 * SIZE)],
     "raw_order_reviews": [(f"{n:032x}", f"o{n}", "4", None, "fine") for n in range(SIZE)],
     "raw_customers": [(f"c{n}", f"u{n}", "2") for n in range(SIZE)] + [("c1", "u1", "1"), (None, "u1")],
+    "order_updates": [(1, DAY, DAY, "o7", "c7", "shipped", "2023-01-05")],
 }
 
 
@@ -30,6 +35,20 @@ def extract(spark, tmp_path_factory):
     return Extract(spark, write_extract(tmp_path_factory.mktemp("shop"), **TABLES))
 
 
+@pytest.fixture(scope="module")
+def refreshed_root(spark, extract, tmp_path_factory):
+    lake = Lakehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
+    with settings(spark, {"spark.shopstrata.buckets": "1"}):
+        store_extract(lake, extract)
+    return lake.root
+
+
+@pytest.fixture
+def refreshed(lake, refreshed_root):
+    shutil.copytree(refreshed_root, lake.root)
+    return lake
+
+
 def test_cleaning_compares_only_the_rows_of_repeated_keys(spark, lake, extract):
     with executed_plans(spark) as plans:
         assert store_silver(lake, extract.delivered, "customers") == (SIZE + 2, SIZE + 2, SIZE)
@@ -43,3 +62,10 @@ def test_no_match_is_set_aside_however_many_keys_there_are(spark, monkeypatch, l
     parts = joins.split_by_keys(spark.range(1000), spark.range(10).selectExpr("int(id) AS id"))
     assert sorted_rows(parts[0]) == [(n,) for n in range(candidates)]
     assert sorted_rows(parts[1]) == [(n,) for n in range(candidates, 1000)]
+
+
+def test_a_refresh_compares_only_the_orders_that_arrived(spark, refreshed, extract):
+    with executed_plans(spark) as plans:
+        report = sorted_rows(refresh_incrementally(refreshed, extract.feed("order_updates"), {}))
+    assert [row[1:] for row in report if any(row[3:])] == [("fact_sales", 3 * SIZE, 0, 3), ("orders", SIZE, 0, 1)]
+    assert max(shuffle_sizes(plan for plan in plans if "LeftAnti" not in plan)) < SIZE / 10
