@@ -15,6 +15,9 @@ from shopstrata.files import TemporaryFolder
 log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
+# Unlike Spark's default codec, this one also shrinks text without repeats, such as ids.
+TABLE_CODEC = "zstd"
+
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

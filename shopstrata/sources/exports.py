@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from shopstrata.files import Folder, TemporaryFolder
 from shopstrata.operators.frames import measured, project
+from shopstrata.runtime import TABLE_CODEC
 
 _MARKER = "_EXPORTED_BY_SHOPSTRATA"
 
@@ -23,7 +24,7 @@ def export(rows: DataFrame, root: str, name: str, partition_by: Sequence[str] =
         raise FileExistsError(f"{folder.path}/{name} exists and is not an earlier export")
     with TemporaryFolder(spark, folder.path) as draft:
         placed, written = measured(rows.hint("rebalance", *partition_by) if partition_by else rows, size="count(*)")
-        placed.write.partitionBy(*partition_by).parquet(draft.path)
+        placed.write.partitionBy(*partition_by).parquet(draft.path, compression=TABLE_CODEC)
         if partition_by and not written.get["size"]:
             # Without rows there is no partition folder, so one empty file has to show the columns.
             rows.limit(0).write.mode("append").parquet(draft.path)

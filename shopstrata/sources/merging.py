@@ -14,7 +14,7 @@ from shopstrata.operators.changes import difference, table_rows, upsert_changes,
 from shopstrata.operators.dedup import Survivor, keep_one, smallest_row
 from shopstrata.operators.frames import measured, project, summarize, union_all
 from shopstrata.operators.joins import matching, split_by_keys
-from shopstrata.runtime import Scratch
+from shopstrata.runtime import TABLE_CODEC, Scratch
 from shopstrata.sources.tables import PartitionedTable, Table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def apply_changes(
         folders="collect_set(IF(_sign < 0, _folder, NULL))",
     )
     with Scratch(table.spark) as scratch:
-        changes = scratch.keep(changes)
+        changes = scratch.keep(changes, TABLE_CODEC)
         found = observed.get
         if before_commit:
             before_commit(changes.drop("_folder"))
@@ -51,7 +51,7 @@ def apply_changes(
 def staged(table: PartitionedTable, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, set[int]]:
     """Compute a batch once, and find on the way which of the table's partitions it touches."""
     rows, observed = measured(rows, partitions=f"collect_set({table.partition_key})")
-    return scratch.keep(rows), set(observed.get["partitions"])
+    return scratch.keep(rows, TABLE_CODEC), set(observed.get["partitions"])
 
 
 def merge(

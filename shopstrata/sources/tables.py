@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from shopstrata.files import Folder, OwnFolder, list_in_batches
 from shopstrata.functions.sql import quoted
 from shopstrata.operators.frames import derive, measured, project, union_all
+from shopstrata.runtime import TABLE_CODEC
 
 UNDATED = 0
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -254,7 +255,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, int | None]]:
         rows, written = measured(rows, row_count="count(*)")
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        rows.write.parquet(f"{self.path}/data/{folder}", compression=TABLE_CODEC)
         return written.get["row_count"], {folder: None}
 
 
@@ -301,7 +302,7 @@ class PartitionedTable(Table, ABC):
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, int | None]]:
         rows, written = measured(rows, row_count="count(*)", partitions=f"collect_set({self.partition_key})")
-        rows.write.partitionBy(*self._folder_columns).parquet(f"{self.path}/data/{folder}")
+        rows.write.partitionBy(*self._folder_columns).parquet(f"{self.path}/data/{folder}", compression=TABLE_CODEC)
         result = written.get
         return result["row_count"], {f"{folder}/{self._folder_name(p)}": p for p in result["partitions"]}
 

@@ -9,6 +9,7 @@ from shopstrata.operators import joins
 from shopstrata.plans.incremental import refresh_incrementally
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
+from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
 from tests.support import assert_same_rows, executed_plans, settings, shuffle_sizes, sorted_rows, write_extract
@@ -69,3 +70,10 @@ def test_a_refresh_compares_only_the_orders_that_arrived(spark, refreshed, extra
         report = sorted_rows(refresh_incrementally(refreshed, extract.feed("order_updates"), {}))
     assert [row[1:] for row in report if any(row[3:])] == [("fact_sales", 3 * SIZE, 0, 3), ("orders", SIZE, 0, 1)]
     assert max(shuffle_sizes(plan for plan in plans if "LeftAnti" not in plan)) < SIZE / 10
+
+
+def test_ids_take_less_room_in_tables_and_exports_than_as_text(spark, lake, tmp_path):
+    ids = lake.publish("gold", "ids", spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id"))
+    assert_same_rows(export(ids, str(tmp_path / "out"), "ids"), ids)
+    for folder in ("lake", "out"):
+        assert 0 < sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet")) < 20_000 * 22
