@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shopstrata.files import list_in_batches
 from shopstrata.functions.sql import literal
 from shopstrata.operators.frames import derive, project, union_all
 from shopstrata.plans.bronze import drops_table, land_files
@@ -22,6 +23,7 @@ def ingest_files(
     The stream only discovers the files, at most ``pace.max_files`` at a time. Just those are then
     opened, as by ``land_files``, which also skips any that a batch job has landed meanwhile.
     """
+    list_in_batches(lake.spark)
     files = (
         lake.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -31,7 +33,8 @@ def ingest_files(
     )
 
     def take_in(arrived: DataFrame, _batch: str) -> None:
-        land_files(lake, [unquote(path) for (path,) in arrived.collect()], source_name, single_line)
+        paths = arrived.coalesce(lake.spark.sparkContext.defaultParallelism).collect()
+        land_files(lake, [unquote(path) for (path,) in paths], source_name, single_line)
 
     drops_table(lake, source_name)
     return follow(files, lake, f"ingest_{source_name}", take_in, pace)

@@ -238,3 +238,15 @@ def test_erasure_leaves_no_trace_in_any_file_and_spares_everyone_else(spark, lak
 
     erase(lake, Extract(spark, folder).feed("erasure_requests"))
     assert parquet_files(lake.root) == files
+
+
+def test_a_batch_of_many_files_is_not_listed_in_a_task_per_file(spark, lake, tmp_path):
+    drops = [(n, "order_items", DAY, f"order_id\no{n}\n") for n in range(300)]
+    inbox, context = write_drops(tmp_path / "inbox", drops, "order_items"), spark.sparkContext
+    lake, tracker = Lakehouse(spark.newSession(), lake.root), context.statusTracker()
+    stream = layers.ingest_files(lake, inbox, "order_items")
+    stream.awaitTermination()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < len(drops)
+    assert lake.read("bronze", "order_items_drops").count() == len(drops)
