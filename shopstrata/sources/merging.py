@@ -44,7 +44,9 @@ def apply_changes(
             before_commit(changes.drop("_folder"))
         if found["added"] or found["removed"] or table_rows(changes).columns != table.columns():
             folders = set(found["folders"]) | table.fragments()
-            table.replace_folders(folders, with_changes(table.read_folders(folders), changes, key))
+            stored, leaving = table.read_folders(folders), project(changes.where("_sign < 0"), key[0])
+            candidates, unmoved = split_by_keys(stored, leaving) if found["removed"] else (stored, None)
+            table.replace_folders(folders, with_changes(candidates, changes, key), unmoved)
     log.info("%s: %d rows added, %d removed", table.path, found["added"], found["removed"])
 
 

@@ -60,6 +60,8 @@ class Table:
 
     partition_key: str | None = None
     _reserved_columns = ("_write", "_bucket", "_folder")
+    # The columns by which Spark names the folders, as expressions.
+    _folder_columns: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -231,6 +233,7 @@ class Table:
         valid_from: datetime | None = None,
         batch: str | None = None,
         n_files: int | None = None,
+        unmoved: DataFrame | None = None,
     ) -> int:
         if clashing := [column for column in rows.columns if column.lower() in self._reserved_columns]:
             raise ValueError(f"{self.path} needs the column names {', '.join(clashing)} for its folders")
@@ -246,7 +249,10 @@ class Table:
 
         folder = OwnFolder(self.spark, self._data.path, f"_write=v{number}_")
         _own_writes[folder.path] = folder
-        row_count, written = self._write(self._arranged(rows, n_files), folder.name)
+        placed = self._arranged(rows, n_files)
+        if unmoved is not None:
+            placed = union_all([placed, derive(unmoved, **self._folder_columns)])
+        row_count, written = self._write(placed, folder.name)
         self._publish(Version(number, stamp, rows.schema.jsonValue(), kept | written, batch, self.partition_key))
         return row_count
 
@@ -263,8 +269,6 @@ class PartitionedTable(Table, ABC):
     """A table whose every write has one folder per partition, so that merges can leave most alone."""
 
     max_folders = 16
-    # The columns by which Spark names the folders, as expressions.
-    _folder_columns: dict[str, str]
 
     @abstractmethod
     def _folder_name(self, partition: int) -> str:
@@ -283,9 +287,14 @@ class PartitionedTable(Table, ABC):
         """The rows of some of the current folders."""
         return self._scan(self._current(), [entry for entry in self._folders() if _entry_of(entry, folders)])
 
-    def replace_folders(self, folders: Collection[str], rows: DataFrame) -> int:
-        """Drop these folders from the table and add ``rows``. All others keep their files."""
-        return self._commit(rows, {f: p for f, p in self._folders().items() if not _entry_of(f, folders)})
+    def replace_folders(self, folders: Collection[str], rows: DataFrame, unmoved: DataFrame | None = None) -> int:
+        """Drop these folders from the table and add ``rows``. All others keep their files.
+
+        ``unmoved`` are further rows that come straight from the dropped folders. They are already
+        grouped by partition, so the tasks that read them write them, without a shuffle.
+        """
+        kept = {entry: partition for entry, partition in self._folders().items() if not _entry_of(entry, folders)}
+        return self._commit(rows, kept, unmoved=unmoved)
 
     def fragments(self) -> set[str]:
         """The folders of partitions that so many appends have added to that they are worth joining."""

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from shopstrata.operators import joins
-from shopstrata.plans.incremental import refresh_incrementally
+from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
 from shopstrata.sources.exports import export
@@ -77,3 +77,11 @@ def test_ids_take_less_room_in_tables_and_exports_than_as_text(spark, lake, tmp_
     assert_same_rows(export(ids, str(tmp_path / "out"), "ids"), ids)
     for folder in ("lake", "out"):
         assert 0 < sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet")) < 20_000 * 22
+
+
+def test_the_unchanged_rows_of_a_rewritten_month_are_not_shuffled(spark, refreshed, extract):
+    with executed_plans(spark) as plans:
+        take_in_changes(refreshed, {"orders": extract.feed("order_updates")})
+    assert max(shuffle_sizes(plans)) < SIZE / 10
+    statuses = refreshed.read("gold", "fact_sales").groupBy("order_status", "month").count()
+    assert sorted_rows(statuses) == [("created", 1, 3 * SIZE - 3), ("shipped", 1, 3)]
