@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.sql import all_present
 from shopstrata.operators.cooccurrence import frequent_pairs
-from shopstrata.operators.frames import project, summarize, union_all
+from shopstrata.operators.frames import derive, project, summarize, union_all
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.running import running_totals, top_per_group
 from shopstrata.plans.layers import open_layers
 from shopstrata.plans.marts import sales_with
-from shopstrata.runtime import materialize
+from shopstrata.runtime import TABLE_CODEC, materialize
 
 # Added to a product's number of buyers, so that a rule seen twice does not look certain.
 SHRINKAGE = 20
@@ -40,19 +40,17 @@ def _points(score: str) -> str:
     return f"bigint(1e9 * {score})"
 
 
-def _popular_candidates(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def _popular_candidates(history: DataFrame, buyers: DataFrame, count: int) -> DataFrame:
     """Products that include each buyer's ``count`` most popular among those they do not own.
 
-    Each of those is among the first ``count`` of all, or at most ``count`` places behind a product
-    that the buyer owns, and never beyond place ``owned + count``.
+    A ``product`` is here its place by popularity. Each of those is among the first ``count`` of all,
+    or at most ``count`` places behind one that the buyer owns, and never beyond ``owned + count``.
     """
-    owned = lookup(history, products, "product", "inner").where(f"place < owned + {count}")
     starts = union_all([
-        project(history, "buyer", place="0L").distinct(),
-        project(owned, "buyer", "place"),
+        project(buyers, "buyer", product="0L"),
+        project(history.where(f"product < owned + {count}"), "buyer", "product"),
     ])
-    places = project(starts, "buyer", place=f"explode(sequence(place + 1, place + {count}))")
-    return project(lookup(places, products, "place", "inner"), "buyer", "product", strength="0L")
+    return project(starts, "buyer", product=f"explode(sequence(product + 1, product + {count}))", strength="0L")
 
 
 def recommend(purchases: DataFrame, count: int, min_buyers: int = 2, min_strength: float = 0.01) -> DataFrame:
@@ -61,24 +59,31 @@ def recommend(purchases: DataFrame, count: int, min_buyers: int = 2, min_strengt
     ``purchases`` has non-null ``buyer`` and ``product``, and may repeat. The thresholds say what
     counts as a rule (see ``association_rules``), and hold alike for histories of any length.
     """
-    pairs = materialize(purchases.select("buyer", "product").distinct())
-    n_buyers = max(1, pairs.select("buyer").distinct().count())
-    history = materialize(lookup(pairs, summarize(pairs, ["buyer"], owned="count(*)"), "buyer"))
-    ranked = running_totals(summarize(pairs, ["product"], buyers="count(*)"), [], ["-buyers", "product"], place="1")
-    products = materialize(project(ranked, "product", "place", popularity=_points(f"buyers / {n_buyers}")))
-
-    linked = lookup(pairs, association_rules(pairs, n_buyers, min_buyers, min_strength), "product", "inner")
+    pairs = materialize(project(purchases, buyer_id="buyer", product_id="product").distinct(), TABLE_CODEC)
+    # Rules and candidates far outnumber the purchases, so they carry numbers in place of the ids.
+    buyers = summarize(pairs, ["buyer_id"], owned="count(*)")
+    buyers = materialize(derive(buyers, buyer="monotonically_increasing_id()"))
+    n_buyers = max(1, buyers.count())
+    sold = summarize(pairs, ["product_id"], buyers="count(*)")
+    ranked = running_totals(sold, [], ["-buyers", "product_id"], product="1")
+    products = materialize(project(ranked, "product_id", "product", popularity=_points(f"buyers / {n_buyers}")))
+    numbered = lookup(lookup(pairs, buyers, "buyer_id", "inner"), products, "product_id", "inner")
+    history = materialize(project(numbered, "buyer", "product", "owned"))
+
+    popularity = project(products, "product", "popularity")
+    rules = association_rules(history, n_buyers, min_buyers, min_strength)
+    rules = lookup(rules, popularity.withColumnRenamed("product", "other"), "other", "inner")
     evidence = union_all([
-        project(linked, "buyer", "strength", product="other"),
-        _popular_candidates(history, products, count),
-        project(pairs, "buyer", "product", is_owned="true"),
+        project(lookup(history, rules, "product", "inner"), "buyer", "strength", "popularity", product="other"),
+        lookup(_popular_candidates(history, buyers, count), popularity, "product", "inner"),
+        project(history, "buyer", "product", is_owned="true"),
     ])
     candidates = summarize(
-        evidence, ["buyer", "product"], strength="sum(strength)", owners="count(is_owned)"
+        evidence, ["buyer", "product"], score="sum(strength) + max(popularity)", owners="count(is_owned)"
     ).where("owners = 0")
-    scored = lookup(candidates, products, "product", "inner")
-    best = top_per_group(scored, ["buyer"], "strength + popularity DESC, place", count)
-    return project(best, "buyer", "position", "product")
+    best = top_per_group(candidates, ["buyer"], "score DESC, product", count)
+    named = lookup(lookup(best, buyers, "buyer", "inner"), products, "product", "inner")
+    return project(named, buyer="buyer_id", position="position", product="product_id")
 
 
 def product_recommendations(

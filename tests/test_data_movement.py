@@ -1,10 +1,12 @@
 """Jobs move only the rows that they have to. All orders and people are made up."""
 
+import re
 import shutil
 from datetime import datetime
 
 import pytest
 
+from shopstrata.models.recommendations import recommend
 from shopstrata.operators import joins
 from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.refresh import store_extract
@@ -85,3 +87,12 @@ def test_the_unchanged_rows_of_a_rewritten_month_are_not_shuffled(spark, refresh
     assert max(shuffle_sizes(plans)) < SIZE / 10
     statuses = refreshed.read("gold", "fact_sales").groupBy("order_status", "month").count()
     assert sorted_rows(statuses) == [("created", 1, 3 * SIZE - 3), ("shipped", 1, 3)]
+
+
+def test_long_ids_are_not_copied_into_every_candidate(spark):
+    ids = ("lpad(id DIV 20, 2000, 'b') AS buyer", "lpad((id DIV 20 + id % 20) % 100, 2000, '0') AS product")
+    with executed_plans(spark) as plans:
+        offers = sorted_rows(recommend(spark.range(2000).selectExpr(*ids), 2))
+    assert [int(product) for buyer, _, product in offers if buyer.endswith("b50")] == [49, 70]
+    megabytes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) MiB", "\n".join(plans))
+    assert max(map(float, megabytes)) < 10
