@@ -8,6 +8,7 @@ import pytest
 
 from shopstrata.models.recommendations import recommend
 from shopstrata.operators import joins
+from shopstrata.operators.changes import upsert_changes
 from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
@@ -96,3 +97,12 @@ def test_long_ids_are_not_copied_into_every_candidate(spark):
     assert [int(product) for buyer, _, product in offers if buyer.endswith("b50")] == [49, 70]
     megabytes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) MiB", "\n".join(plans))
     assert max(map(float, megabytes)) < 10
+
+
+def test_a_batch_as_large_as_the_table_meets_it_in_one_shuffle(spark):
+    stored = spark.range(500).selectExpr("id", "5 AS value")
+    incoming = spark.range(499, 999).selectExpr("id", "1 AS value")
+    with executed_plans(spark) as plans:
+        changes = sorted_rows(upsert_changes(stored, incoming, ["id"]))
+    assert changes == sorted([(499, 5, -1), *((n, 1, 1) for n in range(499, 999))])
+    assert shuffle_sizes(plans) == [1000]
