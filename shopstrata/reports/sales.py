@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.money import exact_sum, money_total, to_cents
-from shopstrata.functions.sql import ratio
+from shopstrata.functions.sql import column_list, ratio
 from shopstrata.operators.calendar import every_day
 from shopstrata.operators.frames import derive, named, project, summarize
 from shopstrata.plans.layers import open_layers
@@ -70,19 +70,25 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         items="count_if(is_order)",
         amount=f"{exact_sum('price')} FILTER (WHERE is_order)",
     )
-    # Spark's own cube would copy each row 24 times before its shuffle. Here an order or a buyer,
-    # by now a single row per cell, is shuffled once and only then copied to the eight subtotals.
+    # Spark's own cube would keep every id of every subtotal in memory. Here an order or a buyer counts
+    # in the first of its rows in a subtotal. Each subtotal is a prefix of one of three sort orders.
+    bits, is_first = dict(zip(axes, (4, 2, 1))), {}
+    for order in (axes[turn:] + axes[:turn] for turn in range(3)):
+        for size in range(4):
+            group = f"struct({column_list(['is_order', *order[:size]])})"
+            previous = f"lag({group}) OVER (PARTITION BY id ORDER BY is_order, {column_list(order)})"
+            is_first.setdefault(f"first_{sum(map(bits.get, order[size:]))}", f"{previous} IS DISTINCT FROM {group}")
+    copies = f"posexplode(array({column_list(sorted(is_first))})) AS (rolled_up, is_first)"
     subtotals = derive(
-        members.repartition("id").selectExpr("*", "explode(sequence(0, 7)) AS rolled_up"),
-        **{axis: f"IF(rolled_up & {bit} = 0, {axis}, NULL)" for axis, bit in zip(axes, (4, 2, 1))},
+        derive(members, **is_first).selectExpr(*axes, "is_order", "items", "amount", copies),
+        **{axis: f"IF(rolled_up & {bit} = 0, {axis}, NULL)" for axis, bit in bits.items()},
     )
-    cell = ["rolled_up", *axes]
     return summarize(
-        summarize(subtotals, ["is_order", "id", *cell], items="sum(items)", amount="sum(amount)"),
-        cell,
+        subtotals,
+        ["rolled_up", *axes],
         item_count="sum(items)",
-        order_count="count_if(is_order)",
-        buyer_count="count_if(NOT is_order)",
+        order_count="count_if(is_first AND is_order)",
+        buyer_count="count_if(is_first AND NOT is_order)",
         revenue="double(sum(amount))",
     )
 

@@ -12,6 +12,7 @@ from shopstrata.operators.changes import upsert_changes
 from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
+from shopstrata.reports.sales import sales_cube
 from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
@@ -106,3 +107,10 @@ def test_a_batch_as_large_as_the_table_meets_it_in_one_shuffle(spark):
         changes = sorted_rows(upsert_changes(stored, incoming, ["id"]))
     assert changes == sorted([(499, 5, -1), *((n, 1, 1) for n in range(499, 999))])
     assert shuffle_sizes(plans) == [1000]
+
+
+def test_the_cube_holds_no_entry_per_id_and_subtotal(spark, hostile_dir, expected):
+    with executed_plans(spark) as plans:
+        assert_same_rows(sales_cube(spark, hostile_dir), expected("sales_cube", hostile_dir))
+    groupings = re.findall(r"Keys \[\d+\]: .*rolled_up.*", "\n".join(plans))
+    assert groupings and not [keys for keys in groupings if re.search(r"\bid#", keys)]
