@@ -9,6 +9,7 @@ import pytest
 from shopstrata.models.recommendations import recommend
 from shopstrata.operators import joins
 from shopstrata.operators.changes import upsert_changes
+from shopstrata.plans.erasure import erase
 from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
@@ -114,3 +115,11 @@ def test_the_cube_holds_no_entry_per_id_and_subtotal(spark, hostile_dir, expecte
         assert_same_rows(sales_cube(spark, hostile_dir), expected("sales_cube", hostile_dir))
     groupings = re.findall(r"Keys \[\d+\]: .*rolled_up.*", "\n".join(plans))
     assert groupings and not [keys for keys in groupings if re.search(r"\bid#", keys)]
+
+
+def test_erasure_does_not_shuffle_other_buyers(spark, refreshed):
+    with executed_plans(spark) as plans:
+        erased, _ = erase(refreshed, spark.sql("SELECT 'u7' AS customer_unique_id"))
+    assert list(erased.values()) == [1] * 6
+    assert max(shuffle_sizes(plan for plan in plans if "customers/" in plan)) < SIZE / 10
+    assert refreshed.read("gold", "dim_customers").count() == SIZE - 1
