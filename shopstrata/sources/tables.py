@@ -338,10 +338,19 @@ class MonthlyTable(PartitionedTable):
 class BucketedTable(PartitionedTable):
     """A table in folders by the hash of a key column, so that a key always has the same partition."""
 
+    # Up to this many buckets, a file for each from every task costs less than a shuffle of all rows.
+    max_files_per_task = 16
+
     def __init__(self, spark: SparkSession, path: str, column: str, buckets: int):
         super().__init__(spark, path)
         self.partition_key = f"pmod(xxhash64({quoted(column)}), {buckets})"
         self._folder_columns = {"_bucket": self.partition_key}
+        self._buckets = buckets
+
+    def _arranged(self, rows: DataFrame, n_files: int | None) -> DataFrame:
+        if n_files or self._buckets > self.max_files_per_task:
+            return super()._arranged(rows, n_files)
+        return derive(rows, **self._folder_columns)
 
     def _folder_name(self, partition: int) -> str:
         return f"_bucket={partition}"

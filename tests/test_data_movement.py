@@ -123,3 +123,11 @@ def test_erasure_does_not_shuffle_other_buyers(spark, refreshed):
     assert list(erased.values()) == [1] * 6
     assert max(shuffle_sizes(plan for plan in plans if "customers/" in plan)) < SIZE / 10
     assert refreshed.read("gold", "dim_customers").count() == SIZE - 1
+
+
+def test_rows_reach_their_buckets_without_a_shuffle_of_their_own(spark, lake):
+    with settings(spark, {"spark.shopstrata.buckets": "8"}), executed_plans(spark) as plans:
+        table = lake.bucketed("silver", "numbers", "id")
+        assert table.overwrite(spark.range(SIZE, numPartitions=2)) == SIZE
+    assert plans and not shuffle_sizes(plans)
+    assert_same_rows(table.read_partitions([3]).drop("_folder"), spark.range(SIZE).where(f"{table.partition_key} = 3"))
