@@ -10,6 +10,7 @@ from shopstrata.models.recommendations import recommend
 from shopstrata.operators import joins
 from shopstrata.operators.changes import upsert_changes
 from shopstrata.plans.erasure import erase
+from shopstrata.plans.gold import build_gold
 from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
@@ -131,3 +132,10 @@ def test_rows_reach_their_buckets_without_a_shuffle_of_their_own(spark, lake):
         assert table.overwrite(spark.range(SIZE, numPartitions=2)) == SIZE
     assert plans and not shuffle_sizes(plans)
     assert_same_rows(table.read_partitions([3]).drop("_folder"), spark.range(SIZE).where(f"{table.partition_key} = 3"))
+
+
+def test_rebuilding_reviews_over_an_earlier_run_moves_only_their_key_hashes(spark, refreshed, extract):
+    with executed_plans(spark) as plans:
+        store_silver(refreshed, extract.delivered, "order_reviews")
+        assert build_gold(refreshed, ["fact_reviews"]) == {"fact_reviews": SIZE}
+    assert [size for size in shuffle_sizes(plans) if size > SIZE / 10] == [SIZE]
