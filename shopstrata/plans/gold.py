@@ -71,16 +71,20 @@ def seller_dimension(sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     return located(project(sellers, "seller_id", zip_code="seller_zip_code_prefix"), geolocation)
 
 
-def lines_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each order line with its order. An order under two customers gives its lines twice."""
-    lines, headers = project(items, *ORDER_ITEMS.columns), project(orders, *ORDERS.columns)
+def lines_with_orders(items: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
+    """Each order line with its order. An order under two customers gives its lines twice.
+
+    Of the undeclared columns of either table, only the ``kept`` ones pass.
+    """
+    lines = project(items, *ORDER_ITEMS.columns, *(column for column in kept if column in items.columns))
+    headers = project(orders, *ORDERS.columns, *(column for column in kept if column in orders.columns))
     return lookup(lines, headers, "order_id", "inner")
 
 
-def sales_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
+def sales_fact(items: DataFrame, orders: DataFrame, *kept: str) -> DataFrame:
     """Every order line that has an order, whatever its status, dated by the purchase."""
     return project(
-        lines_with_orders(items, orders),
+        lines_with_orders(items, orders, *kept),
         "order_id",
         "order_item_id",
         "product_id",
@@ -90,6 +94,7 @@ def sales_fact(items: DataFrame, orders: DataFrame) -> DataFrame:
         "freight_value",
         "order_status",
         *ORDERS.typed_columns,
+        *kept,
         **calendar_parts("order_purchase_timestamp"),
     )
 

@@ -7,8 +7,8 @@ from shopstrata.functions.money import exact_sum
 from shopstrata.operators.calendar import every_day
 from shopstrata.operators.frames import derive, project, summarize
 from shopstrata.operators.joins import lookup
-from shopstrata.plans.gold import SALES_KEY, located
-from shopstrata.plans.layers import Layers, open_layers
+from shopstrata.plans.gold import SALES_KEY, located, sales_fact
+from shopstrata.plans.layers import Layers, StoredLayers, open_layers
 from shopstrata.sources.exports import export
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import PRODUCT_MEASURES
@@ -67,8 +67,18 @@ def with_attributes(rows: DataFrame, layers: Layers, *attributes: str) -> DataFr
 
 
 def sales_with(layers: Layers, *attributes: str) -> DataFrame:
-    """The sales fact with some dimension attributes."""
-    return with_attributes(layers.gold("fact_sales"), layers, *attributes)
+    """The sales fact with some dimension attributes.
+
+    Where the fact is not stored, lines and orders get their attributes before they meet, so that
+    neither is carried through the joins of the other.
+    """
+    if isinstance(layers, StoredLayers):
+        return with_attributes(layers.gold("fact_sales"), layers, *attributes)
+    of_orders = [name for name in CUSTOMER_ATTRIBUTES if name in attributes]
+    of_lines = [name for name in PRODUCT_ATTRIBUTES | SELLER_ATTRIBUTES if name in attributes]
+    lines = with_attributes(layers.silver("order_items"), layers, *of_lines)
+    orders = with_attributes(layers.silver("orders"), layers, *of_orders)
+    return sales_fact(lines, orders, *of_orders, *of_lines)
 
 
 def order_headers(layers: Layers) -> DataFrame:

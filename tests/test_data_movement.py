@@ -12,6 +12,7 @@ from shopstrata.operators.changes import upsert_changes
 from shopstrata.plans.erasure import erase
 from shopstrata.plans.gold import build_gold
 from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
+from shopstrata.plans.marts import sales_wide
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
 from shopstrata.reports.sales import sales_cube
@@ -139,3 +140,10 @@ def test_rebuilding_reviews_over_an_earlier_run_moves_only_their_key_hashes(spar
         store_silver(refreshed, extract.delivered, "order_reviews")
         assert build_gold(refreshed, ["fact_reviews"]) == {"fact_reviews": SIZE}
     assert [size for size in shuffle_sizes(plans) if size > SIZE / 10] == [SIZE]
+
+
+def test_customers_are_looked_up_per_order_and_not_per_line(spark, lake, extract, expected):
+    with executed_plans(spark) as plans:
+        assert_same_rows(sales_wide(spark, extract.data_dir, lake.root), expected("sales_wide", extract.data_dir))
+    moved = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning.*customer_id", "\n".join(plans))
+    assert moved and not [columns for columns in moved if "price" in columns]
