@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.functions.sql import column_list, literal, names_where
-from shopstrata.operators.dedup import drop_incomplete
-from shopstrata.operators.frames import derive, project, summarize, union_all
-from shopstrata.operators.joins import lookup
+from shopstrata.functions.sql import literal, names_where
+from shopstrata.operators.dedup import drop_incomplete, split_repeats
+from shopstrata.operators.frames import project, summarize, union_all
 from shopstrata.operators.profile import value_profile
 from shopstrata.plans.layers import open_layers
+from shopstrata.runtime import materialize
 from shopstrata.sources.manifest import SOURCES, Source
 
 
@@ -19,9 +19,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _conflicts(raw: DataFrame, source: Source) -> DataFrame:
     # Few keys repeat at all. A count of key hashes finds them before any text is compared.
-    rows = derive(drop_incomplete(raw, source.key), key_hash=f"xxhash64({column_list(source.key)})")
-    repeated = summarize(rows, ["key_hash"], copies="count(*)").where("copies > 1")
-    suspects = lookup(rows, repeated, "key_hash", "left_semi")
+    suspects, _ = split_repeats(drop_incomplete(raw, source.key), source.key, materialize)
     versions = summarize(suspects, raw.columns, copies="count(*)")
     disagrees = {
         column: f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))"

@@ -15,6 +15,7 @@ from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
 from shopstrata.plans.marts import sales_wide
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
+from shopstrata.quality.profiling import key_conflicts
 from shopstrata.reports.sales import sales_cube
 from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
@@ -147,3 +148,10 @@ def test_customers_are_looked_up_per_order_and_not_per_line(spark, lake, extract
         assert_same_rows(sales_wide(spark, extract.data_dir, lake.root), expected("sales_wide", extract.data_dir))
     moved = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning.*customer_id", "\n".join(plans))
     assert moved and not [columns for columns in moved if "price" in columns]
+
+
+def test_conflicts_are_found_without_shuffling_rows_of_unique_keys(spark, extract):
+    with executed_plans(spark) as plans:
+        found = sorted_rows(key_conflicts(spark, extract.data_dir))
+    assert found == [("customers", "c1", "u1", 2, 2, "customer_zip_code_prefix")]
+    assert max(shuffle_sizes(plan for plan in plans if "differing_columns" in plan)) < 10
