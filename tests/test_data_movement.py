@@ -11,7 +11,7 @@ from shopstrata.operators import joins
 from shopstrata.operators.changes import upsert_changes
 from shopstrata.plans.erasure import erase
 from shopstrata.plans.gold import build_gold
-from shopstrata.plans.incremental import refresh_incrementally, take_in_changes
+from shopstrata.plans.incremental import merge_into_silver, refresh_incrementally, take_in_changes
 from shopstrata.plans.marts import sales_wide
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
@@ -155,3 +155,11 @@ def test_conflicts_are_found_without_shuffling_rows_of_unique_keys(spark, extrac
         found = sorted_rows(key_conflicts(spark, extract.data_dir))
     assert found == [("customers", "c1", "u1", 2, 2, "customer_zip_code_prefix")]
     assert max(shuffle_sizes(plan for plan in plans if "differing_columns" in plan)) < 10
+
+
+def test_a_corrected_line_does_not_shuffle_the_stored_ones(spark, refreshed, extract):
+    cheaper = extract.declared("order_items").where("order_id = 'o7'").replace("5", "3", "price")
+    with executed_plans(spark) as plans:
+        merge_into_silver(refreshed, "order_items", cheaper)
+    assert max(shuffle_sizes(plans)) < SIZE / 10
+    assert sorted_rows(refreshed.read("silver", "order_items").groupBy("price").count()) == [(3, 3), (5, 3 * SIZE - 3)]
