@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopstrata.functions.money import to_cents
 from shopstrata.operators.frames import derive, project, summarize
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, split_by_keys
 from shopstrata.plans.layers import StoredLayers
 from shopstrata.plans.marts import LOW_SCORE, VALID_SCORE, with_attributes
 from shopstrata.plans.silver import silver_table, valid_rows
@@ -23,7 +23,7 @@ from shopstrata.streaming.feeds import CATCH_UP, Pace, follow, read_feed
 def _daily_amounts(changes: DataFrame, lake: Lakehouse) -> DataFrame:
     """What each changed order line adds to the day of its order and the category of its product."""
     orders = silver_table(lake, "orders")
-    nearby = orders.read_partitions(orders.partitions_of(changes))
+    nearby, _ = split_by_keys(orders.read_partitions(orders.partitions_of(changes)), project(changes, "order_id"))
     days = project(nearby, "order_id", order_date="date(order_purchase_timestamp)")
     sales = lookup(changes, days.where("order_date IS NOT NULL"), "order_id", "inner")
     return project(

@@ -20,7 +20,8 @@ from shopstrata.reports.sales import sales_cube
 from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
-from tests.support import assert_same_rows, executed_plans, settings, shuffle_sizes, sorted_rows, write_extract
+from shopstrata.streaming.dashboards import daily_sales, maintain_daily_sales
+from tests.support import assert_same_rows, deliver, executed_plans, settings, shuffle_sizes, sorted_rows, write_extract
 
 SIZE = 600
 DAY = datetime(2024, 1, 5)
@@ -163,3 +164,11 @@ def test_a_corrected_line_does_not_shuffle_the_stored_ones(spark, refreshed, ext
         merge_into_silver(refreshed, "order_items", cheaper)
     assert max(shuffle_sizes(plans)) < SIZE / 10
     assert sorted_rows(refreshed.read("silver", "order_items").groupBy("price").count()) == [(3, 3), (5, 3 * SIZE - 3)]
+
+
+def test_a_dashboard_batch_shuffles_only_its_own_orders(spark, refreshed, tmp_path):
+    inbox = deliver(tmp_path / "inbox", "raw_order_items", TABLES["raw_order_items"][:4])
+    with executed_plans(spark) as plans:
+        maintain_daily_sales(refreshed, inbox).awaitTermination()
+    assert max(shuffle_sizes(plans)) < SIZE / 10
+    assert [row[2:] for row in sorted_rows(daily_sales(refreshed))] == [(4, 20.0)]
