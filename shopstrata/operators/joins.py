@@ -3,8 +3,8 @@
 No table has a broadcast hint: Spark broadcasts a side if its size allows, and otherwise shuffles
 both and splits oversized partitions over many tasks. It declines to split, though, when the join
 shares its partitioning with an aggregate before or after it, such as the deduplication of a
-dimension. These joins add the key's hash to the join key, which gives them a shuffle of their own
-that can always be split.
+dimension. These joins add one bit of the key's hash to the join key, which gives them a shuffle of
+their own that can always be split.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot or mostly null, to ``table``. Null keys never match."""
     key = [on] if isinstance(on, str) else list(on)
-    route = f"xxhash64({column_list(key)}) AS _route"
+    route = f"xxhash64({column_list(key)}) < 0 AS _route"
     left, right = rows.selectExpr("*", route), table.selectExpr("*", route)
     return left.join(right, ["_route", *key], how).drop("_route")
 

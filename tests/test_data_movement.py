@@ -16,7 +16,7 @@ from shopstrata.plans.marts import sales_wide
 from shopstrata.plans.refresh import store_extract
 from shopstrata.plans.silver import clean, store_silver
 from shopstrata.quality.profiling import key_conflicts
-from shopstrata.reports.sales import sales_cube
+from shopstrata.reports.sales import sales_cube, sales_report
 from shopstrata.sources.exports import export
 from shopstrata.sources.extract import Extract
 from shopstrata.sources.lakehouse import Lakehouse
@@ -172,3 +172,10 @@ def test_a_dashboard_batch_shuffles_only_its_own_orders(spark, refreshed, tmp_pa
         maintain_daily_sales(refreshed, inbox).awaitTermination()
     assert max(shuffle_sizes(plans)) < SIZE / 10
     assert [row[2:] for row in sorted_rows(daily_sales(refreshed))] == [(4, 20.0)]
+
+
+def test_joined_rows_carry_no_whole_hash_through_their_shuffles(spark, extract, expected):
+    with executed_plans(spark) as plans:
+        assert_same_rows(sales_report(spark, extract.data_dir), expected("sales_report", extract.data_dir))
+    routes = re.findall(r"_route#\d+(L?)", "\n".join(plans))
+    assert routes and not any(routes)
