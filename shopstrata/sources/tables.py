@@ -30,6 +30,7 @@ from shopstrata.runtime import TABLE_CODEC
 
 UNDATED = 0
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 # The write folders that this process has made, by path: all that ``purge`` may remove.
 _own_writes: dict[str, OwnFolder] = {}
 
@@ -269,6 +270,9 @@ class PartitionedTable(Table, ABC):
     """A table whose every write has one folder per partition, so that merges can leave most alone."""
 
     max_folders = 16
+    # A task keeps this many files open, and holds a row group of each in memory.
+    max_files_per_task = 16
+    row_group_bytes = 16 << 20
 
     @abstractmethod
     def _folder_name(self, partition: int) -> str:
@@ -310,8 +314,13 @@ class PartitionedTable(Table, ABC):
         return placed.hint("rebalance", *self._folder_columns)
 
     def _write(self, rows: DataFrame, folder: str) -> tuple[int, dict[str, int | None]]:
+        # With one open file, Spark's default, a task sorts its rows by folder and spills those that do not fit.
+        if rows.sparkSession.conf.get(_OPEN_FILES, None) is None:
+            # Spark goes back to sorting as soon as it reaches this number.
+            rows.sparkSession.conf.set(_OPEN_FILES, self.max_files_per_task + 1)
         rows, written = measured(rows, row_count="count(*)", partitions=f"collect_set({self.partition_key})")
-        rows.write.partitionBy(*self._folder_columns).parquet(f"{self.path}/data/{folder}", compression=TABLE_CODEC)
+        writer = rows.write.partitionBy(*self._folder_columns).option("parquet.block.size", self.row_group_bytes)
+        writer.parquet(f"{self.path}/data/{folder}", compression=TABLE_CODEC)
         result = written.get
         return result["row_count"], {f"{folder}/{self._folder_name(p)}": p for p in result["partitions"]}
 
@@ -338,9 +347,6 @@ class MonthlyTable(PartitionedTable):
 class BucketedTable(PartitionedTable):
     """A table in folders by the hash of a key column, so that a key always has the same partition."""
 
-    # Up to this many buckets, a file for each from every task costs less than a shuffle of all rows.
-    max_files_per_task = 16
-
     def __init__(self, spark: SparkSession, path: str, column: str, buckets: int):
         super().__init__(spark, path)
         self.partition_key = f"pmod(xxhash64({quoted(column)}), {buckets})"
@@ -348,6 +354,7 @@ class BucketedTable(PartitionedTable):
         self._buckets = buckets
 
     def _arranged(self, rows: DataFrame, n_files: int | None) -> DataFrame:
+        # With few buckets, a file for each from every task costs less than a shuffle of all rows.
         if n_files or self._buckets > self.max_files_per_task:
             return super()._arranged(rows, n_files)
         return derive(rows, **self._folder_columns)

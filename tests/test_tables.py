@@ -123,6 +123,17 @@ def test_a_changed_number_of_buckets_loses_no_key(spark, lake, dated):
     assert sorted(row.value for row in lake.read("silver", "numbers").collect()) == [1] + [5] * 49
 
 
+def test_loading_and_correcting_a_table_does_not_sort_its_rows(spark, lake):
+    rows = spark.range(5000, numPartitions=1).selectExpr("id", "5 AS value")
+    bucketed = lake.bucketed("silver", "numbers", "id")
+    with executed_plans(spark) as plans:
+        bucketed.overwrite(rows)
+        merge(bucketed, spark.sql("SELECT 7L AS id, 1 AS value"), ["id"])
+    writes = [plan for plan in plans if "__partition_columns" in plan]
+    assert len(writes) == 2 and not [plan for plan in writes if " Sort " in plan]
+    assert sorted_rows(bucketed.read()) == [(n, 1 if n == 7 else 5) for n in range(5000)]
+
+
 def test_columns_are_never_overwritten_by_folder_names(table, monthly, dated):
     rows = dated(("a", 1, JAN))
     table.overwrite(rows.withColumnRenamed("key", "write"))
